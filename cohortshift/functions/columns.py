@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "SOURCE_PREFIX", "TARGET_PREFIX", "ENTITY_KEY_LENGTH", "SOURCE_TASK_ALIASES",
+    "SOURCE_PREFIX", "TARGET_PREFIX", "strip_text", "ENTITY_KEY_LENGTH", "SOURCE_TASK_ALIASES",
     "TARGET_TASK_ALIASES", "RECIST", "MRECIST", "col_of", "domain_of", "entity_key",
     "entity_of", "canonical_source_task", "canonical_target_task", "normalize_cohort",
     "response_label", "nan_to_null", "has_nan", "sigmoid", "l2_normalize", "vector_norm",
@@ -46,6 +46,11 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_text(c) -> Column:
+    """Trim leading and trailing whitespace, Unicode spaces such as NBSP included."""
+    return F.regexp_replace(col_of(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def domain_of(sample_id="sample_id", source_prefix: str = SOURCE_PREFIX,
               target_prefix: str = TARGET_PREFIX) -> Column:
     """'source', 'target' or NULL from a case-sensitive id prefix."""
@@ -76,12 +81,12 @@ def _alias_map(aliases: dict[str, str]) -> Column:
 
 def canonical_target_task(drug_name="drug_name") -> Column:
     """Task name of a clinical drug name: trimmed, lower-cased, abbreviations resolved."""
-    low = F.lower(F.trim(col_of(drug_name)))
+    low = F.lower(strip_text(drug_name))
     return F.coalesce(F.element_at(_alias_map(TARGET_TASK_ALIASES), low), low)
 
 
 def normalize_cohort(cohort="cohort", empty_as_null: bool = True) -> Column:
-    c = F.upper(F.trim(col_of(cohort)))
+    c = F.upper(strip_text(cohort))
     if empty_as_null:
         c = F.when(c == "", F.lit(None).cast("string")).otherwise(c)
     return c
@@ -92,7 +97,7 @@ def response_label(response="response", scheme: str = "RECIST") -> Column:
     table = {"RECIST": RECIST, "MRECIST": MRECIST}.get(scheme.upper())
     if table is None:
         raise ValueError(f"unknown response scheme {scheme!r}")
-    key = F.upper(F.trim(col_of(response)))
+    key = F.upper(strip_text(response))
     return F.element_at(F.create_map(*[F.lit(x) for kv in table.items() for x in kv]), key).cast("int")
 
 

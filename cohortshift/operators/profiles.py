@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortshift.functions.columns import (
     SOURCE_PREFIX, TARGET_PREFIX, domain_of, entity_key, entity_of, has_nan, nan_to_null,
-    normalize_cohort,
+    normalize_cohort, strip_text,
 )
 
 PROFILE_COLUMNS = ["sample_id", "cohort", "platform", "received_at", "features"]
@@ -158,7 +158,7 @@ def approx_patients_by_cohort(profiles: DataFrame, rsd: float = 0.01, exact_belo
     only a distinct over their own few rows.
     """
     rows = (profiles.where(F.col("sample_id").startswith(TARGET_PREFIX))
-            .select(F.upper(F.trim("cohort")).alias("cohort"), entity_key("sample_id").alias("patient")))
+            .select(F.upper(strip_text("cohort")).alias("cohort"), entity_key("sample_id").alias("patient")))
     approx = rows.groupBy("cohort").agg(F.approx_count_distinct("patient", rsd).alias("approx"))
     small = approx.where(F.col("approx") < exact_below).select("cohort")
     exact = (rows.join(small, rows["cohort"].eqNullSafe(small["cohort"]), "left_semi")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortshift.functions.columns import entity_key
 from cohortshift.operators import cohorts, labels, profiles
-from cohortshift.plans.tables import StudyTables
+from cohortshift.plans.tables import (
+    CLEAN_SAMPLES_CTE, PATIENT_LABELS_CTE, SOURCE_CELLS_CTE, StudyTables,
+)
 from cohortshift.session import work_path
 from cohortshift.sources.sinks import write_table
 
@@ -149,3 +151,136 @@ def labeled_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 def common_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = StudyTables(spark, tables_dir)
     return cohorts.common_entities(t.profiles, t.sheet, t.responses, t.n_features)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, study tables as views under their names) stating what
+# each job returns; the tests compare the jobs with it.
+
+_COHORT_SQL = r"CASE WHEN upper(regexp_replace(cohort, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) = '' THEN NULL " \
+              r"ELSE upper(regexp_replace(cohort, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) END"
+
+CLEAN_SAMPLE_TABLE_SQL = f"""WITH {CLEAN_SAMPLES_CTE}
+SELECT sample_id, domain, entity_id, {_COHORT_SQL} AS cohort, platform, received_at, features FROM clean"""
+
+VALIDATION_COUNTS_SQL = """
+SELECT reason, platform, count(*) AS rows, count(DISTINCT sample_id) AS distinct_ids FROM (
+  SELECT *, CASE
+    WHEN NOT (starts_with(sample_id, 'X-') OR starts_with(sample_id, 'TCGA-')) THEN 'unknown_prefix'
+    WHEN features IS NULL THEN 'null_features'
+    WHEN len(features) <> (SELECT count(*) FROM genes) THEN 'wrong_length'
+    WHEN list_bool_or(list_transform(features, lambda x: isnan(x))) THEN 'has_nan'
+    ELSE 'ok' END AS reason
+  FROM expression_profiles)
+GROUP BY reason, platform"""
+
+TAGGED_ROWS_SQL = """
+SELECT sample_id, received_at, CASE WHEN starts_with(sample_id, 'X-') THEN 'source' ELSE 'target' END AS domain
+FROM expression_profiles WHERE starts_with(sample_id, 'X-') OR starts_with(sample_id, 'TCGA-')"""
+
+PATIENT_IDS_SQL = """
+SELECT DISTINCT sample_id, substr(sample_id, 1, 12) AS entity_id
+FROM expression_profiles WHERE starts_with(sample_id, 'TCGA-')"""
+
+COHORT_CENSUS_SQL = f"""WITH {CLEAN_SAMPLES_CTE},
+e AS (SELECT domain, {_COHORT_SQL} AS cohort, entity_id, count(*) AS n FROM clean GROUP BY ALL)
+SELECT domain, cohort, sum(n)::BIGINT AS samples, count(*) AS entities,
+       count(*) FILTER (WHERE n > 1) AS replicated
+FROM e GROUP BY domain, cohort"""
+
+_COLLAPSE_CTE = """
+tcells AS (
+  SELECT entity_id, unnest(range(len(features))) AS pos, unnest(features) AS v FROM clean WHERE domain = 'target'
+),
+collapsed AS (
+  SELECT entity_id, max(n) AS n_samples, list(m ORDER BY pos) AS features
+  FROM (SELECT entity_id, pos, avg(v) AS m, count(*) AS n FROM tcells GROUP BY entity_id, pos)
+  GROUP BY entity_id
+)"""
+
+PATIENT_PROFILES_SQL = f"""WITH {CLEAN_SAMPLES_CTE}, {_COLLAPSE_CTE}
+SELECT entity_id, n_samples, features FROM collapsed"""
+
+DOMAIN_LABELS_SQL = f"""WITH {CLEAN_SAMPLES_CTE}
+SELECT sample_id, CASE WHEN domain = 'source' THEN 1 ELSE 0 END AS domain_label, 1.0 AS weight FROM clean"""
+
+PATIENTS_BY_COHORT_SQL = r"""
+SELECT upper(regexp_replace(cohort, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS cohort,
+       count(DISTINCT substr(sample_id, 1, 12)) AS patients
+FROM expression_profiles WHERE starts_with(sample_id, 'TCGA-') GROUP BY 1"""
+
+SOURCE_LABEL_TABLE_SQL = f"""WITH {SOURCE_CELLS_CTE}
+SELECT entity_id, task, label FROM source_cells WHERE label IS NOT NULL"""
+
+PATIENT_LABEL_TABLE_SQL = f"""WITH {PATIENT_LABELS_CTE}
+SELECT entity_id, task, label, assessed_at, assessments FROM patient_labels"""
+
+RESPONSE_LABELS_SQL = r"""
+SELECT DISTINCT response,
+  CASE WHEN upper(regexp_replace(response, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+            IN ('CR', 'PR', 'COMPLETE RESPONSE', 'PARTIAL RESPONSE') THEN 1
+       WHEN upper(regexp_replace(response, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+            IN ('SD', 'PD', 'STABLE DISEASE', 'PROGRESSIVE DISEASE') THEN 0 END AS label
+FROM patient_response WHERE response IS NOT NULL"""
+
+TASK_NAMES_SQL = r"""
+SELECT DISTINCT 'source' AS domain, raw_name,
+       CASE WHEN lower(raw_name) = 'gemcitabine_50mpk' THEN 'gemcitabine' ELSE lower(raw_name) END AS task
+FROM pdx_response UNPIVOT INCLUDE NULLS (label FOR raw_name IN (COLUMNS(* EXCLUDE (model))))
+UNION ALL
+SELECT DISTINCT 'target', drug_name,
+  CASE WHEN lower(regexp_replace(drug_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) = '5-fu' THEN '5-fluorouracil'
+       ELSE lower(regexp_replace(drug_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) END
+FROM patient_response"""
+
+_STUDY = "('cetuximab', 'paclitaxel', 'gemcitabine')"
+
+STUDY_TASK_LABELS_SQL = f"""WITH {SOURCE_CELLS_CTE}
+SELECT entity_id, task, label FROM source_cells WHERE task IN {_STUDY}"""
+
+LABELED_MODELS_SQL = f"""WITH {SOURCE_CELLS_CTE}
+SELECT entity_id, count(label)::INT AS observed FROM source_cells WHERE task IN {_STUDY}
+GROUP BY entity_id HAVING count(label) > 0"""
+
+_KEPT_CELLS_CTE = f"""{SOURCE_CELLS_CTE},
+kept AS (SELECT * FROM source_cells WHERE task IN {_STUDY} AND entity_id IN (
+  SELECT entity_id FROM source_cells WHERE task IN {_STUDY} GROUP BY entity_id HAVING count(label) > 0))"""
+
+LABEL_MASK_SQL = f"""WITH {_KEPT_CELLS_CTE}
+SELECT entity_id, task, (label IS NOT NULL)::INT AS mask FROM kept"""
+
+FILLED_LABELS_SQL = f"""WITH {_KEPT_CELLS_CTE}
+SELECT entity_id, task, coalesce(label, -1)::INT AS label FROM kept"""
+
+TASK_CLASS_COUNTS_SQL = f"""WITH {SOURCE_CELLS_CTE}
+SELECT task, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives,
+       (count(*) FILTER (WHERE label = 1) > 0 AND count(*) FILTER (WHERE label = 0) > 0) AS evaluable
+FROM source_cells GROUP BY task"""
+
+RESPONDER_RATES_SQL = f"""WITH {SOURCE_CELLS_CTE}, {PATIENT_LABELS_CTE},
+s AS (SELECT task, count(*) AS n, avg(label) AS r FROM source_cells WHERE label IS NOT NULL GROUP BY task),
+t AS (SELECT task, count(*) AS n, avg(label) AS r FROM patient_labels WHERE label IS NOT NULL GROUP BY task)
+SELECT coalesce(s.task, t.task) AS task, coalesce(s.n, 0) AS source_n, s.r AS source_rate,
+       coalesce(t.n, 0) AS target_n, t.r AS target_rate
+FROM s FULL JOIN t ON s.task = t.task"""
+
+SOURCE_COHORT_SQL = f"""WITH {CLEAN_SAMPLES_CTE}, {SOURCE_CELLS_CTE}
+SELECT c.entity_id, s.task, s.label, c.features
+FROM clean c JOIN source_cells s ON c.entity_id = s.entity_id
+WHERE c.domain = 'source' AND s.task = 'cetuximab' AND s.label IS NOT NULL"""
+
+TARGET_COHORT_SQL = f"""WITH {CLEAN_SAMPLES_CTE}, {_COLLAPSE_CTE}, {PATIENT_LABELS_CTE}
+SELECT c.entity_id, p.task, p.label, c.n_samples, c.features
+FROM collapsed c JOIN patient_labels p ON c.entity_id = p.entity_id
+WHERE p.task = 'cetuximab' AND p.label IS NOT NULL"""
+
+LABELED_PAIRS_SQL = f"""WITH {CLEAN_SAMPLES_CTE}, {SOURCE_CELLS_CTE}, {PATIENT_LABELS_CTE},
+ents AS (SELECT DISTINCT entity_id, domain FROM clean),
+labs AS (SELECT entity_id, task, label FROM source_cells WHERE label IS NOT NULL
+         UNION ALL SELECT entity_id, task, label FROM patient_labels WHERE label IS NOT NULL)
+SELECT e.entity_id, l.task, e.domain, l.label FROM ents e JOIN labs l ON e.entity_id = l.entity_id"""
+
+PROFILED_LABELED_SQL = f"""WITH {CLEAN_SAMPLES_CTE}, {SOURCE_CELLS_CTE}, {PATIENT_LABELS_CTE}
+SELECT DISTINCT entity_id, domain FROM clean
+WHERE entity_id IN (SELECT entity_id FROM source_cells_raw WHERE label IS NOT NULL)
+   OR entity_id IN (SELECT entity_id FROM patient_labels)"""
