@@ -1,0 +1,6 @@
+"""Networks of the transfer study and the Spark jobs that fit and apply them.
+
+The networks are small fixed multilayer perceptrons written in NumPy with
+their gradients spelled out; Spark distributes the data, the per-shard
+training steps and the averaging of weights.
+"""

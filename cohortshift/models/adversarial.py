@@ -1,0 +1,239 @@
+"""Domain-adversarial classifier: fitting per (task, fold), scoring and evaluation.
+
+The classifier is the pretrained shared encoder followed by a bottleneck and a
+logit head.  It learns the source labels with the focal loss while a
+discriminator on the bottleneck features learns to tell source from target
+rows; the gradient of the discriminator's loss reaches the features reversed
+and scaled by a warm-start coefficient, which pushes the two domains' features
+together.  Every (task, fold) starts from a fresh copy of the encoder.
+
+All (task, fold) models train in the same Spark jobs: one group per
+(task, fold, shard).  After every epoch the worker scores the fold's
+validation rows and the target (test) rows in inference mode and emits the
+scores; the metrics, the choice of epoch (highest validation AUROC, earliest
+on ties) and the predictions of that epoch are then computed by Spark from
+these score tables.  The target rows feed the adversary (their features only;
+their labels are used for scoring only).
+"""
+
+from __future__ import annotations
+
+import math
+import zlib
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortshift.models import nets
+from cohortshift.models.rounds import (
+    assemble, average_weights, features_matrix, frame, run_round, ship_code, weight_rows,
+)
+from cohortshift.operators import metrics
+from cohortshift.session import materialize, work_path
+
+
+@dataclass
+class AdaptParams:
+    epochs: int = 800
+    batch_size: int = 32
+    seed: int = 2025
+    shard_rows: int = 4096
+    epochs_per_round: int = 1
+    base_lr: float = 0.01
+    momentum: float = 0.9
+    weight_decay: float = 1e-3
+
+
+def model_key(task: str, fold: int) -> str:
+    return f"{task}|{fold}"
+
+
+def _epoch_batches(n, size, rng):
+    order = rng.permutation(n)
+    out = [order[i:i + size] for i in range(0, n, size)]
+    # batch norm cannot train on a single row
+    return [b for b in out if len(b) > 1]
+
+
+def _adapt_worker(bc):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        s = bc.value
+        task, fold, shard = pdf["task"].iloc[0], int(pdf["fold"].iloc[0]), int(pdf["shard"].iloc[0])
+        key = model_key(task, fold)
+        P = {k: v.copy() for k, v in s["models"][key].items()}
+        opt = {k: v.copy() for k, v in s["opt"].get(key, {}).items()}
+        t = int(s["steps"].get(key, 0))
+        trade_off = s["trade_off"][task]
+        hp = s["hp"]
+        parts = {sp: pdf[pdf["split"] == sp] for sp in ("train", "val", "test")}
+        xs = features_matrix(parts["train"])
+        ys = parts["train"]["label"].to_numpy(dtype=np.float32)[:, None] if len(xs) else None
+        xt = features_matrix(parts["test"])
+        score_sets = [(sp, features_matrix(parts[sp]), parts[sp]) for sp in ("val", "test") if len(parts[sp])]
+        rows, steps = [], 0
+        salt = zlib.crc32(key.encode())
+        for e in range(s["epoch0"], s["epoch0"] + s["n_epochs"]):
+            rng = np.random.default_rng([hp["seed"], salt, shard, e])
+            if len(xs) > 1 and len(xt) > 1:
+                tsize = min(hp["batch_size"], len(xt))
+                torder = rng.permutation(len(xt))
+                tb = [torder[i:i + tsize] for i in range(0, (len(xt) // tsize) * tsize, tsize)]
+                for j, idx in enumerate(_epoch_batches(len(xs), hp["batch_size"], rng)):
+                    grads, _, upd = nets.adversarial_step_grads(P, xs[idx], ys[idx], None, xt[tb[j % len(tb)]],
+                                                                rng, t, trade_off)
+                    nets.nesterov_step(P, grads, opt, t, hp["base_lr"], hp["momentum"], hp["weight_decay"])
+                    P.update({k: v.astype(np.float32) for k, v in upd.items()})
+                    t += 1
+                    steps += 1
+            for sp, x, part in score_sets:
+                logits, _ = nets.classifier_logits(P, x)
+                for ent, lab, sc in zip(part["entity_id"], part["label"], logits[:, 0]):
+                    rows.append({"kind": "score", "model": key, "shard": shard, "epoch": e, "split": sp,
+                                 "entity_id": ent, "label": int(lab), "score": float(sc)})
+        state = dict(P)
+        state.update({f"opt:{k}": v for k, v in opt.items()})
+        state["opt:t"] = np.array([t], np.float32)
+        rows += weight_rows(key, shard, state, steps)
+        return frame(rows)
+    return run
+
+
+def fit_adversarial(spark: SparkSession, layout: DataFrame, encoders: dict[str, dict], latent_dims: dict[str, int],
+                    trade_off: dict[str, float], hp: AdaptParams | None = None):
+    """Fit one classifier per (task, fold), each from a fresh copy of its task's encoder.
+
+    ``layout``: task, fold, entity_id, split ('train', 'val', 'test'), label, features.
+    Returns (models keyed by ``task|fold``, per-epoch score table).
+    """
+    hp = hp or AdaptParams()
+    ship_code()
+    largest = (layout.where(F.col("split") == "train").groupBy("task", "fold").count()
+               .agg(F.max("count")).first()[0] or 0)
+    shards = max(1, math.ceil(largest / hp.shard_rows))
+    rows = (layout.withColumn("shard", F.pmod(F.xxhash64(F.lit(hp.seed), "entity_id"), F.lit(shards))
+                              .cast("int"))
+            .select("task", "fold", "shard", "entity_id", "split", "label", "features")
+            .repartition("task", "fold", "shard"))
+    rows = materialize(rows)
+    keys = [(r["task"], r["fold"]) for r in rows.select("task", "fold").distinct().collect()]
+    models = {model_key(t, f): nets.init_classifier(np.random.default_rng([hp.seed, f]), encoders[t],
+                                                    latent_dims[t], 1)
+              for t, f in keys}
+    opt: dict = {}
+    steps: dict = {}
+    work = work_path(spark, "adapt")
+    per_round = hp.epochs if shards == 1 else hp.epochs_per_round
+    hpd = {"seed": hp.seed, "batch_size": hp.batch_size, "base_lr": hp.base_lr, "momentum": hp.momentum,
+           "weight_decay": hp.weight_decay}
+    epoch = 0
+    while epoch < hp.epochs:
+        n = min(per_round, hp.epochs - epoch)
+        bc = spark.sparkContext.broadcast({"models": models, "opt": opt, "steps": steps, "epoch0": epoch,
+                                           "n_epochs": n, "hp": hpd, "trade_off": trade_off})
+        out = run_round(spark, rows, ["task", "fold", "shard"], _adapt_worker(bc), f"{work}/round={epoch}")
+        state = (assemble(out.where(F.col("kind") == "w").collect()) if shards == 1
+                 else average_weights(out))
+        for key, st in state.items():
+            steps[key] = int(round(float(st.pop("opt:t")[0])))
+            opt[key] = {k[4:]: v for k, v in st.items() if k.startswith("opt:")}
+            models[key] = {k: v for k, v in st.items() if not k.startswith("opt:")}
+        bc.unpersist()
+        epoch += n
+    scores = (spark.read.parquet(f"{work}/round=*").where(F.col("kind") == "score")
+              .select(F.split("model", r"\|")[0].alias("task"), F.split("model", r"\|")[1].cast("int").alias("fold"),
+                      "epoch", "split", "entity_id", "label", "score"))
+    return models, scores
+
+
+def epoch_metrics(scores: DataFrame) -> DataFrame:
+    """AUROC, AUPRC, rows and positives per (task, fold, epoch, split)."""
+    by = ["task", "fold", "epoch", "split"]
+    a = metrics.auroc(scores, by)
+    p = metrics.auprc(scores, by)
+    return a.join(p, by).select(*by, "auroc", "auprc", (F.col("positives") + F.col("negatives")).alias("n"),
+                                "positives")
+
+
+def select_epochs(per_epoch: DataFrame) -> DataFrame:
+    """Per (task, fold): the epoch of highest validation AUROC, earliest on ties."""
+    val = per_epoch.where((F.col("split") == "val") & F.col("auroc").isNotNull() & ~F.isnan("auroc"))
+    best = val.groupBy("task", "fold").agg(
+        F.max(F.struct("auroc", (-F.col("epoch")).alias("neg"))).alias("_b"))
+    chosen = best.select("task", "fold", (-F.col("_b.neg")).alias("best_epoch"))
+    # folds whose validation AUROC is never defined fall back to the last epoch
+    last = per_epoch.groupBy("task", "fold").agg(F.max("epoch").alias("_last"))
+    return last.join(chosen, ["task", "fold"], "left").select(
+        "task", "fold", F.coalesce("best_epoch", "_last").cast("int").alias("best_epoch"))
+
+
+def best_epoch_predictions(scores: DataFrame, chosen: DataFrame) -> DataFrame:
+    return scores.join(chosen, ["task", "fold"]).where(F.col("epoch") == F.col("best_epoch")).drop("epoch")
+
+
+# ------------------------------------------------------------------- transforms
+
+
+def predict_response(df: DataFrame, model: dict, with_probability: bool = True,
+                     with_features: bool = False) -> DataFrame:
+    """Append ``logit`` (and optionally ``probability`` and the ``bottleneck`` features)."""
+    ship_code()
+    bc = df.sparkSession.sparkContext.broadcast(model)
+    extra = ", logit double" + (", probability double" if with_probability else "") + \
+        (", bottleneck array<float>" if with_features else "")
+    schema = ", ".join(f"`{n}` {t}" for n, t in df.dtypes) + extra
+
+    def run(batches):
+        P = bc.value
+        for pdf in batches:
+            if len(pdf):
+                logits, b = nets.classifier_logits(P, features_matrix(pdf))
+                pdf["logit"] = logits[:, 0].astype(float)
+                if with_probability:
+                    pdf["probability"] = nets.sigmoid(logits[:, 0]).astype(float)
+                if with_features:
+                    pdf["bottleneck"] = list(b.astype(np.float32))
+            else:
+                pdf["logit"] = []
+                if with_probability:
+                    pdf["probability"] = []
+                if with_features:
+                    pdf["bottleneck"] = []
+            yield pdf
+
+    return df.mapInPandas(run, schema)
+
+
+def score_domain(df: DataFrame, model: dict) -> DataFrame:
+    """Append ``source_probability``: the discriminator's belief that the row is a source row."""
+    ship_code()
+    bc = df.sparkSession.sparkContext.broadcast(model)
+    schema = ", ".join(f"`{n}` {t}" for n, t in df.dtypes) + ", source_probability double"
+
+    def run(batches):
+        P = bc.value
+        for pdf in batches:
+            pdf["source_probability"] = (nets.domain_probability(P, features_matrix(pdf)).astype(float)
+                                         if len(pdf) else [])
+            yield pdf
+
+    return df.mapInPandas(run, schema)
+
+
+def evaluate(scored: DataFrame, by: list[str], batch_size: int = 32, seed: int = 2025) -> DataFrame:
+    """Loss (mean over scoring batches of the batch focal loss on observed labels), AUROC and AUPRC.
+
+    ``scored`` has ``by`` columns, entity_id, label (NULL when unobserved) and logit.
+    """
+    from cohortshift.operators.losses import masked_eval_loss
+    from cohortshift.operators.splits import assign_batches
+
+    with_mask = scored.withColumn("mask", F.col("label").isNotNull().cast("int"))
+    batched = assign_batches(with_mask, "entity_id", batch_size, 1, seed, group_cols=by)
+    loss = masked_eval_loss(batched.withColumn("label", F.coalesce("label", F.lit(-1))), by)
+    s = scored.withColumnRenamed("logit", "score")
+    out = metrics.auroc(s, by).join(metrics.auprc(s, by), by).join(loss, by, "left")
+    return out.select(*by, "loss", "auroc", "auprc", "positives", "negatives")
+

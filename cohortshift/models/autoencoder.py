@@ -1,0 +1,259 @@
+"""Shared/private autoencoder: fitting (pretraining) and the encode/decode transforms.
+
+The autoencoder learns one shared encoder for both domains, one private encoder
+per domain and one decoder, minimizing per domain the reconstruction error
+plus the orthogonality of shared and private codes.  Each epoch walks the
+source training batches (short tail dropped) and pairs every one with a
+batch of target training rows.  After each epoch the holdout loss (sum over
+fixed holdout batches of the batch loss divided by its rows, both domains)
+picks the epoch whose weights are kept.
+
+Distribution: samples are cut into shards of at most ``shard_rows`` source
+rows.  A round runs ``epochs_per_round`` local epochs on every shard and then
+averages the weights (and Adam moments) across shards.  With one shard this
+is exactly sequential training, and the holdout loss of every epoch is
+exact; with several, per-epoch losses are those of the local models and the
+kept weights are those at the end of the best epoch's round.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortshift.models import nets
+from cohortshift.models.rounds import (
+    assemble, average_weights, features_matrix, frame, run_round, ship_code, weight_rows,
+)
+from cohortshift.operators.splits import matched_holdout_split
+from cohortshift.session import materialize, work_path
+
+
+@dataclass
+class AutoencoderParams:
+    latent_dim: int = 32
+    epochs: int = 200
+    hidden: tuple = (256, 128)
+    batch_size: int = 32
+    lr: float = 1e-4
+    alpha: float = 1.0
+    normalize: bool = True
+    seed: int = 2025
+    holdout_fraction: float = 0.1
+    shard_rows: int = 4096
+    epochs_per_round: int = 1
+
+
+@dataclass
+class DomainAutoencoder:
+    """Fitted weights, the feature order they expect, and the selection history."""
+    params: dict
+    features: list
+    latent_dim: int
+    best_epoch: int
+    history: list = field(default_factory=list)
+
+
+def _batches(n, size, rng, drop_last):
+    order = rng.permutation(n)
+    stop = (n // size) * size if drop_last else n
+    return [order[i:i + size] for i in range(0, stop, size) if len(order[i:i + size]) > 0]
+
+
+def _holdout_terms(P, x, keys, domain, size, alpha, normalize):
+    """Sum over fixed holdout batches of (batch loss / batch rows), and the batch count."""
+    order = np.argsort(keys, kind="stable")
+    total, count = 0.0, 0
+    for i in range(0, len(order), size):
+        b = x[order[i:i + size]]
+        loss, _, _ = nets.autoencoder_loss_and_grads(P, b, domain, None, train=False, alpha=alpha,
+                                                     normalize=normalize)
+        total += loss / len(b)
+        count += 1
+    return total, count
+
+
+def _pretrain_worker(bc):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        s = bc.value
+        shard = int(pdf["shard"].iloc[0])
+        P = {k: v.copy() for k, v in s["params"].items()}
+        opt = {k: v.copy() for k, v in s["opt"].items()}
+        t = s["t"]
+        hp = s["hp"]
+        parts = {}
+        for dom in ("source", "target"):
+            for split in ("train", "holdout"):
+                sel = pdf[(pdf["domain"] == dom) & (pdf["split"] == split)]
+                parts[(dom, split)] = (features_matrix(sel), sel["key"].to_numpy())
+        xs, _ = parts[("source", "train")]
+        xt, _ = parts[("target", "train")]
+        rows, best, best_state, steps = [], math.inf, None, 0
+        for e in range(s["epoch0"], s["epoch0"] + s["n_epochs"]):
+            rng = np.random.default_rng([hp["seed"], shard, e])
+            tb = _batches(len(xt), min(hp["batch_size"], len(xt)), rng, True) if len(xt) else []
+            for j, idx in enumerate(_batches(len(xs), hp["batch_size"], rng, True)):
+                grads = {}
+                nets.autoencoder_loss_and_grads(P, xs[idx], "source", rng, True, hp["alpha"], hp["normalize"],
+                                                grads)
+                if tb:
+                    nets.autoencoder_loss_and_grads(P, xt[tb[j % len(tb)]], "target", rng, True, hp["alpha"],
+                                                    hp["normalize"], grads)
+                t += 1
+                steps += 1
+                nets.adamw_step(P, grads, opt, t, lr=hp["lr"])
+            total, batches = 0.0, 0
+            for dom in ("source", "target"):
+                x, keys = parts[(dom, "holdout")]
+                if len(x):
+                    v, c = _holdout_terms(P, x, keys, dom, hp["batch_size"], hp["alpha"], hp["normalize"])
+                    total, batches = total + v, batches + c
+            rows.append({"kind": "loss", "model": "ae", "shard": shard, "epoch": e, "value": total,
+                         "n": batches})
+            if s["keep_best"] and batches and total < best:
+                best, best_state = total, ({k: v.copy() for k, v in P.items()}, e)
+        state = dict(P)
+        state.update({f"opt:{k}": v for k, v in opt.items()})
+        state["opt:t"] = np.array([t], np.float32)
+        rows += weight_rows("ae", shard, state, steps)
+        if best_state is not None:
+            rows += weight_rows("ae", shard, best_state[0], steps, kind="best", epoch=best_state[1])
+        return frame(rows)
+    return run
+
+
+def prepare_training_rows(samples: DataFrame, hp: AutoencoderParams) -> tuple[DataFrame, int]:
+    """Holdout split, shard assignment and materialization of the training rows."""
+    n_src = samples.where(F.col("domain") == "source").count()
+    n_train = n_src - math.ceil(hp.holdout_fraction * n_src)
+    if n_train < hp.batch_size:
+        raise ValueError(f"{n_train} source training samples; at least one batch of {hp.batch_size} is needed")
+    shards = max(1, math.ceil(n_train / hp.shard_rows))
+    split = matched_holdout_split(samples.select("sample_id", "domain", "features"), "sample_id", "domain",
+                                  hp.holdout_fraction, hp.seed)
+    rows = (split.withColumn("shard", F.pmod(F.xxhash64(F.lit(hp.seed), "sample_id"), F.lit(shards)).cast("int"))
+            .withColumn("key", F.md5(F.concat_ws(":", F.lit(str(hp.seed)), "sample_id")))
+            .select("shard", "domain", "split", "key", "features")
+            .repartition(shards, "shard"))
+    return materialize(rows), shards
+
+
+def fit_domain_autoencoder(spark: SparkSession, samples: DataFrame, feature_names: list[str],
+                           hp: AutoencoderParams | None = None) -> DomainAutoencoder:
+    """Pretrain on clean samples of both domains (``sample_id, domain, features``)."""
+    hp = hp or AutoencoderParams()
+    ship_code()
+    rows, shards = prepare_training_rows(samples, hp)
+    rng = np.random.default_rng(hp.seed)
+    params = nets.init_autoencoder(rng, len(feature_names), hp.latent_dim, hp.hidden)
+    opt: dict = {}
+    t = 0
+    work = work_path(spark, "pretrain")
+    history: dict[int, float] = {}
+    best = (math.inf, None, None)
+    hpd = {"seed": hp.seed, "batch_size": hp.batch_size, "alpha": hp.alpha, "normalize": hp.normalize,
+           "lr": hp.lr}
+    # one shard is exact sequential training: all epochs run in one round
+    per_round = hp.epochs if shards == 1 else hp.epochs_per_round
+    epoch = 0
+    while epoch < hp.epochs:
+        n = min(per_round, hp.epochs - epoch)
+        bc = spark.sparkContext.broadcast({"params": params, "opt": opt, "t": t, "epoch0": epoch,
+                                           "n_epochs": n, "hp": hpd, "keep_best": shards == 1})
+        out = run_round(spark, rows, ["shard"], _pretrain_worker(bc), f"{work}/round={epoch}")
+        losses = (out.where(F.col("kind") == "loss").groupBy("epoch")
+                  .agg(F.sum("value").alias("loss")).collect())
+        for r in losses:
+            history[r["epoch"]] = r["loss"]
+        state = (assemble(out.where(F.col("kind") == "w").collect()) if shards == 1
+                 else average_weights(out))["ae"]
+        t = int(round(float(state.pop("opt:t")[0])))
+        opt = {k[4:]: v for k, v in state.items() if k.startswith("opt:")}
+        params = {k: v for k, v in state.items() if not k.startswith("opt:")}
+        round_best = min(range(epoch, epoch + n), key=lambda e: (history.get(e, math.inf), e))
+        if history.get(round_best, math.inf) < best[0]:
+            if shards == 1:
+                snap = assemble(out.where(F.col("kind") == "best").collect())["ae"]
+            else:
+                snap = {k: v.copy() for k, v in params.items()}
+            best = (history[round_best], round_best, snap)
+        bc.unpersist()
+        epoch += n
+    if best[2] is None:
+        raise ValueError("no epoch had a finite holdout loss")
+    hist = [(e, history[e]) for e in sorted(history)]
+    return DomainAutoencoder(best[2], list(feature_names), hp.latent_dim, best[1], hist)
+
+
+def history_frame(spark: SparkSession, model: DomainAutoencoder) -> DataFrame:
+    """epoch, holdout_loss, best: one row per evaluated epoch."""
+    return spark.createDataFrame([(e, float(v), e == model.best_epoch) for e, v in model.history],
+                                 "epoch int, holdout_loss double, best boolean")
+
+
+# ------------------------------------------------------------------ transforms
+
+
+def _vector_transform(df: DataFrame, bc, fn, out_col: str, out_type: str) -> DataFrame:
+    ship_code()
+    schema = f"{', '.join(f'`{n}` {t}' for n, t in df.dtypes)}, {out_col} {out_type}"
+
+    def run(batches):
+        P = bc.value
+        for pdf in batches:
+            x = features_matrix(pdf) if len(pdf) else np.zeros((0, 1), np.float32)
+            out = fn(P, x, pdf) if len(pdf) else []
+            pdf[out_col] = list(out)
+            yield pdf
+
+    return df.mapInPandas(run, schema)
+
+
+def encode_shared(df: DataFrame, model: DomainAutoencoder, normalize: bool = False,
+                  out_col: str = "z_shared") -> DataFrame:
+    """Append the domain-invariant code of each row's ``features``."""
+    bc = df.sparkSession.sparkContext.broadcast(model.params)
+    return _vector_transform(df, bc, lambda P, x, pdf: nets.encode_shared(P, x, normalize).astype(np.float32),
+                             out_col, "array<float>")
+
+
+def encode_private(df: DataFrame, model: DomainAutoencoder, normalize: bool = False,
+                   out_col: str = "z_private") -> DataFrame:
+    """Append the code of the row's own domain's private encoder (``domain`` column)."""
+    bc = df.sparkSession.sparkContext.broadcast(model.params)
+
+    def fn(P, x, pdf):
+        out = np.zeros((len(x), model.latent_dim), np.float32)
+        for dom in ("source", "target"):
+            m = (pdf["domain"] == dom).to_numpy()
+            if m.any():
+                out[m] = nets.encode_private(P, x[m], dom, normalize)
+        return out
+
+    return _vector_transform(df, bc, fn, out_col, "array<float>")
+
+
+def reconstruct(df: DataFrame, model: DomainAutoencoder, code_col: str | None = None,
+                out_col: str = "reconstruction") -> DataFrame:
+    """Decode ``2L`` codes (private half first) to profiles; encode ``features`` first when
+    no code column is given."""
+    bc = df.sparkSession.sparkContext.broadcast(model.params)
+
+    def fn(P, x, pdf):
+        if code_col is not None:
+            z = np.stack([np.asarray(v, np.float32) for v in pdf[code_col]])
+        else:
+            zp = np.zeros((len(x), model.latent_dim), np.float32)
+            for dom in ("source", "target"):
+                m = (pdf["domain"] == dom).to_numpy()
+                if m.any():
+                    zp[m] = nets.encode_private(P, x[m], dom, True)
+            z = np.concatenate([zp, nets.encode_shared(P, x, True)], axis=1)
+        return nets.decode(P, z).astype(np.float32)
+
+    return _vector_transform(df, bc, fn, out_col, "array<float>")

@@ -1,0 +1,112 @@
+"""Data-parallel fitting rounds shared by the estimators.
+
+A fit keeps the current weights on the driver (they are small next to the
+data).  Each round broadcasts them, runs ``groupBy(keys).applyInPandas`` so that
+every shard takes its local training steps, writes the round's output (weights,
+per-epoch losses, predictions) as a table in the shared work folder, and
+averages the shards' weights, weighted by their steps, with a Spark
+aggregation over (model, parameter, chunk).  Only the averaged weights come
+back to the driver.
+"""
+
+from __future__ import annotations
+
+import io
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortshift.sources.sinks import write_table
+
+ROUND_SCHEMA = ("kind string, model string, shard int, epoch int, name string, part int, steps long, "
+                "payload binary, value double, n long, split string, entity_id string, label int, score double")
+ROUND_COLUMNS = [c.split()[0] for c in ROUND_SCHEMA.split(", ")]
+CHUNK = 1 << 16
+
+
+def ship_code() -> None:
+    """Serialize this package's functions by value so Python workers need no install."""
+    for name, mod in list(sys.modules.items()):
+        if name.startswith("cohortshift.models") and mod is not None:
+            cloudpickle.register_pickle_by_value(mod)
+
+
+def to_bytes(a: np.ndarray) -> bytes:
+    buf = io.BytesIO()
+    np.save(buf, np.ascontiguousarray(a), allow_pickle=False)
+    return buf.getvalue()
+
+
+def from_bytes(b: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(b), allow_pickle=False)
+
+
+def weight_rows(model: str, shard: int, state: dict[str, np.ndarray], steps: int, kind: str = "w",
+                epoch: int | None = None) -> list[dict]:
+    """Rows of a state dict, each array cut into flat chunks of at most ``CHUNK`` values."""
+    rows = []
+    for name, a in state.items():
+        flat = np.asarray(a, dtype=np.float32).ravel()
+        shape = ",".join(map(str, np.shape(a)))
+        for part, start in enumerate(range(0, max(flat.size, 1), CHUNK)):
+            rows.append({"kind": kind, "model": model, "shard": shard, "epoch": epoch,
+                         "name": f"{name}|{shape}", "part": part, "steps": steps,
+                         "payload": to_bytes(flat[start:start + CHUNK])})
+    return rows
+
+
+def frame(rows: list[dict]) -> pd.DataFrame:
+    df = pd.DataFrame(rows, columns=ROUND_COLUMNS).astype(object)
+    return df.where(pd.notna(df), None)
+
+
+def _average(pdf: pd.DataFrame) -> pd.DataFrame:
+    w = pdf["steps"].to_numpy(dtype=np.float64)
+    w = np.ones_like(w) if w.sum() == 0 else w
+    arrays = [from_bytes(b).astype(np.float64) for b in pdf["payload"]]
+    mean = sum(a * wi for a, wi in zip(arrays, w)) / w.sum()
+    return pd.DataFrame({"model": [pdf["model"].iloc[0]], "name": [pdf["name"].iloc[0]],
+                         "part": [int(pdf["part"].iloc[0])], "payload": [to_bytes(mean.astype(np.float32))]})
+
+
+def average_weights(rows: DataFrame, kind: str = "w") -> dict[str, dict[str, np.ndarray]]:
+    """Step-weighted mean of every shard's weights, per model, assembled on the driver."""
+    avg = (rows.where(F.col("kind") == kind).select("model", "name", "part", "steps", "payload")
+           .groupBy("model", "name", "part")
+           .applyInPandas(_average, "model string, name string, part int, payload binary"))
+    return assemble(avg.collect())
+
+
+def assemble(rows) -> dict[str, dict[str, np.ndarray]]:
+    parts: dict = {}
+    for r in rows:
+        parts.setdefault(r["model"], {}).setdefault(r["name"], []).append((r["part"], from_bytes(r["payload"])))
+    out: dict = {}
+    for model, named in parts.items():
+        out[model] = {}
+        for full, chunks in named.items():
+            name, shape = full.split("|")
+            flat = np.concatenate([c for _, c in sorted(chunks, key=lambda x: x[0])])
+            dims = tuple(int(s) for s in shape.split(",") if s)
+            out[model][name] = flat.reshape(dims).astype(np.float32)
+    return out
+
+
+def run_round(spark: SparkSession, data: DataFrame, keys: list[str], worker, path: str) -> DataFrame:
+    """Run one round and keep its output as a table; returns the table."""
+    ship_code()
+    out = data.groupBy(*keys).applyInPandas(worker, ROUND_SCHEMA)
+    write_table(out, path)
+    return spark.read.parquet(path)
+
+
+def features_matrix(pdf: pd.DataFrame, column: str = "features") -> np.ndarray:
+    """Stack a column of vectors into a float32 matrix, missing values as 0 (the gene mean)."""
+    if len(pdf) == 0:
+        return np.zeros((0, 0), np.float32)
+    m = np.stack([np.asarray(v, dtype=np.float32) for v in pdf[column].to_numpy()])
+    return np.nan_to_num(m, nan=0.0)

@@ -1,0 +1,53 @@
+"""Model weights as a table, with the feature order they expect.
+
+Layout below ``path``: ``weights/`` (component, tensor, shape, values) and
+``features/`` (pos, feature).  Loading a missing model is an error, so a job
+that reuses a pretrained encoder never silently trains from scratch.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import SparkSession
+from pyspark.sql.utils import AnalysisException
+
+
+class MissingModelError(FileNotFoundError):
+    pass
+
+
+def save_model(spark: SparkSession, path: str, params: dict, features: list[str], component: str = "model",
+               mode: str = "overwrite") -> str:
+    pdf = pd.DataFrame({
+        "component": [component] * len(params), "tensor": list(params),
+        "shape": [np.asarray(np.shape(v), np.int32) for v in params.values()],
+        "values": [np.asarray(v, np.float32).ravel() for v in params.values()]})
+    previous = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    try:
+        weights = spark.createDataFrame(
+            pdf, "component string, tensor string, shape array<int>, values array<float>")
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", previous)
+    weights.write.mode(mode).parquet(f"{path}/weights")
+    (spark.createDataFrame(list(enumerate(features)), "pos int, feature string")
+     .write.mode(mode).parquet(f"{path}/features"))
+    return path
+
+
+def load_model(spark: SparkSession, path: str, component: str = "model") -> tuple[dict, list[str]]:
+    previous = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    try:
+        w = spark.read.parquet(f"{path}/weights").where(f"component = '{component}'").toPandas()
+        f = spark.read.parquet(f"{path}/features").orderBy("pos").toPandas()
+    except AnalysisException as e:
+        raise MissingModelError(f"no saved model at {path}") from e
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", previous)
+    if not len(w):
+        raise MissingModelError(f"no component {component!r} in the model at {path}")
+    params = {t: np.asarray(v, np.float32).reshape(tuple(int(d) for d in shp))
+              for t, v, shp in zip(w["tensor"], w["values"], w["shape"])}
+    return params, list(f["feature"])

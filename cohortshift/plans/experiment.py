@@ -1,0 +1,305 @@
+"""Transfer-study jobs: pretraining, per-fold adaptation, cross-validation, scoring.
+
+A study for a task (drug) runs:
+
+1. pretraining of the shared/private autoencoder on clean profiles of both
+   domains, with the task's settings (epochs, latent width); the selected
+   weights are saved with their feature order;
+2. the labeled cohorts: xenograft models with a label, patients (replicates
+   averaged) with a label; stratified folds of the source cohort;
+3. one adversarially adapted classifier per fold, each from a fresh copy of
+   the encoder, scored on the held-out fold ('val') and on the whole target
+   cohort ('test') after every epoch;
+4. per fold the epoch of highest validation AUROC, its metrics and its target
+   predictions, written partitioned by task and settings key.
+
+Saved encoders live under ``<checkpoint dir>/cohortshift/models/<tables>/<run_key>/<task>``
+unless a path is given, so later jobs (scoring, a resumed adaptation) reuse them.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortshift.functions.columns import run_key as run_key_col
+from cohortshift.models import adversarial as ADV
+from cohortshift.models import autoencoder as AE
+from cohortshift.models.store import MissingModelError, load_model, save_model
+from cohortshift.operators import labels, profiles, splits
+from cohortshift.plans.reports import RUN_KEY_PARAMS, task_params
+from cohortshift.plans.tables import StudyTables
+from cohortshift.session import checkpoint_dir, work_path
+from cohortshift.sources.sinks import write_table
+
+STUDY_TASKS = ["cetuximab", "paclitaxel", "gemcitabine"]
+ADAPT_EPOCHS = 30
+
+
+def task_settings(t: StudyTables, task: str) -> dict:
+    tasks = t.spark.createDataFrame([(task,)], "task string")
+    row = task_params(t.task_settings, tasks).withColumn("run_key", run_key_col(RUN_KEY_PARAMS)).first()
+    return row.asDict()
+
+
+def gene_order(t: StudyTables) -> list[str]:
+    return [r["gene_symbol"] for r in t.genes.orderBy("gene_pos").select("gene_symbol").collect()]
+
+
+def default_model_path(spark: SparkSession, tables_dir: str, settings: dict, task: str) -> str:
+    tag = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark)}/cohortshift/models/{tag}/{settings['run_key']}/{task}"
+
+
+def pretrain(t: StudyTables, settings: dict, seed: int = 2025, epochs: int | None = None) -> AE.DomainAutoencoder:
+    samples = profiles.clean_samples(t.profiles, t.n_features).select("sample_id", "domain", "features")
+    hp = AE.AutoencoderParams(latent_dim=settings["latent_dim"],
+                              epochs=epochs or settings["pretrain_num_epochs"], seed=seed)
+    return AE.fit_domain_autoencoder(t.spark, samples, gene_order(t), hp)
+
+
+def load_encoder(spark: SparkSession, path: str) -> AE.DomainAutoencoder:
+    params, feats = load_model(spark, path, "autoencoder")
+    latent = params["enc.2.b"].shape[0]
+    return AE.DomainAutoencoder(params, feats, latent, -1)
+
+
+def save_encoder(spark: SparkSession, path: str, model: AE.DomainAutoencoder) -> str:
+    return save_model(spark, path, model.params, model.features, "autoencoder")
+
+
+def encoder_for(t: StudyTables, task: str, seed: int = 2025) -> AE.DomainAutoencoder:
+    """The saved encoder of the task's settings, pretrained and saved first if there is none."""
+    settings = task_settings(t, task)
+    path = default_model_path(t.spark, t.dir, settings, task)
+    try:
+        return load_encoder(t.spark, path)
+    except MissingModelError:
+        save_encoder(t.spark, path, pretrain(t, settings, seed))
+        return load_encoder(t.spark, path)
+
+
+def source_features(t: StudyTables) -> DataFrame:
+    return profiles.clean_samples(t.profiles, t.n_features, ("source",)).select("entity_id", "features")
+
+
+def target_features(t: StudyTables, labeled: DataFrame) -> DataFrame:
+    samples = profiles.clean_samples(t.profiles, t.n_features, ("target",)).join(
+        labeled.select("entity_id").distinct(), "entity_id", "left_semi")
+    return profiles.collapse_replicates(samples).select(
+        "entity_id", F.col("features").cast("array<float>").alias("features"))
+
+
+def fold_layout(t: StudyTables, task: str, k: int = 5, seed: int = 2025) -> DataFrame:
+    """task, fold, entity_id, split, label, features for one task's cross-validation."""
+    src = source_features(t).join(labels.source_labels(t.sheet, [task]), "entity_id")
+    tgt_lab = (labels.patient_labels(t.responses)
+               .where((F.col("task") == task) & F.col("label").isNotNull()).select("entity_id", "label"))
+    tgt = target_features(t, tgt_lab).join(tgt_lab, "entity_id")
+    folds = splits.stratified_kfold(src.select("entity_id", "label"), "entity_id", "label", k, seed)
+    layout = splits.expand_folds(folds, tgt.select("entity_id", "label"), k)
+    feats = src.select("entity_id", "features").unionByName(tgt.select("entity_id", "features"))
+    return layout.join(feats, "entity_id").select(F.lit(task).alias("task"), "fold", "entity_id", "split",
+                                                  "label", "features")
+
+
+def adapt(t: StudyTables, tasks: list[str], encoders: dict, k: int, seed: int, epochs: int):
+    layout = None
+    for task in tasks:
+        part = fold_layout(t, task, k, seed)
+        layout = part if layout is None else layout.unionByName(part)
+    settings = {task: task_settings(t, task) for task in tasks}
+    models, scores = ADV.fit_adversarial(
+        t.spark, layout, {task: encoders[task].params for task in tasks},
+        {task: encoders[task].latent_dim for task in tasks},
+        {task: float(settings[task]["trade_off"]) for task in tasks},
+        ADV.AdaptParams(epochs=epochs, seed=seed))
+    per_epoch = ADV.epoch_metrics(scores)
+    chosen = ADV.select_epochs(per_epoch)
+    return models, scores, per_epoch, chosen, layout
+
+
+def pretrain_encoder(spark: SparkSession, tables_dir: str, task: str = "cetuximab", seed: int = 2025,
+                     out_dir: str | None = None) -> DataFrame:
+    """Pretrain with the task's settings, save the selected weights, return the epoch history."""
+    t = StudyTables(spark, tables_dir)
+    settings = task_settings(t, task)
+    model = pretrain(t, settings, seed)
+    save_encoder(spark, out_dir or default_model_path(spark, tables_dir, settings, task), model)
+    return AE.history_frame(spark, model)
+
+
+def adapt_fold_classifier(spark: SparkSession, tables_dir: str, task: str = "cetuximab", fold: int = 0,
+                          k: int = 5, seed: int = 2025, epochs: int = ADAPT_EPOCHS) -> DataFrame:
+    """Adapt one fold's classifier; validation and test metrics of every epoch."""
+    t = StudyTables(spark, tables_dir)
+    enc = encoder_for(t, task, seed)
+    layout = fold_layout(t, task, k, seed).where(F.col("fold") == fold)
+    settings = task_settings(t, task)
+    _, scores = ADV.fit_adversarial(spark, layout, {task: enc.params}, {task: enc.latent_dim},
+                                    {task: float(settings["trade_off"])}, ADV.AdaptParams(epochs=epochs, seed=seed))
+    return ADV.epoch_metrics(scores)
+
+
+def _cv_rows(per_epoch: DataFrame, chosen: DataFrame, layout: DataFrame) -> DataFrame:
+    at = per_epoch.join(chosen, ["task", "fold"]).where(F.col("epoch") == F.col("best_epoch"))
+    wide = at.groupBy("task", "fold").agg(
+        F.max(F.when(F.col("split") == "val", F.col("auroc"))).alias("val_auroc"),
+        F.max(F.when(F.col("split") == "val", F.col("auprc"))).alias("val_auprc"),
+        F.max(F.when(F.col("split") == "test", F.col("auroc"))).alias("test_auroc"),
+        F.max(F.when(F.col("split") == "test", F.col("auprc"))).alias("test_auprc"))
+    sizes = layout.groupBy("task", "fold").agg(
+        F.count_if(F.col("split") == "train").alias("train_n"), F.count_if(F.col("split") == "val").alias("val_n"),
+        F.count_if(F.col("split") == "test").alias("test_n"))
+    return sizes.join(wide, ["task", "fold"], "left").select(
+        "task", "fold", "val_auroc", "val_auprc", "test_auroc", "test_auprc", "train_n", "val_n", "test_n")
+
+
+def cross_validate_task(spark: SparkSession, tables_dir: str, tasks: list[str] | None = None, k: int = 5,
+                        seed: int = 2025, epochs: int = ADAPT_EPOCHS) -> DataFrame:
+    """Pretrain once per task, adapt every fold from a fresh encoder copy, report the selected epochs."""
+    t = StudyTables(spark, tables_dir)
+    tasks = tasks or STUDY_TASKS
+    encoders = {task: encoder_for(t, task, seed) for task in tasks}
+    _, _, per_epoch, chosen, layout = adapt(t, tasks, encoders, k, seed, epochs)
+    return _cv_rows(per_epoch, chosen, layout)
+
+
+def _run(spark, t: StudyTables, task, seed, k, epochs, encoder, out_dir):
+    settings = task_settings(t, task)
+    _, scores, per_epoch, chosen, _ = adapt(t, [task], {task: encoder}, k, seed, epochs)
+    rk = settings["run_key"]
+    at = per_epoch.join(chosen, ["task", "fold"]).where(F.col("epoch") == F.col("best_epoch"))
+    result = at.select("task", "fold", "split", F.lit(rk).alias("run_key"), "best_epoch", "auroc", "auprc",
+                       "n", "positives")
+    write_table(result, f"{out_dir}/fold_metrics", partition_by=["task", "run_key"])
+    preds = (ADV.best_epoch_predictions(scores, chosen).where(F.col("split") == "test")
+             .select("task", F.lit(rk).alias("run_key"), "fold", "entity_id", "label",
+                     F.col("label").isNotNull().cast("int").alias("mask"), "score"))
+    write_table(preds, f"{out_dir}/predictions", partition_by=["task", "run_key", "fold"])
+    return spark.read.parquet(f"{out_dir}/fold_metrics").where(
+        (F.col("task") == task) & (F.col("run_key") == rk)).select(
+        "task", "fold", "split", "run_key", "best_epoch", "auroc", "auprc", "n", "positives")
+
+
+def run_transfer_experiment(spark: SparkSession, tables_dir: str, task: str = "paclitaxel", seed: int = 2025,
+                            k: int = 5, epochs: int = ADAPT_EPOCHS, out_dir: str | None = None) -> DataFrame:
+    """Whole study for one task; writes fold metrics, predictions and the pretrained weights.
+
+    A rerun with the same settings replaces its own partitions only.
+    """
+    t = StudyTables(spark, tables_dir)
+    out_dir = out_dir or work_path(spark, "experiment")
+    settings = task_settings(t, task)
+    encoder = pretrain(t, settings, seed)
+    save_encoder(spark, f"{out_dir}/encoder/{settings['run_key']}/{task}", encoder)
+    return _run(spark, t, task, seed, k, epochs, encoder, out_dir)
+
+
+def resume_with_saved_encoder(spark: SparkSession, tables_dir: str, task: str = "cetuximab", seed: int = 2025,
+                              k: int = 5, epochs: int = ADAPT_EPOCHS, encoder_path: str | None = None,
+                              out_dir: str | None = None) -> DataFrame:
+    """Rerun the adaptation stage from a saved encoder instead of pretraining again.
+
+    With an explicit ``encoder_path`` a missing model is an error.  Without one,
+    the task's default model location is used, where the pretraining stage of
+    an earlier (or this first) run saved its weights.
+    """
+    t = StudyTables(spark, tables_dir)
+    if encoder_path is None:
+        encoder_for(t, task, seed)
+        encoder_path = default_model_path(spark, tables_dir, task_settings(t, task), task)
+    encoder = load_encoder(spark, encoder_path)
+    return _run(spark, t, task, seed, k, epochs, encoder, out_dir or work_path(spark, "resumed"))
+
+
+def write_predictions(spark: SparkSession, tables_dir: str, task: str = "cetuximab", seed: int = 2025,
+                      k: int = 5, epochs: int = ADAPT_EPOCHS, out_dir: str | None = None) -> DataFrame:
+    """Best-epoch target predictions of every fold, keyed by task, fold and patient."""
+    t = StudyTables(spark, tables_dir)
+    out_dir = out_dir or work_path(spark, "predictions")
+    _run(spark, t, task, seed, k, epochs, encoder_for(t, task, seed), out_dir)
+    return spark.read.parquet(f"{out_dir}/predictions").select(
+        "task", "run_key", "fold", "entity_id", "label", "mask", "score")
+
+
+# ------------------------------------------------------------- scoring jobs
+
+
+def _clean(t: StudyTables) -> DataFrame:
+    return profiles.clean_samples(t.profiles, t.n_features).select("sample_id", "domain", "entity_id", "features")
+
+
+def encode_shared(spark: SparkSession, tables_dir: str, task: str = "cetuximab") -> DataFrame:
+    t = StudyTables(spark, tables_dir)
+    return AE.encode_shared(_clean(t), encoder_for(t, task)).drop("features")
+
+
+def encode_private(spark: SparkSession, tables_dir: str, task: str = "cetuximab") -> DataFrame:
+    t = StudyTables(spark, tables_dir)
+    return AE.encode_private(_clean(t), encoder_for(t, task)).drop("features")
+
+
+def reconstruct_profiles(spark: SparkSession, tables_dir: str, task: str = "cetuximab") -> DataFrame:
+    """Reconstructed profiles and each sample's reconstruction error."""
+    t = StudyTables(spark, tables_dir)
+    rec = AE.reconstruct(_clean(t), encoder_for(t, task))
+    err = F.aggregate(F.zip_with("features", "reconstruction",
+                                 lambda a, b: F.pow(F.coalesce(a, F.lit(0.0)).cast("double") - b, 2)),
+                      F.lit(0.0), lambda acc, v: acc + v) / F.size("features")
+    return rec.select("sample_id", "domain", "reconstruction", err.alias("mse"))
+
+
+def classifier_for(t: StudyTables, task: str, seed: int = 2025, epochs: int = ADAPT_EPOCHS) -> dict:
+    """A classifier adapted on the whole labeled source cohort against the target cohort."""
+    enc = encoder_for(t, task, seed)
+    layout = fold_layout(t, task, 2, seed).where(F.col("fold") == 0).withColumn(
+        "split", F.when(F.col("split") == "val", "train").otherwise(F.col("split")))
+    settings = task_settings(t, task)
+    models, _ = ADV.fit_adversarial(t.spark, layout, {task: enc.params}, {task: enc.latent_dim},
+                                    {task: float(settings["trade_off"])}, ADV.AdaptParams(epochs=epochs, seed=seed))
+    return models[ADV.model_key(task, 0)]
+
+
+def predict_response(spark: SparkSession, tables_dir: str, task: str = "cetuximab") -> DataFrame:
+    """Logit, probability and bottleneck features of every clean sample for ``task``."""
+    t = StudyTables(spark, tables_dir)
+    model = classifier_for(t, task)
+    return ADV.predict_response(_clean(t), model, True, True).select(
+        "sample_id", "domain", "entity_id", F.lit(task).alias("task"), "logit", "probability", "bottleneck")
+
+
+def score_domain(spark: SparkSession, tables_dir: str, task: str = "cetuximab") -> DataFrame:
+    t = StudyTables(spark, tables_dir)
+    model = classifier_for(t, task)
+    return ADV.score_domain(_clean(t), model).select("sample_id", "domain", "source_probability")
+
+
+def evaluate_model(spark: SparkSession, tables_dir: str, task: str = "cetuximab") -> DataFrame:
+    """Loss, AUROC and AUPRC of a fitted classifier on each labeled cohort, and macro AUROC."""
+    t = StudyTables(spark, tables_dir)
+    model = classifier_for(t, task)
+    layout = fold_layout(t, task, 2, 2025).where(F.col("fold") == 0)
+    cohort = layout.select("task", F.when(F.col("split") == "test", "target").otherwise("source").alias("domain"),
+                           "entity_id", "label", "features")
+    scored = ADV.predict_response(cohort, model, False).drop("features")
+    ev = ADV.evaluate(scored, ["task", "domain"])
+    macro = ev.groupBy("domain").agg(F.avg("auroc").alias("macro_auroc"))
+    return ev.join(macro, "domain")
+
+
+def save_load_model(spark: SparkSession, tables_dir: str, task: str = "cetuximab",
+                    out_dir: str | None = None) -> DataFrame:
+    """Save a fitted encoder with its gene order, load it back and report each tensor."""
+    t = StudyTables(spark, tables_dir)
+    model = encoder_for(t, task)
+    path = out_dir or work_path(spark, "saved_model")
+    save_encoder(spark, path, model)
+    loaded = load_encoder(spark, path)
+    same_order = loaded.features == gene_order(t)
+    rows = [(k, list(v.shape), int(v.size), bool((v == model.params[k]).all()), same_order)
+            for k, v in loaded.params.items()]
+    return spark.createDataFrame(rows, "tensor string, shape array<int>, size long, equal boolean, "
+                                       "feature_order_kept boolean")

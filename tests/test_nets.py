@@ -1,0 +1,77 @@
+"""Gradients of the hand-written networks against finite differences, and the
+loss and schedule values the training relies on."""
+
+import numpy as np
+import pytest
+
+from cohortshift.models import nets as N
+
+
+def test_focal_loss_values_and_gradient():
+    x = np.array([0, 0, 2, 2, -100.0])
+    y = np.array([1, 0, 1, 0, 1.0])
+    loss, grad = N.focal_loss(x, y)
+    assert loss == pytest.approx(1.318423, abs=1e-6)
+    assert (grad * 5) == pytest.approx([-0.074572, 0.223715, -0.001218, 0.807535, 0.0], abs=1e-6)
+
+
+def test_reversal_and_rate_schedules():
+    assert [N.reversal_coefficient(s) for s in (0, 800, 1600)] == pytest.approx([0, 0.379949, 0.664037], abs=1e-6)
+    assert [N.adaptation_rate(s) for s in (0, 800, 1600)] == pytest.approx([0.01, 0.006435, 0.004884], abs=1e-6)
+
+
+def test_orthogonality_grows_with_duplicated_rows():
+    S = np.array([[3.0, 4.0], [1.0, 0.0]])
+    P = np.array([[0.0, 2.0], [1.0, 1.0]])
+    _, ortho, _ = N.separation_terms(S, S, S, P)
+    _, ortho2, _ = N.separation_terms(S, S, np.vstack([S, S]), np.vstack([P, P]))
+    assert ortho == pytest.approx(0.712130, abs=1e-6)
+    assert ortho2 == pytest.approx(4 * ortho, rel=1e-9)
+
+
+def _fd(P, key, f, h=1e-6):
+    i = (0,) * P[key].ndim
+    old = P[key][i]
+    P[key][i] = old + h
+    a = f()
+    P[key][i] = old - h
+    b = f()
+    P[key][i] = old
+    return (a - b) / (2 * h)
+
+
+@pytest.mark.parametrize("normalize", [True, False])
+def test_autoencoder_gradients(normalize):
+    rng = np.random.default_rng(0)
+    P = {k: v.astype(np.float64) for k, v in N.init_autoencoder(rng, 12, 3, (8, 6)).items()}
+    x = rng.normal(size=(5, 12))
+    G = {}
+    N.autoencoder_loss_and_grads(P, x, "target", None, train=False, normalize=normalize, grads=G)
+    for key in ["enc.0.W", "enc.2.b", "dec.1.W", "priv_target.0.W"]:
+        fd = _fd(P, key, lambda: N.autoencoder_loss_and_grads(P, x, "target", None, False,
+                                                              normalize=normalize)[0])
+        # the orthogonality term holds row norms constant, so allow for that part
+        assert G[key][(0,) * P[key].ndim] == pytest.approx(fd, rel=1e-3, abs=1e-4)
+
+
+def test_adversarial_gradients():
+    rng = np.random.default_rng(0)
+    enc = N.init_autoencoder(rng, 10, 4, (8, 6))
+    P = {k: v.astype(np.float64) for k, v in N.init_classifier(rng, enc, 4, 1).items()}
+    xs, xt = rng.normal(size=(6, 10)), rng.normal(size=(5, 10))
+    ys = (rng.random((6, 1)) > 0.5).astype(float)
+
+    def run():
+        return N.adversarial_step_grads(P, xs, ys, None, xt, np.random.default_rng(7), 0, 1.0)
+
+    G, _, _ = run()
+    for key, which in [("head.W", 0), ("bottleneck.W", 0), ("enc.0.W", 0), ("disc.0.W", 1), ("disc.2.b", 1)]:
+        fd = _fd(P, key, lambda: run()[1][which])
+        assert G[key][(0,) * P[key].ndim] == pytest.approx(fd, rel=1e-5, abs=1e-9)
+
+
+def test_adamw_moves_against_gradient():
+    P = {"w": np.array([1.0, -1.0], np.float32)}
+    state = {}
+    N.adamw_step(P, {"w": np.array([1.0, -1.0], np.float32)}, state, 1, lr=0.1, weight_decay=0.0)
+    assert P["w"] == pytest.approx([0.9, -0.9], abs=1e-6)
