@@ -53,7 +53,7 @@ def common_entities(profiles: DataFrame, sheet: DataFrame, responses: DataFrame,
                     n_features: int) -> DataFrame:
     """Entities with a clean profile and at least one observed label of any task."""
     entities = clean_samples(profiles, n_features).select("entity_id", "domain").distinct()
-    cells = [F.col(f"`{c}`").isNotNull() for c in sheet.columns if c != "model"]
+    cells = [F.col("`" + c.replace("`", "``") + "`").isNotNull() for c in sheet.columns if c != "model"]
     any_cell = cells[0]
     for c in cells[1:]:
         any_cell = any_cell | c

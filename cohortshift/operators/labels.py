@@ -23,6 +23,11 @@ from cohortshift.functions.columns import (
 from cohortshift.sources.tables import LABEL_SHEET_ID
 
 
+def _quoted(name: str) -> str:
+    """A column reference that takes the name literally (dots, quotes and all)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def treatment_columns(sheet: DataFrame) -> list[str]:
     return [c for c in sheet.columns if c != LABEL_SHEET_ID]
 
@@ -49,8 +54,8 @@ def source_cells(sheet: DataFrame, tasks: list[str] | None = None) -> DataFrame:
     cols = _columns_for(sheet, tasks)
     names = source_task_names(sheet)
     long = (sheet.select(F.col(LABEL_SHEET_ID).alias("entity_id"),
-                         *[F.col(f"`{c}`").cast("int").alias(names[c]) for c in cols])
-            .unpivot(["entity_id"], [names[c] for c in cols], "task", "label"))
+                         *[F.col(_quoted(c)).cast("int").alias(names[c]) for c in cols])
+            .unpivot(["entity_id"], [F.col(_quoted(names[c])) for c in cols], "task", "label"))
     return (long.groupBy("entity_id", "task")
             .agg(F.min("label").alias("_lo"), F.max("label").alias("_hi"))
             .select("entity_id", "task",

@@ -19,20 +19,29 @@ def hash_bucket(hex_key: str, hex_digits: int = 3) -> Column:
     return F.conv(F.substring(F.col(hex_key), 1, hex_digits), 16, 10).cast("int")
 
 
-def quantile_buckets(df: DataFrame, group_cols: list[str], key: str, n_buckets: int = 64,
-                     out: str = "_bucket") -> DataFrame:
-    """Add ``out``: the number of approximate ``n_buckets``-quantiles of ``key`` below the row's key.
+def quantile_buckets(df: DataFrame, group_cols: list[str], key: str, n_buckets: int = 1024,
+                     out: str = "_bucket", rows_per_bucket: int = 4096) -> DataFrame:
+    """Add ``out``: a bucket number non-decreasing in ``key`` within each group.
 
-    The bucket is non-decreasing in ``key`` within a group, and buckets hold
-    about equal row counts whatever the distribution of ``key``.
+    Groups of at most ``rows_per_bucket`` rows are one bucket.  Larger groups
+    are cut at ``n_buckets - 1`` approximate quantiles of ``key`` (the bucket is
+    the number of cut points below the row's key), so buckets hold about equal
+    row counts whatever the distribution of ``key``; only those groups pay for
+    the quantile sketch.
     """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
+    keys = list(group_cols) or ["_all"]
+    if not group_cols:
+        df = df.withColumn("_all", F.lit(0))
     k = F.col(key).cast("double")
-    bounds = df.groupBy(*group_cols).agg(F.percentile_approx(k, probs, 10 * n_buckets).alias("_bounds"))
-    joined = df.join(bounds, group_cols) if group_cols else df.withColumn(
-        "_bounds", bounds.select("_bounds").scalar())
-    return (joined.withColumn(out, F.size(F.filter("_bounds", lambda b: b < k)))
-            .drop("_bounds"))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    big = sizes.where(F.col("_n") > rows_per_bucket).select(*keys)
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = (df.join(big, keys, "left_semi").groupBy(*keys)
+              .agg(F.percentile_approx(k, probs, 10 * n_buckets).alias("_bounds")))
+    out_df = (df.join(bounds, keys, "left")
+              .withColumn(out, F.coalesce(F.size(F.filter("_bounds", lambda b: b < k)), F.lit(0)))
+              .drop("_bounds"))
+    return out_df.drop("_all") if not group_cols else out_df
 
 
 def running_sums(df: DataFrame, group_cols: list[str], bucket: str, order: list[Column],

@@ -175,3 +175,17 @@ def test_response_schemes(spark):
     mrec = {r[0]: r[1] for r in df.select("response", C.response_label("response", "mRECIST")).collect()}
     assert rec == {" sd ": 0, "mSD": None, "Complete Response": 1, "NE": None}
     assert mrec["mSD"] == 1 and mrec[" sd "] is None
+
+
+def test_quantile_buckets_give_plain_window_running_sums(spark):
+    from cohortshift.operators.ranking import quantile_buckets, running_sums
+
+    df = spark.range(3000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7919 % 1000).cast("double").alias("s"),
+                                  F.lit(1).alias("one"))
+    b = quantile_buckets(df, ["g"], "s", n_buckets=16, rows_per_bucket=10)
+    assert b.select("_bucket").distinct().count() > 8
+    ours = running_sums(b.withColumn("id", F.monotonically_increasing_id()), ["g"], "_bucket",
+                        [F.desc("s"), F.col("id")], {"c": F.col("one")}, bucket_descending=True)
+    w = Window.partitionBy("g").orderBy(F.desc("s"), F.col("id")).rowsBetween(Window.unboundedPreceding, 0)
+    plain = ours.withColumn("c2", F.sum("one").over(w))
+    assert plain.where("c != c2").count() == 0
