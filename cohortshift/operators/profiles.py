@@ -5,15 +5,14 @@ element per gene.  The clean sample table keeps, per ``sample_id``, the valid ro
 with the latest ``received_at``; exact copies count once, and a sample whose
 latest time holds two different valid rows is dropped as ambiguous.
 
-The cleaning needs one hash exchange on ``sample_id``; everything after it
-(picking the latest version, checking for ties, choosing one copy) reuses that
-partitioning.  A sample's rows meet in one task, and they are only the versions
-of one sample.
+The cleaning is one aggregation by ``sample_id`` with partial (map-side)
+aggregation, so exact copies and very large samples are folded before the
+single exchange.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortshift.functions.columns import (
@@ -67,6 +66,13 @@ def latest_valid(profiles: DataFrame, n_features: int, prefixes: tuple[str, ...]
                  with_versions: bool = False) -> DataFrame:
     """The clean sample table: the latest valid version of every sample.
 
+    One aggregation by ``sample_id``: ``max(struct(time, version))`` gives the
+    latest time and the largest version at that time, ``min(struct(-time,
+    version))`` the same time and the smallest version.  They agree exactly
+    when the latest time holds a single distinct version, however many exact
+    copies of it arrived.  Both are partial aggregates, so copies and hot
+    samples fold map-side before the single exchange.
+
     ``prefixes`` keeps only ids starting with one of them (pushed to the scan).
     With ``with_versions`` a column ``versions`` counts the distinct valid rows of
     the sample.
@@ -79,16 +85,21 @@ def latest_valid(profiles: DataFrame, n_features: int, prefixes: tuple[str, ...]
             cond = c if cond is None else (cond | c)
         df = df.where(cond)
     df = valid_rows(df, n_features)
-    w = Window.partitionBy("sample_id")
-    version = F.struct("cohort", "platform", "received_at", "features")
+    t = F.col("received_at")
+    aggs = [F.max(F.struct(t.alias("t"), "cohort", "platform", "features")).alias("_hi"),
+            F.min(F.struct((-F.unix_micros(t)).alias("t"), "cohort", "platform", "features")).alias("_lo")]
+    if with_versions:
+        aggs.append(F.count_distinct(F.struct("cohort", "platform", "received_at", "features")).alias("versions"))
+    g = df.groupBy("sample_id").agg(*aggs)
+    same = ((F.unix_micros(F.col("_hi.t")) == -F.col("_lo.t"))
+            & F.col("_hi.cohort").eqNullSafe(F.col("_lo.cohort"))
+            & F.col("_hi.platform").eqNullSafe(F.col("_lo.platform"))
+            & F.col("_hi.features").eqNullSafe(F.col("_lo.features")))
+    cols = ["sample_id", F.col("_hi.cohort").alias("cohort"), F.col("_hi.platform").alias("platform"),
+            F.col("_hi.t").alias("received_at"), F.col("_hi.features").alias("features")]
     if with_versions:
-        df = df.withColumn("versions", F.size(F.collect_set(version).over(w)).cast("bigint"))
-    df = (df.withColumn("_latest", F.max("received_at").over(w))
-          .where(F.col("received_at") == F.col("_latest"))
-          .withColumn("_alike", F.size(F.collect_set(F.struct("cohort", "platform", "features")).over(w)))
-          .where(F.col("_alike") == 1)
-          .drop("_latest", "_alike"))
-    return df.dropDuplicates(["sample_id"])
+        cols.append("versions")
+    return g.where(same).select(*cols)
 
 
 def tag_domain(df: DataFrame, source_prefix: str = SOURCE_PREFIX,
