@@ -92,24 +92,30 @@ def target_features(t: StudyTables, labeled: DataFrame) -> DataFrame:
         "entity_id", F.col("features").cast("array<float>").alias("features"))
 
 
-def fold_layout(t: StudyTables, task: str, k: int = 5, seed: int = 2025) -> DataFrame:
-    """task, fold, entity_id, split, label, features for one task's cross-validation."""
-    src = source_features(t).join(labels.source_labels(t.sheet, [task]), "entity_id")
+def fold_layout(t: StudyTables, tasks: str | list[str], k: int = 5, seed: int = 2025) -> DataFrame:
+    """task, fold, entity_id, split, label, features for the cross-validation of every task.
+
+    All tasks share one plan: the task is a column of the labels, the folds and
+    the layout, not a loop.
+    """
+    tasks = [tasks] if isinstance(tasks, str) else tasks
+    src_lab = labels.source_labels(t.sheet, tasks)
+    src_feat = source_features(t).join(src_lab.select("entity_id").distinct(), "entity_id", "left_semi")
+    src = src_feat.join(src_lab, "entity_id").select("task", "entity_id", "label")
     tgt_lab = (labels.patient_labels(t.responses)
-               .where((F.col("task") == task) & F.col("label").isNotNull()).select("entity_id", "label"))
-    tgt = target_features(t, tgt_lab).join(tgt_lab, "entity_id")
-    folds = splits.stratified_kfold(src.select("entity_id", "label"), "entity_id", "label", k, seed)
-    layout = splits.expand_folds(folds, tgt.select("entity_id", "label"), k)
-    feats = src.select("entity_id", "features").unionByName(tgt.select("entity_id", "features"))
-    return layout.join(feats, "entity_id").select(F.lit(task).alias("task"), "fold", "entity_id", "split",
-                                                  "label", "features")
+               .where(F.col("task").isin(*tasks) & F.col("label").isNotNull()).select("task", "entity_id", "label"))
+    tgt_feat = target_features(t, tgt_lab)
+    tgt = tgt_feat.join(tgt_lab, "entity_id").select("task", "entity_id", "label")
+    folds = splits.stratified_kfold(src, "entity_id", "label", k, seed, group_cols=["task"])
+    layout = splits.expand_folds(folds, tgt, k, group_cols=["task"])
+    feats = src_feat.unionByName(tgt_feat)
+    return layout.join(feats, "entity_id").select("task", "fold", "entity_id", "split", "label", "features")
 
 
 def adapt(t: StudyTables, tasks: list[str], encoders: dict, k: int, seed: int, epochs: int):
-    layout = None
-    for task in tasks:
-        part = fold_layout(t, task, k, seed)
-        layout = part if layout is None else layout.unionByName(part)
+    """Adapt every (task, fold) classifier in the same jobs; returns the models, the per-epoch
+    scores and metrics, the chosen epochs and the layout."""
+    layout = fold_layout(t, tasks, k, seed)
     settings = {task: task_settings(t, task) for task in tasks}
     models, scores = ADV.fit_adversarial(
         t.spark, layout, {task: encoders[task].params for task in tasks},

@@ -31,18 +31,22 @@ def matched_holdout_split(spark: SparkSession, tables_dir: str, fraction: float
         "sample_id", "domain", "split")
 
 
-def source_models(t: StudyTables, task: str) -> DataFrame:
-    """Labeled source cohort of ``task`` without the vectors: entity_id, label."""
+def source_models(t: StudyTables, task: str | list[str]) -> DataFrame:
+    """Labeled source cohort without the vectors: entity_id, label (and task for several)."""
+    tasks = [task] if isinstance(task, str) else task
     ids = _clean(t, ("source",)).select("entity_id")
-    return ids.join(labels.source_labels(t.sheet, [task]), "entity_id").select("entity_id", "label")
+    out = ids.join(labels.source_labels(t.sheet, tasks), "entity_id")
+    return out.select("entity_id", "label") if isinstance(task, str) else out.select("task", "entity_id", "label")
 
 
-def target_patients(t: StudyTables, task: str) -> DataFrame:
-    """Labeled target cohort of ``task`` without the vectors: entity_id, label."""
+def target_patients(t: StudyTables, task: str | list[str]) -> DataFrame:
+    """Labeled target cohort without the vectors: entity_id, label (and task for several)."""
+    tasks = [task] if isinstance(task, str) else task
     ids = _clean(t, ("target",)).select("entity_id").distinct()
     lab = (labels.patient_labels(t.responses)
-           .where((F.col("task") == task) & F.col("label").isNotNull()).select("entity_id", "label"))
-    return ids.join(lab, "entity_id")
+           .where(F.col("task").isin(*tasks) & F.col("label").isNotNull()).select("task", "entity_id", "label"))
+    out = ids.join(lab, "entity_id")
+    return out.select("entity_id", "label") if isinstance(task, str) else out.select("task", "entity_id", "label")
 
 
 def stratified_kfold(spark: SparkSession, tables_dir: str, task: str = "cetuximab", k: int = 5,
@@ -61,17 +65,13 @@ def expand_folds(spark: SparkSession, tables_dir: str, task: str = "cetuximab",
 
 def cohort_counts(spark: SparkSession, tables_dir: str, tasks: list[str] | None = None, k: int = 5,
                   seed: int = 2025) -> DataFrame:
-    """Train, validation and test sizes and positives per task and fold."""
+    """Train, validation and test sizes and positives per task and fold, all tasks in one plan."""
     t = StudyTables(spark, tables_dir)
-    out = None
-    for task in tasks or STUDY_TASKS:
-        folds = splits.stratified_kfold(source_models(t, task), "entity_id", "label", k, seed)
-        layout = splits.expand_folds(folds, target_patients(t, task), k)
-        part = (layout.groupBy("fold", "split")
-                .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives"))
-                .select(F.lit(task).alias("task"), "fold", "split", "n", "positives"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    tasks = tasks or STUDY_TASKS
+    folds = splits.stratified_kfold(source_models(t, tasks), "entity_id", "label", k, seed, group_cols=["task"])
+    layout = splits.expand_folds(folds, target_patients(t, tasks), k, group_cols=["task"])
+    return (layout.groupBy("task", "fold", "split")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives")))
 
 
 def assign_batches(spark: SparkSession, tables_dir: str, size: int = 32, epochs: int = 3, seed: int = 2025,
