@@ -47,6 +47,8 @@ class AutoencoderParams:
     holdout_fraction: float = 0.1
     shard_rows: int = 4096
     epochs_per_round: int = 1
+    # the original pipeline also trained on its holdout rows; True reproduces that
+    train_on_holdout: bool = False
 
 
 @dataclass
@@ -93,6 +95,9 @@ def _pretrain_worker(bc):
                 parts[(dom, split)] = (features_matrix(sel), sel["key"].to_numpy())
         xs, _ = parts[("source", "train")]
         xt, _ = parts[("target", "train")]
+        if hp.get("train_on_holdout"):
+            xs = np.concatenate([xs, parts[("source", "holdout")][0]]) if len(parts[("source", "holdout")][0]) else xs
+            xt = np.concatenate([xt, parts[("target", "holdout")][0]]) if len(parts[("target", "holdout")][0]) else xt
         rows, best, best_state, steps = [], math.inf, None, 0
         for e in range(s["epoch0"], s["epoch0"] + s["n_epochs"]):
             rng = np.random.default_rng([hp["seed"], shard, e])
@@ -157,7 +162,7 @@ def fit_domain_autoencoder(spark: SparkSession, samples: DataFrame, feature_name
     history: dict[int, float] = {}
     best = (math.inf, None, None)
     hpd = {"seed": hp.seed, "batch_size": hp.batch_size, "alpha": hp.alpha, "normalize": hp.normalize,
-           "lr": hp.lr}
+           "lr": hp.lr, "train_on_holdout": hp.train_on_holdout}
     # one shard is exact sequential training: all epochs run in one round
     per_round = hp.epochs if shards == 1 else hp.epochs_per_round
     epoch = 0

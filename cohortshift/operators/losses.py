@@ -105,15 +105,19 @@ def domain_bce(df: DataFrame, prob: str = "prob", domain: str = "domain", weight
     """``0.5 (R_source(-w ln d) + R_target(-w ln(1 - d)))`` with logs floored at -100.
 
     ``R`` is the mean over the domain's rows (dividing by rows, not weights) or
-    the sum.  Each domain counts equally whatever its size.
+    the sum.  Each domain counts equally whatever its size.  ``reduction='none'``
+    returns the rows with their own term in ``loss``.
     """
-    if reduction not in ("mean", "sum"):
-        raise ValueError(f"reduction must be 'mean' or 'sum', got {reduction!r}")
+    if reduction not in ("mean", "sum", "none"):
+        raise ValueError(f"reduction must be 'mean', 'sum' or 'none', got {reduction!r}")
     d = F.col(prob).cast("double")
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     src = F.col(domain) == "source"
     term = -w * F.when(src, F.greatest(F.log(d), F.lit(-100.0))).otherwise(
         F.greatest(F.log(1 - d), F.lit(-100.0)))
+    if reduction == "none":
+        # each row's own term, halved as in the domain-balanced sum
+        return df.withColumn("loss", F.lit(0.5) * term)
     red = F.avg if reduction == "mean" else F.sum
     per = df.groupBy(*by, domain).agg(red(term).alias("_r"))
     return per.groupBy(*by).agg((F.lit(0.5) * F.sum("_r")).alias("loss")).select(

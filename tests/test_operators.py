@@ -189,3 +189,11 @@ def test_quantile_buckets_give_plain_window_running_sums(spark):
     w = Window.partitionBy("g").orderBy(F.desc("s"), F.col("id")).rowsBetween(Window.unboundedPreceding, 0)
     plain = ours.withColumn("c2", F.sum("one").over(w))
     assert plain.where("c != c2").count() == 0
+
+
+def test_domain_bce_per_row_terms(spark):
+    df = spark.createDataFrame([("source", 0.8), ("target", 0.3), ("source", 0.0)], "domain string, prob double")
+    rows = {(r["domain"], r["prob"]): r["loss"] for r in losses.domain_bce(df, reduction="none").collect()}
+    assert rows[("source", 0.8)] == pytest.approx(-0.5 * math.log(0.8))
+    assert rows[("target", 0.3)] == pytest.approx(-0.5 * math.log(0.7))
+    assert rows[("source", 0.0)] == pytest.approx(50.0)

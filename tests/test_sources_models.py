@@ -83,3 +83,17 @@ def test_adversarial_fit_ranks_planted_responders(spark):
     test = per_epoch.where((F.col("epoch") == chosen) & (F.col("split") == "test")).first()
     assert test["n"] == 120
     assert test["auroc"] > 0.75
+
+
+def test_autoencoder_can_reproduce_training_on_the_holdout(spark):
+    xs, _ = _planted(80, 0.0, 5)
+    xt, _ = _planted(80, 0.5, 6)
+    rows = [(f"X-{i}", "source", v.tolist()) for i, v in enumerate(xs)] + \
+           [(f"TCGA-{i}", "target", v.tolist()) for i, v in enumerate(xt)]
+    df = spark.createDataFrame(rows, "sample_id string, domain string, features array<float>")
+    names = [f"g{i}" for i in range(20)]
+    hp = dict(latent_dim=3, epochs=3, hidden=(8, 4))
+    apart = AE.fit_domain_autoencoder(spark, df, names, AE.AutoencoderParams(**hp))
+    leaky = AE.fit_domain_autoencoder(spark, df, names, AE.AutoencoderParams(train_on_holdout=True, **hp))
+    assert len(apart.history) == len(leaky.history) == 3
+    assert any(not np.array_equal(apart.params[k], leaky.params[k]) for k in apart.params)
