@@ -1,9 +1,10 @@
 """Session helpers: configuration defaults and the shared working folder.
 
 Jobs that cut lineage or write intermediate tables use the folder named by
-``spark.checkpoint.dir``.  The library never invents a machine-local folder:
-when the setting is missing it raises, and the caller (a test or a local run)
-sets it first.
+``spark.checkpoint.dir`` (or the checkpoint folder already registered with the
+context).  When neither is set they use ``_checkpoints`` below the session's
+warehouse folder, ``spark.sql.warehouse.dir``, which a cluster points at
+shared storage.  The library never invents a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        path = f"{warehouse.rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
