@@ -12,28 +12,32 @@ from cohortshift.plans.tables import CLEAN_SAMPLES_CTE, PATIENT_LABELS_CTE, SOUR
 STUDY_TASKS = ["cetuximab", "paclitaxel", "gemcitabine"]
 
 
-def labeled_profiles(t: StudyTables, tasks: list[str]) -> DataFrame:
-    """(domain, task, entity_id, label, features) for both domains; patients averaged."""
-    src = (profiles.clean_samples(t.profiles, t.n_features, ("source",))
-           .join(labels.source_labels(t.sheet, tasks), "entity_id")
-           .select(F.lit("source").alias("domain"), "task", "entity_id", "label",
-                   F.transform("features", lambda x: x.cast("double")).alias("features")))
-    lab = (labels.patient_labels(t.responses)
-           .where(F.col("task").isin(*tasks) & F.col("label").isNotNull()).select("entity_id", "task", "label"))
-    tgt_samples = profiles.clean_samples(t.profiles, t.n_features, ("target",)).join(
-        lab.select("entity_id").distinct(), "entity_id", "left_semi")
-    tgt = (profiles.collapse_replicates(tgt_samples).join(lab, "entity_id")
-           .select(F.lit("target").alias("domain"), "task", "entity_id", "label", "features"))
-    return src.unionByName(tgt)
+def labeled_cells(t: StudyTables, tasks: list[str]) -> DataFrame:
+    """(domain, task, gene_pos, label, score): one row per labeled entity, task and gene.
+
+    Both domains come from one pass of the cleaning aggregation.  Replicate
+    samples of a patient are averaged cell by cell, (domain, entity, gene)
+    partial aggregates folding a heavily sampled patient map-side, so no vector
+    is rebuilt only to be exploded again.  A source entity is one sample, whose
+    mean is its own value.  Cells whose mean is missing are left out.
+    """
+    lab = (labels.source_labels(t.sheet, tasks).select(F.lit("source").alias("domain"), "entity_id", "task", "label")
+           .unionByName(labels.patient_labels(t.responses)
+                        .where(F.col("task").isin(*tasks) & F.col("label").isNotNull())
+                        .select(F.lit("target").alias("domain"), "entity_id", "task", "label")))
+    entities = lab.select("domain", "entity_id").distinct()
+    samples = profiles.clean_samples(t.profiles, t.n_features).join(entities, ["domain", "entity_id"], "left_semi")
+    means = (cells(samples, "features", "domain", "entity_id")
+             .groupBy("domain", "entity_id", "gene_pos").agg(F.avg(F.col("value").cast("double")).alias("score"))
+             .where(F.col("score").isNotNull()))
+    return means.join(lab, ["domain", "entity_id"]).select("domain", "task", "gene_pos", "label", "score")
 
 
 def gene_response_auroc(spark: SparkSession, tables_dir: str, tasks: list[str] | None = None) -> DataFrame:
     """Exact AUROC of every gene as a single-marker response predictor, per domain and task."""
     t = StudyTables(spark, tables_dir)
-    lp = labeled_profiles(t, tasks or STUDY_TASKS)
-    c = cells(lp, "features", "domain", "task", "label").withColumnRenamed("value", "score")
     by = ["domain", "task", "gene_pos"]
-    a = metrics.auroc(c.where(F.col("score").isNotNull()), by, "score", "label")
+    a = metrics.auroc(labeled_cells(t, tasks or STUDY_TASKS), by, "score", "label")
     return a.select(*by, "auroc", (F.col("positives") + F.col("negatives")).alias("n"))
 
 
