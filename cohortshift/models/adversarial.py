@@ -75,6 +75,17 @@ def _adapt_worker(bc):
         score_sets = [(sp, features_matrix(parts[sp]), parts[sp]) for sp in ("val", "test") if len(parts[sp])]
         rows, steps = [], 0
         salt = zlib.crc32(key.encode())
+
+        def score(e):
+            for sp, x, part in score_sets:
+                logits, _ = nets.classifier_logits(P, x)
+                for ent, lab, sc in zip(part["entity_id"], part["label"], logits[:, 0]):
+                    rows.append({"kind": "score", "model": key, "shard": shard, "epoch": e, "split": sp,
+                                 "entity_id": ent, "label": int(lab), "score": float(sc)})
+
+        # with several shards the model of an epoch is the average the round received
+        if s["score_received"] and s["epoch0"] > 0:
+            score(s["epoch0"] - 1)
         for e in range(s["epoch0"], s["epoch0"] + s["n_epochs"]):
             rng = np.random.default_rng([hp["seed"], salt, shard, e])
             if len(xs) > 1 and len(xt) > 1:
@@ -88,15 +99,13 @@ def _adapt_worker(bc):
                     P.update({k: v.astype(np.float32) for k, v in upd.items()})
                     t += 1
                     steps += 1
-            for sp, x, part in score_sets:
-                logits, _ = nets.classifier_logits(P, x)
-                for ent, lab, sc in zip(part["entity_id"], part["label"], logits[:, 0]):
-                    rows.append({"kind": "score", "model": key, "shard": shard, "epoch": e, "split": sp,
-                                 "entity_id": ent, "label": int(lab), "score": float(sc)})
-        state = dict(P)
-        state.update({f"opt:{k}": v for k, v in opt.items()})
-        state["opt:t"] = np.array([t], np.float32)
-        rows += weight_rows(key, shard, state, steps)
+            if not s["score_received"]:
+                score(e)
+        if s["n_epochs"]:
+            state = dict(P)
+            state.update({f"opt:{k}": v for k, v in opt.items()})
+            state["opt:t"] = np.array([t], np.float32)
+            rows += weight_rows(key, shard, state, steps)
         return frame(rows)
     return run
 
@@ -128,13 +137,21 @@ def fit_adversarial(spark: SparkSession, layout: DataFrame, encoders: dict[str,
     per_round = hp.epochs if shards == 1 else hp.epochs_per_round
     hpd = {"seed": hp.seed, "batch_size": hp.batch_size, "base_lr": hp.base_lr, "momentum": hp.momentum,
            "weight_decay": hp.weight_decay}
+    # One shard scores after every epoch it trains.  Several shards score the
+    # averaged model each round receives, and a last round without training
+    # scores the final average, so every scored epoch is one model.
+    averaged = shards > 1
     epoch = 0
-    while epoch < hp.epochs:
+    while epoch < hp.epochs or (averaged and epoch == hp.epochs):
         n = min(per_round, hp.epochs - epoch)
         bc = spark.sparkContext.broadcast({"models": models, "opt": opt, "steps": steps, "epoch0": epoch,
-                                           "n_epochs": n, "hp": hpd, "trade_off": trade_off})
+                                           "n_epochs": n, "hp": hpd, "trade_off": trade_off,
+                                           "score_received": averaged})
         out = run_round(spark, rows, ["task", "fold", "shard"], _adapt_worker(bc), f"{work}/round={epoch}")
-        state = (assemble(out.where(F.col("kind") == "w").collect()) if shards == 1
+        if n == 0:
+            bc.unpersist()
+            break
+        state = (assemble(out.where(F.col("kind") == "w").collect()) if not averaged
                  else average_weights(out))
         for key, st in state.items():
             steps[key] = int(round(float(st.pop("opt:t")[0])))

@@ -99,6 +99,21 @@ def _pretrain_worker(bc):
             xs = np.concatenate([xs, parts[("source", "holdout")][0]]) if len(parts[("source", "holdout")][0]) else xs
             xt = np.concatenate([xt, parts[("target", "holdout")][0]]) if len(parts[("target", "holdout")][0]) else xt
         rows, best, best_state, steps = [], math.inf, None, 0
+
+        def holdout(e):
+            total, batches = 0.0, 0
+            for dom in ("source", "target"):
+                x, keys = parts[(dom, "holdout")]
+                if len(x):
+                    v, c = _holdout_terms(P, x, keys, dom, hp["batch_size"], hp["alpha"], hp["normalize"])
+                    total, batches = total + v, batches + c
+            rows.append({"kind": "loss", "model": "ae", "shard": shard, "epoch": e, "value": total,
+                         "n": batches})
+            return total, batches
+
+        # with several shards the model of an epoch is the average the round received
+        if s["eval_received"] and s["epoch0"] > 0:
+            holdout(s["epoch0"] - 1)
         for e in range(s["epoch0"], s["epoch0"] + s["n_epochs"]):
             rng = np.random.default_rng([hp["seed"], shard, e])
             tb = _batches(len(xt), min(hp["batch_size"], len(xt)), rng, True) if len(xt) else []
@@ -112,20 +127,16 @@ def _pretrain_worker(bc):
                 t += 1
                 steps += 1
                 nets.adamw_step(P, grads, opt, t, lr=hp["lr"])
-            total, batches = 0.0, 0
-            for dom in ("source", "target"):
-                x, keys = parts[(dom, "holdout")]
-                if len(x):
-                    v, c = _holdout_terms(P, x, keys, dom, hp["batch_size"], hp["alpha"], hp["normalize"])
-                    total, batches = total + v, batches + c
-            rows.append({"kind": "loss", "model": "ae", "shard": shard, "epoch": e, "value": total,
-                         "n": batches})
-            if s["keep_best"] and batches and total < best:
+            if s["eval_received"]:
+                continue
+            total, batches = holdout(e)
+            if batches and total < best:
                 best, best_state = total, ({k: v.copy() for k, v in P.items()}, e)
-        state = dict(P)
-        state.update({f"opt:{k}": v for k, v in opt.items()})
-        state["opt:t"] = np.array([t], np.float32)
-        rows += weight_rows("ae", shard, state, steps)
+        if s["n_epochs"]:
+            state = dict(P)
+            state.update({f"opt:{k}": v for k, v in opt.items()})
+            state["opt:t"] = np.array([t], np.float32)
+            rows += weight_rows("ae", shard, state, steps)
         if best_state is not None:
             rows += weight_rows("ae", shard, best_state[0], steps, kind="best", epoch=best_state[1])
         return frame(rows)
@@ -163,30 +174,38 @@ def fit_domain_autoencoder(spark: SparkSession, samples: DataFrame, feature_name
     best = (math.inf, None, None)
     hpd = {"seed": hp.seed, "batch_size": hp.batch_size, "alpha": hp.alpha, "normalize": hp.normalize,
            "lr": hp.lr, "train_on_holdout": hp.train_on_holdout}
-    # one shard is exact sequential training: all epochs run in one round
-    per_round = hp.epochs if shards == 1 else hp.epochs_per_round
+    # One shard is exact sequential training: all epochs run in one round and
+    # the worker keeps its best epoch.  Several shards evaluate the averaged
+    # model each round receives (a last round without training evaluates the
+    # final average), so the loss of an epoch and the model kept for it agree.
+    averaged = shards > 1
+    per_round = hp.epochs if not averaged else hp.epochs_per_round
     epoch = 0
-    while epoch < hp.epochs:
+    while epoch < hp.epochs or (averaged and epoch == hp.epochs):
         n = min(per_round, hp.epochs - epoch)
+        received = params
         bc = spark.sparkContext.broadcast({"params": params, "opt": opt, "t": t, "epoch0": epoch,
-                                           "n_epochs": n, "hp": hpd, "keep_best": shards == 1})
+                                           "n_epochs": n, "hp": hpd, "eval_received": averaged})
         out = run_round(spark, rows, ["shard"], _pretrain_worker(bc), f"{work}/round={epoch}")
         losses = (out.where(F.col("kind") == "loss").groupBy("epoch")
                   .agg(F.sum("value").alias("loss")).collect())
         for r in losses:
             history[r["epoch"]] = r["loss"]
-        state = (assemble(out.where(F.col("kind") == "w").collect()) if shards == 1
+        if averaged and epoch > 0 and history.get(epoch - 1, math.inf) < best[0]:
+            best = (history[epoch - 1], epoch - 1, {k: v.copy() for k, v in received.items()})
+        if n == 0:
+            bc.unpersist()
+            break
+        state = (assemble(out.where(F.col("kind") == "w").collect()) if not averaged
                  else average_weights(out))["ae"]
         t = int(round(float(state.pop("opt:t")[0])))
         opt = {k[4:]: v for k, v in state.items() if k.startswith("opt:")}
         params = {k: v for k, v in state.items() if not k.startswith("opt:")}
-        round_best = min(range(epoch, epoch + n), key=lambda e: (history.get(e, math.inf), e))
-        if history.get(round_best, math.inf) < best[0]:
-            if shards == 1:
-                snap = assemble(out.where(F.col("kind") == "best").collect())["ae"]
-            else:
-                snap = {k: v.copy() for k, v in params.items()}
-            best = (history[round_best], round_best, snap)
+        if not averaged:
+            round_best = min(range(epoch, epoch + n), key=lambda e: (history.get(e, math.inf), e))
+            if history.get(round_best, math.inf) < best[0]:
+                best = (history[round_best], round_best,
+                        assemble(out.where(F.col("kind") == "best").collect())["ae"])
         bc.unpersist()
         epoch += n
     if best[2] is None:
