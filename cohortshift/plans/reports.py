@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortshift.functions.columns import run_key
 from cohortshift.operators import labels, training_log
+from cohortshift.operators.broadcasts import broadcast_if_small
 from cohortshift.plans.tables import StudyTables
 from cohortshift.session import work_path
 from cohortshift.sources.sinks import write_table
@@ -50,8 +51,7 @@ def task_params(settings: DataFrame, tasks: DataFrame) -> DataFrame:
     """Parameters of each task, from its own settings row or else the 'default' row."""
     own = settings.where(F.col("task") != "default")
     default = settings.where(F.col("task") == "default")
-    # the settings table has one row per task, a size fixed by the study
-    joined = tasks.join(F.broadcast(own), "task", "left")
+    joined = tasks.join(broadcast_if_small(own), "task", "left")
     return joined.select("task", *[F.coalesce(F.col(c), default.select(c).scalar()).alias(c)
                                    for c in RUN_KEY_PARAMS])
 
