@@ -1,6 +1,12 @@
 """Sinks.  Partitioned writes overwrite only the partitions present in the data
 (dynamic partition overwrite), so a rerun replaces its own results and nothing
-else; ``mode='append'`` adds instead."""
+else; ``mode='append'`` adds instead.
+
+Rows of a partitioned write are first clustered by the partition columns with
+the ``rebalance`` hint: each partition value is written by few tasks (few
+files instead of one per task and value), while adaptive execution splits a
+value holding a large share of the rows over several tasks and merges small
+ones."""
 
 from __future__ import annotations
 
@@ -13,6 +19,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode(mode).format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
