@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cohortshift.operators.profiles import feature_count
 from cohortshift.plans.tables import CLEAN_SAMPLES_CTE
-from cohortshift.session import work_path
+from cohortshift.session import remove_folder, work_path
 from cohortshift.sources.sinks import write_table
 from cohortshift.sources.tables import (
     EXPRESSION_PROFILES_SCHEMA, TRAINING_LOG_SCHEMA, read_expression_profiles, read_genes,
@@ -89,13 +90,17 @@ def upsert_profiles(spark: SparkSession, profiles: DataFrame, n_features: int, s
     batches = sorted(r["_batch"] for r in keyed.select("_batch").distinct().collect())
     try:
         done = {r["batch"] for r in spark.read.parquet(f"{store}/_applied").collect()}
-    except Exception:
+    except AnalysisException:
         done = set()
-    for b in batches:
-        if b in done:
-            continue
-        merge_batch(keyed.where(F.col("_batch") == b).drop("_batch"), store, n_features, int(b))
-        spark.createDataFrame([(b,)], "batch string").write.mode("append").parquet(f"{store}/_applied")
+    pending = [b for b in batches if b not in done]
+    if pending:
+        # one pass files the input by batch; each batch then reads only its own folder
+        staging = work_path(spark, "upsert_batches")
+        write_table(keyed.where(F.col("_batch").isin(pending)), staging, partition_by=["_batch"])
+        for b in pending:
+            merge_batch(spark.read.parquet(f"{staging}/_batch={b}"), store, n_features, int(b))
+            spark.createDataFrame([(b,)], "batch string").write.mode("append").parquet(f"{store}/_applied")
+        remove_folder(spark, staging)
     return current_table(store, spark)
 
 
