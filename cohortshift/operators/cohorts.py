@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortshift.operators.labels import patient_labels, source_labels
-from cohortshift.operators.profiles import clean_samples, collapse_replicates
+from cohortshift.operators.profiles import clean_ids, clean_samples, collapse_replicates
 
 
 def source_cohort(profiles: DataFrame, sheet: DataFrame, n_features: int, task: str) -> DataFrame:
@@ -41,7 +41,7 @@ def target_cohort(profiles: DataFrame, responses: DataFrame, n_features: int, ta
 def labeled_cohort(profiles: DataFrame, sheet: DataFrame, responses: DataFrame,
                    n_features: int) -> DataFrame:
     """(entity, task) pairs of both domains with a profile and an observed label."""
-    entities = (clean_samples(profiles, n_features).select("entity_id", "domain").distinct())
+    entities = clean_ids(profiles, n_features).select("entity_id", "domain").distinct()
     src = source_labels(sheet).select("entity_id", "task", "label")
     tgt = (patient_labels(responses).where(F.col("label").isNotNull())
            .select("entity_id", "task", "label"))
@@ -52,7 +52,7 @@ def labeled_cohort(profiles: DataFrame, sheet: DataFrame, responses: DataFrame,
 def common_entities(profiles: DataFrame, sheet: DataFrame, responses: DataFrame,
                     n_features: int) -> DataFrame:
     """Entities with a clean profile and at least one observed label of any task."""
-    entities = clean_samples(profiles, n_features).select("entity_id", "domain").distinct()
+    entities = clean_ids(profiles, n_features).select("entity_id", "domain").distinct()
     cells = [F.col("`" + c.replace("`", "``") + "`").isNotNull() for c in sheet.columns if c != "model"]
     any_cell = cells[0]
     for c in cells[1:]:

@@ -12,7 +12,7 @@ single exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortshift.functions.columns import (
@@ -62,8 +62,20 @@ def valid_rows(profiles: DataFrame, n_features: int) -> DataFrame:
             .withColumn("features", nan_to_null("features")))
 
 
+def features_fingerprint(features: str = "features") -> list[Column]:
+    """Two 64-bit hashes of a cleaned vector, position-sensitive for NULL elements.
+
+    Spark's array hash skips NULL elements, so ``[NULL, 1]`` and ``[1, NULL]``
+    would collide; NULL is first mapped to NaN, which a cleaned vector no
+    longer holds.  The pair stands in for the vector where rows are only
+    compared (a false match needs a 128-bit collision).
+    """
+    fx = F.transform(features, lambda x: F.coalesce(x, F.lit(float("nan")).cast("float")))
+    return [F.xxhash64(F.lit(1), fx).alias("_h1"), F.xxhash64(F.lit(2), fx).alias("_h2")]
+
+
 def latest_valid(profiles: DataFrame, n_features: int, prefixes: tuple[str, ...] | None = None,
-                 with_versions: bool = False) -> DataFrame:
+                 with_versions: bool = False, with_features: bool = True) -> DataFrame:
     """The clean sample table: the latest valid version of every sample.
 
     One aggregation by ``sample_id``: ``max(struct(time, version))`` gives the
@@ -75,7 +87,9 @@ def latest_valid(profiles: DataFrame, n_features: int, prefixes: tuple[str, ...]
 
     ``prefixes`` keeps only ids starting with one of them (pushed to the scan).
     With ``with_versions`` a column ``versions`` counts the distinct valid rows of
-    the sample.
+    the sample.  Without ``with_features`` the result has no vector: rows are
+    compared by ``features_fingerprint``, so the exchange carries 16 bytes per
+    sample instead of the vector (for jobs that need only ids and cohorts).
     """
     df = profiles.select(*PROFILE_COLUMNS)
     if prefixes:
@@ -85,18 +99,26 @@ def latest_valid(profiles: DataFrame, n_features: int, prefixes: tuple[str, ...]
             cond = c if cond is None else (cond | c)
         df = df.where(cond)
     df = valid_rows(df, n_features)
+    if with_features:
+        payload = ["features"]
+    else:
+        df = df.select("sample_id", "cohort", "platform", "received_at", *features_fingerprint())
+        payload = ["_h1", "_h2"]
     t = F.col("received_at")
-    aggs = [F.max(F.struct(t.alias("t"), "cohort", "platform", "features")).alias("_hi"),
-            F.min(F.struct((-F.unix_micros(t)).alias("t"), "cohort", "platform", "features")).alias("_lo")]
+    aggs = [F.max(F.struct(t.alias("t"), "cohort", "platform", *payload)).alias("_hi"),
+            F.min(F.struct((-F.unix_micros(t)).alias("t"), "cohort", "platform", *payload)).alias("_lo")]
     if with_versions:
-        aggs.append(F.count_distinct(F.struct("cohort", "platform", "received_at", "features")).alias("versions"))
+        aggs.append(F.count_distinct(F.struct("cohort", "platform", "received_at", *payload)).alias("versions"))
     g = df.groupBy("sample_id").agg(*aggs)
     same = ((F.unix_micros(F.col("_hi.t")) == -F.col("_lo.t"))
             & F.col("_hi.cohort").eqNullSafe(F.col("_lo.cohort"))
-            & F.col("_hi.platform").eqNullSafe(F.col("_lo.platform"))
-            & F.col("_hi.features").eqNullSafe(F.col("_lo.features")))
+            & F.col("_hi.platform").eqNullSafe(F.col("_lo.platform")))
+    for c in payload:
+        same = same & F.col(f"_hi.{c}").eqNullSafe(F.col(f"_lo.{c}"))
     cols = ["sample_id", F.col("_hi.cohort").alias("cohort"), F.col("_hi.platform").alias("platform"),
-            F.col("_hi.t").alias("received_at"), F.col("_hi.features").alias("features")]
+            F.col("_hi.t").alias("received_at")]
+    if with_features:
+        cols.append(F.col("_hi.features").alias("features"))
     if with_versions:
         cols.append("versions")
     return g.where(same).select(*cols)
@@ -114,10 +136,16 @@ def with_entity(df: DataFrame) -> DataFrame:
 
 
 def clean_samples(profiles: DataFrame, n_features: int, domains: tuple[str, ...] = ("source", "target"),
-                  with_versions: bool = False) -> DataFrame:
+                  with_versions: bool = False, with_features: bool = True) -> DataFrame:
     """Clean samples of the requested domains with ``domain`` and ``entity_id``."""
     prefixes = tuple({"source": SOURCE_PREFIX, "target": TARGET_PREFIX}[d] for d in domains)
-    return with_entity(tag_domain(latest_valid(profiles, n_features, prefixes, with_versions)))
+    return with_entity(tag_domain(latest_valid(profiles, n_features, prefixes, with_versions, with_features)))
+
+
+def clean_ids(profiles: DataFrame, n_features: int, domains: tuple[str, ...] = ("source", "target")) -> DataFrame:
+    """The clean sample table without vectors: which samples are kept, their domain,
+    entity, cohort, platform and time."""
+    return clean_samples(profiles, n_features, domains, with_features=False)
 
 
 def ingest_profiles(profiles: DataFrame, n_features: int) -> DataFrame:

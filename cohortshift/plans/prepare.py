@@ -55,7 +55,7 @@ def entity_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size a study before training: samples, entities and replicated entities per domain and cohort."""
     t = StudyTables(spark, tables_dir)
-    return profiles.cohort_census(profiles.clean_samples(t.profiles, t.n_features))
+    return profiles.cohort_census(profiles.clean_ids(t.profiles, t.n_features))
 
 
 def collapse_replicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def collapse_replicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stack_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean samples of both domains with the adversary's domain label."""
     t = StudyTables(spark, tables_dir)
-    return profiles.stack_domains(profiles.clean_samples(t.profiles, t.n_features))
+    return profiles.stack_domains(profiles.clean_ids(t.profiles, t.n_features))
 
 
 def approx_patients_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ STUDY_TASKS = ["cetuximab", "paclitaxel", "gemcitabine"]
 
 
 def _clean(t: StudyTables, domains=("source", "target")) -> DataFrame:
-    return profiles.clean_samples(t.profiles, t.n_features, domains)
+    # splits need only which samples are kept, not their vectors
+    return profiles.clean_ids(t.profiles, t.n_features, domains)
 
 
 def holdout_split(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 2025) -> DataFrame:

@@ -197,3 +197,34 @@ def test_domain_bce_per_row_terms(spark):
     assert rows[("source", 0.8)] == pytest.approx(-0.5 * math.log(0.8))
     assert rows[("target", 0.3)] == pytest.approx(-0.5 * math.log(0.7))
     assert rows[("source", 0.0)] == pytest.approx(50.0)
+
+
+def test_clean_ids_keep_the_same_samples_as_full_rows(spark):
+    import datetime as dt
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = [
+        ("X-copies", "c", "p", t1, [1.0, 2.0, None]),
+        ("X-copies", "c", "p", t1, [1.0, 2.0, None]),
+        ("X-copies", "c", "p", t0, [9.0, 9.0, 9.0]),
+        ("X-nullpos", "c", "p", t1, [None, 1.0, 2.0]),
+        ("X-nullpos", "c", "p", t1, [1.0, None, 2.0]),
+        ("X-negzero", "c", "p", t1, [-0.0, 1.0, 2.0]),
+        ("X-negzero", "c", "p", t1, [0.0, 1.0, 2.0]),
+        ("X-cohort", "a", "p", t1, [1.0, 1.0, 1.0]),
+        ("X-cohort", "b", "p", t1, [1.0, 1.0, 1.0]),
+        ("X-nan", "c", "p", t1, [float("nan"), 1.0, 1.0]),
+        ("X-nan", "c", "p", t1, [None, 1.0, 1.0]),
+        ("X-later", "c", "p", t0, [1.0, 1.0, 1.0]),
+        ("X-later", "c", "p", t0, [2.0, 1.0, 1.0]),
+        ("X-later", "c", "p", t1, [3.0, 1.0, 1.0]),
+        ("TCGA-AB-0001-01", "c", "p", t1, [1.0, 2.0, 3.0]),
+        ("X-short", "c", "p", t1, [1.0, 2.0]),
+    ]
+    df = spark.createDataFrame(rows, "sample_id string, cohort string, platform string, received_at timestamp, "
+                                     "features array<float>")
+    full = profiles.clean_samples(df, 3).drop("features")
+    ids = profiles.clean_ids(df, 3)
+    assert sorted(full.collect()) == sorted(ids.select(*full.columns).collect())
+    kept = {r["sample_id"] for r in ids.collect()}
+    # NaN is cleaned to NULL, and -0.0 equals 0.0, so those rows are copies
+    assert kept == {"X-copies", "X-negzero", "X-nan", "X-later", "TCGA-AB-0001-01"}
