@@ -180,11 +180,11 @@ def _run(spark, t: StudyTables, task, seed, k, epochs, encoder, out_dir):
     at = per_epoch.join(chosen, ["task", "fold"]).where(F.col("epoch") == F.col("best_epoch"))
     result = at.select("task", "fold", "split", F.lit(rk).alias("run_key"), "best_epoch", "auroc", "auprc",
                        "n", "positives")
-    write_table(result, f"{out_dir}/fold_metrics", partition_by=["task", "run_key"])
+    write_table(result, f"{out_dir}/fold_metrics", partition_by=["task", "run_key"], cluster=True)
     preds = (ADV.best_epoch_predictions(scores, chosen).where(F.col("split") == "test")
              .select("task", F.lit(rk).alias("run_key"), "fold", "entity_id", "label",
                      F.col("label").isNotNull().cast("int").alias("mask"), "score"))
-    write_table(preds, f"{out_dir}/predictions", partition_by=["task", "run_key", "fold"])
+    write_table(preds, f"{out_dir}/predictions", partition_by=["task", "run_key", "fold"], cluster=True)
     return spark.read.parquet(f"{out_dir}/fold_metrics").where(
         (F.col("task") == task) & (F.col("run_key") == rk)).select(
         "task", "fold", "split", "run_key", "best_epoch", "auroc", "auprc", "n", "positives")

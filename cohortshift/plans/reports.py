@@ -41,7 +41,7 @@ def write_fold_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None
     t = StudyTables(spark, tables_dir)
     out_dir = out_dir or work_path(spark, "fold_metrics")
     write_table(training_log.fold_metrics(t.training_log), out_dir, partition_by=["task", "run_key"],
-                mode=mode)
+                mode=mode, cluster=True)
     return spark.read.parquet(out_dir).select(
         "task", "run_key", "fold", "run_id", "best_epoch", "val_auroc", "val_auprc", "test_auroc",
         "test_auprc")

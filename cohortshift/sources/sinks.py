@@ -2,11 +2,13 @@
 (dynamic partition overwrite), so a rerun replaces its own results and nothing
 else; ``mode='append'`` adds instead.
 
-Rows of a partitioned write are first clustered by the partition columns with
-the ``rebalance`` hint: each partition value is written by few tasks (few
-files instead of one per task and value), while adaptive execution splits a
-value holding a large share of the rows over several tasks and merges small
-ones."""
+Without clustering, every task writes one file per partition value it holds.
+That is right for partition columns of few values (domain, validation reason),
+where clustering would cost a shuffle of the whole output.  For many values
+(hash buckets, task and settings keys) ``cluster=True`` first clusters rows by
+the partition columns with the ``rebalance`` hint, so each value is written by
+few tasks; adaptive execution splits a value that holds a large share of the
+rows over several tasks and merges small ones."""
 
 from __future__ import annotations
 
@@ -14,12 +16,12 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite", fmt: str = "parquet") -> str:
+                mode: str = "overwrite", fmt: str = "parquet", cluster: bool = False) -> str:
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        if partition_by:
+        if partition_by and cluster:
             df = df.hint("rebalance", *partition_by)
         writer = df.write.mode(mode).format(fmt)
         if partition_by:

@@ -51,10 +51,10 @@ def merge_batch(batch: DataFrame, store: str, n_features: int, batch_id: int, n_
     except AnalysisException:
         merged = fresh
     merged = materialize(merged)
-    write_table(merged, f"{store}/history", partition_by=["bucket"])
+    write_table(merged, f"{store}/history", partition_by=["bucket"], cluster=True)
     current = latest_valid(merged.drop("bucket"), n_features, with_versions=True).withColumn(
         "bucket", _bucket(n_buckets))
-    write_table(current, f"{store}/current", partition_by=["bucket"])
+    write_table(current, f"{store}/current", partition_by=["bucket"], cluster=True)
 
 
 def current_table(store: str, spark) -> DataFrame:
