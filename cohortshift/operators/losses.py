@@ -61,16 +61,37 @@ def orthogonality_loss(df: DataFrame, by: list[str], shared: str = "shared", pri
     return m.groupBy(*by).agg(F.avg(F.col("_m") * F.col("_m")).alias("loss"))
 
 
+def _separation_parts(df: DataFrame, keys: list[str], x: str, x_hat: str, shared: str, private: str,
+                      eps: float = 1e-6) -> DataFrame:
+    """Per group, from one pass: ``recon`` (mean squared error over cells), ``ortho``
+    (mean squared entry of the summed outer products) and ``rows``.
+
+    Each row is exploded into its outer-product entries; the row's squared
+    error, cell count and the row itself are counted on its first entry (or its
+    single NULL entry when it has no codes), so one aggregation by (group,
+    entry) and one by group give all three.
+    """
+    s, p = _unit(shared, eps), _unit(private, eps)
+    outer = F.flatten(F.transform(s, lambda a: F.transform(p, lambda b: a * b)))
+    cells = df.select(*keys, _row_sq_error(x, x_hat).alias("_se"), F.size(x).alias("_c"),
+                      F.posexplode_outer(outer).alias("_k", "_v"))
+    first = F.col("_k").isNull() | (F.col("_k") == 0)
+    m = cells.groupBy(*keys, "_k").agg(F.sum("_v").alias("_m"), F.sum(F.when(first, F.col("_se"))).alias("_se"),
+                                       F.sum(F.when(first, F.col("_c"))).alias("_c"),
+                                       F.count_if(first).alias("_n"))
+    return m.groupBy(*keys).agg((F.sum("_se") / F.sum("_c")).alias("recon"),
+                                F.avg(F.when(F.col("_k").isNotNull(), F.col("_m") * F.col("_m"))).alias("ortho"),
+                                F.sum("_n").alias("rows"))
+
+
 def separation_loss(df: DataFrame, by: list[str], x: str = "x", x_hat: str = "x_hat",
                     shared: str = "shared", private: str = "private", alpha: float = 1.0) -> DataFrame:
     """Reconstruction error plus ``alpha`` times orthogonality, per group."""
     keys = list(by) or ["_all"]
     if not by:
         df = df.withColumn("_all", F.lit(0))
-    r = reconstruction_loss(df, keys, x, x_hat).select(*keys, F.col("mse").alias("recon"))
-    o = orthogonality_loss(df, keys, shared, private).select(*keys, F.col("loss").alias("ortho"))
-    return r.join(o, keys, "full").select(
-        *by, "recon", "ortho", (F.col("recon") + F.lit(alpha) * F.col("ortho")).alias("loss"))
+    parts = _separation_parts(df, keys, x, x_hat, shared, private)
+    return parts.select(*by, "recon", "ortho", (F.col("recon") + F.lit(alpha) * F.col("ortho")).alias("loss"))
 
 
 def sequential_batches(df: DataFrame, by: list[str], order: list[str], size: int = 32) -> DataFrame:
@@ -93,10 +114,8 @@ def holdout_loss(batched: DataFrame, by: list[str], batch: str = "batch_id", x:
     A short last batch weighs the most, as the division by rows is applied
     on top of a loss that is already a mean.
     """
-    g = [*by, batch]
-    sep = separation_loss(batched, g, x, x_hat, shared, private, alpha)
-    rows = batched.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    terms = sep.join(rows, g).withColumn("_t", F.col("loss") / F.col("_n"))
+    parts = _separation_parts(batched, [*by, batch], x, x_hat, shared, private)
+    terms = parts.withColumn("_t", (F.col("recon") + F.lit(alpha) * F.col("ortho")) / F.col("rows"))
     return terms.agg(F.sum("_t").alias("loss"), F.count(F.lit(1)).alias("batches"))
 
 
