@@ -72,6 +72,16 @@ def test_paired_batches_have_distinct_target_rows(spark):
     assert p.where("domain='source'").select("epoch", "step").distinct().count() == 6
 
 
+def test_paired_batches_are_the_same_with_salted_keys(spark, monkeypatch):
+    src, tgt = _ids(spark, 200), _ids(spark, 40, "TCGA-")
+    plain = sorted(splits.pair_domain_batches(src, tgt, size=16, epochs=2, seed=5).collect())
+    # one step per join key: each target batch is repeated for all six steps it serves
+    monkeypatch.setattr(splits, "STEPS_PER_KEY", 1)
+    salted = sorted(splits.pair_domain_batches(src, tgt, size=16, epochs=2, seed=5).collect())
+    assert len(plain) == 2 * 12 * 32
+    assert plain == salted
+
+
 def test_sample_rows(spark):
     df = _ids(spark, 50)
     assert splits.sample_rows(df, 100).count() == 50
