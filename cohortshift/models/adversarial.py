@@ -119,8 +119,10 @@ def fit_adversarial(spark: SparkSession, layout: DataFrame, encoders: dict[str,
     """
     hp = hp or AdaptParams()
     ship_code()
-    largest = (layout.where(F.col("split") == "train").groupBy("task", "fold").count()
-               .agg(F.max("count")).first()[0] or 0)
+    # a shard holds its share of the training rows and of the target rows, so the
+    # larger of the two per (task, fold) sets the shard count and bounds every group
+    per_split = layout.groupBy("task", "fold", "split").count()
+    largest = (per_split.where(F.col("split").isin("train", "test")).agg(F.max("count")).first()[0] or 0)
     shards = max(1, math.ceil(largest / hp.shard_rows))
     rows = (layout.withColumn("shard", F.pmod(F.xxhash64(F.lit(hp.seed), "entity_id"), F.lit(shards))
                               .cast("int"))

@@ -8,12 +8,14 @@ batch of target training rows.  After each epoch the holdout loss (sum over
 fixed holdout batches of the batch loss divided by its rows, both domains)
 picks the epoch whose weights are kept.
 
-Distribution: samples are cut into shards of at most ``shard_rows`` source
-rows.  A round runs ``epochs_per_round`` local epochs on every shard and then
-averages the weights (and Adam moments) across shards.  With one shard this
-is exactly sequential training, and the holdout loss of every epoch is
-exact; with several, per-epoch losses are those of the local models and the
-kept weights are those at the end of the best epoch's round.
+Distribution: samples are cut into shards of at most about ``shard_rows``
+rows of each domain.  A round runs ``epochs_per_round`` local epochs on every
+shard and then averages the weights (and Adam moments) across shards.  With
+one shard this is exactly sequential training, and the holdout loss of every
+epoch is exact.  With several, each round first evaluates the averaged
+weights it received (a last round evaluates the final average), so the loss
+recorded for an epoch and the weights kept for it are the same averaged model;
+epochs inside a round are not evaluated.
 """
 
 from __future__ import annotations
@@ -145,11 +147,13 @@ def _pretrain_worker(bc):
 
 def prepare_training_rows(samples: DataFrame, hp: AutoencoderParams) -> tuple[DataFrame, int]:
     """Holdout split, shard assignment and materialization of the training rows."""
-    n_src = samples.where(F.col("domain") == "source").count()
+    sizes = dict(samples.groupBy("domain").count().collect())
+    n_src, n_tgt = sizes.get("source", 0), sizes.get("target", 0)
     n_train = n_src - math.ceil(hp.holdout_fraction * n_src)
     if n_train < hp.batch_size:
         raise ValueError(f"{n_train} source training samples; at least one batch of {hp.batch_size} is needed")
-    shards = max(1, math.ceil(n_train / hp.shard_rows))
+    # every shard holds its share of both domains: the larger one bounds the group size
+    shards = max(1, math.ceil(max(n_train, n_tgt) / hp.shard_rows))
     split = matched_holdout_split(samples.select("sample_id", "domain", "features"), "sample_id", "domain",
                                   hp.holdout_fraction, hp.seed)
     rows = (split.withColumn("shard", F.pmod(F.xxhash64(F.lit(hp.seed), "sample_id"), F.lit(shards)).cast("int"))
