@@ -2,29 +2,29 @@
 
 The store keeps, partitioned by a hash bucket of ``sample_id``:
 
-- ``history/``: every distinct valid row ever received (the versions),
-- ``current/``: per sample the latest valid version (exact copies once; a
-  sample whose latest time holds two different rows is left out), with the
-  number of distinct versions,
+- ``versions/``: one small row per distinct valid row ever received (its
+  time, cohort, platform and a 128-bit fingerprint of its vector), which
+  gives each sample's version count without keeping old vectors,
+- ``latest/``: per sample the distinct valid rows at its latest
+  ``received_at`` (one row unless the latest time holds two different rows),
+  with ``alone`` telling which samples are unambiguous and their ``versions``,
 - ``quarantine/``: invalid rows with their reason, filed by batch.
 
-Merging a batch rewrites only the buckets the batch touches (dynamic
-partition overwrite).  The merge is a union of sets followed by a
-recomputation, so applying a batch twice, or the same rows in any batch
-split or order, gives the same tables; a late row never replaces a version
-with a later ``received_at``.
+The current table is the ``alone`` rows of ``latest/``.  Merging a batch
+rewrites only the buckets the batch touches (dynamic partition overwrite).
+Both parts are unions of sets followed by a recomputation, so applying a batch
+twice, or the same rows in any batch split or order, gives the same tables; a
+late row never replaces a version with a later ``received_at``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cohortshift.functions.columns import domain_of, entity_of
-from cohortshift.operators.profiles import (
-    PROFILE_COLUMNS, latest_valid, quarantined, valid_rows,
-)
+from cohortshift.operators.profiles import PROFILE_COLUMNS, features_fingerprint, quarantined, valid_rows
 from cohortshift.session import materialize
 from cohortshift.sources.sinks import write_table
 
@@ -45,20 +45,31 @@ def merge_batch(batch: DataFrame, store: str, n_features: int, batch_id: int, n_
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
     if not touched:
         return
+    fresh_versions = fresh.select("sample_id", "cohort", "platform", "received_at", *features_fingerprint(), "bucket")
+    candidates = fresh
     try:
-        old = spark.read.parquet(f"{store}/history").where(F.col("bucket").isin(touched))
-        merged = old.select(*PROFILE_COLUMNS, "bucket").unionByName(fresh).dropDuplicates()
+        old_versions = spark.read.parquet(f"{store}/versions").where(F.col("bucket").isin(touched))
+        old_latest = spark.read.parquet(f"{store}/latest").where(F.col("bucket").isin(touched))
+        fresh_versions = old_versions.select(*fresh_versions.columns).unionByName(fresh_versions)
+        candidates = old_latest.select(*PROFILE_COLUMNS, "bucket").unionByName(fresh)
     except AnalysisException:
-        merged = fresh
-    merged = materialize(merged)
-    write_table(merged, f"{store}/history", partition_by=["bucket"], cluster=True)
-    current = latest_valid(merged.drop("bucket"), n_features, with_versions=True).withColumn(
-        "bucket", _bucket(n_buckets))
-    write_table(current, f"{store}/current", partition_by=["bucket"], cluster=True)
+        pass
+    versions = materialize(fresh_versions.dropDuplicates())
+    counts = versions.groupBy("sample_id").agg(F.count(F.lit(1)).alias("versions"))
+    per_sample = Window.partitionBy("sample_id")
+    latest = (candidates.withColumn("_t", F.max("received_at").over(per_sample))
+              .where(F.col("received_at") == F.col("_t")).drop("_t").dropDuplicates()
+              .withColumn("alone", F.count(F.lit(1)).over(per_sample) == 1)
+              .join(counts, "sample_id"))
+    latest = materialize(latest)
+    write_table(versions, f"{store}/versions", partition_by=["bucket"], cluster=True)
+    write_table(latest, f"{store}/latest", partition_by=["bucket"], cluster=True)
 
 
 def current_table(store: str, spark) -> DataFrame:
-    return spark.read.parquet(f"{store}/current").drop("bucket")
+    """Per sample the latest valid row, unless its latest time holds two different rows."""
+    return (spark.read.parquet(f"{store}/latest").where(F.col("alone"))
+            .select(*PROFILE_COLUMNS, "versions"))
 
 
 def with_domains(current: DataFrame) -> DataFrame:
