@@ -15,11 +15,11 @@ STUDY_TASKS = ["cetuximab", "paclitaxel", "gemcitabine"]
 def labeled_cells(t: StudyTables, tasks: list[str]) -> DataFrame:
     """(domain, task, gene_pos, label, score): one row per labeled entity, task and gene.
 
-    Both domains come from one pass of the cleaning aggregation.  Replicate
-    samples of a patient are averaged cell by cell, (domain, entity, gene)
-    partial aggregates folding a heavily sampled patient map-side, so no vector
-    is rebuilt only to be exploded again.  A source entity is one sample, whose
-    mean is its own value.  Cells whose mean is missing are left out.
+    Replicate samples of a patient are averaged cell by cell, (domain,
+    entity, gene) partial aggregates folding a heavily sampled patient
+    map-side, so no vector is rebuilt only to be exploded again.  A source
+    entity is one sample, whose cells are used as they are.  Cells whose value
+    is missing are left out.
     """
     lab = (labels.source_labels(t.sheet, tasks).select(F.lit("source").alias("domain"), "entity_id", "task", "label")
            .unionByName(labels.patient_labels(t.responses)
@@ -27,9 +27,13 @@ def labeled_cells(t: StudyTables, tasks: list[str]) -> DataFrame:
                         .select(F.lit("target").alias("domain"), "entity_id", "task", "label")))
     entities = lab.select("domain", "entity_id").distinct()
     samples = profiles.clean_samples(t.profiles, t.n_features).join(entities, ["domain", "entity_id"], "left_semi")
-    means = (cells(samples, "features", "domain", "entity_id")
-             .groupBy("domain", "entity_id", "gene_pos").agg(F.avg(F.col("value").cast("double")).alias("score"))
-             .where(F.col("score").isNotNull()))
+    c = cells(samples, "features", "domain", "entity_id")
+    # a source entity is one sample: its cells need no averaging shuffle
+    source = c.where(F.col("domain") == "source").select(
+        "domain", "entity_id", "gene_pos", F.col("value").cast("double").alias("score"))
+    target = (c.where(F.col("domain") == "target").groupBy("domain", "entity_id", "gene_pos")
+              .agg(F.avg(F.col("value").cast("double")).alias("score")))
+    means = source.unionByName(target).where(F.col("score").isNotNull())
     return means.join(lab, ["domain", "entity_id"]).select("domain", "task", "gene_pos", "label", "score")
 
 
