@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortshift.functions.columns import add_noise
+from cohortshift.functions.columns import SOURCE_PREFIX, TARGET_PREFIX, add_noise
 from cohortshift.operators import features, profiles
 from cohortshift.plans.tables import CLEAN_SAMPLES_CTE, StudyTables
 from cohortshift.session import work_path
@@ -41,8 +41,10 @@ def feature_panel(spark: SparkSession, tables_dir: str, n_variable: int = 1426)
 
 
 def approx_gene_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of every gene over the clean samples of both domains."""
     t = StudyTables(spark, tables_dir)
-    return features.approx_gene_quantiles(profiles.latest_valid(t.profiles, t.n_features, ("X-", "TCGA-")))
+    samples = profiles.latest_valid(t.profiles, t.n_features, (SOURCE_PREFIX, TARGET_PREFIX))
+    return features.approx_gene_quantiles(samples)
 
 
 def gene_domain_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
