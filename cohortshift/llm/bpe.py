@@ -32,7 +32,7 @@ _MARK = " "
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in set(shown)]
@@ -55,7 +55,7 @@ class PairIndexEncoder:
         if model.get("end_of_word_suffix") != _WORD_END or _SPLIT not in json.dumps(parts, ensure_ascii=False).replace("\\\\", "\\"):
             raise ValueError("not a BPE file with word ends and the split pattern known here")
         self.library = Tokenizer.from_str(spec)
-        letters = _byte_letters()
+        letters = byte_letters()
         self.byte_of = {letter: b for b, letter in letters.items()}
         vocab = model["vocab"]
         self.inner = np.array([vocab[letters[b]] for b in range(256)], np.int64)
