@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ID, _TEXT, _KEY, _GONE = "__id", "__text", "__key", "__gone"
+from cohortshift.llm.scratch import Scratch
+
+_ID, _TEXT, _KEY, _GONE, _LINES, _KEPT = "__id", "__text", "__key", "__gone", "__lines", "__kept"
+_BLANK = " \t\n\x0b\x0c\r"
+
+
+def _hashed(text: Column) -> Column:
+    """A hash of each line, 0 for those without a word."""
+    return F.transform(F.split(text, "\n", -1), lambda line: F.when(F.btrim(line, F.lit(_BLANK)) != "", F.xxhash64(line)).otherwise(0))
 
 
 def _windows(lines: Column, size: int) -> Column:
     """A 128-bit name for each run of ``size`` lines, null where none of them has a word."""
-    last = F.greatest(F.size(lines) - size, F.lit(0))
 
     def name(k: Column) -> Column:
-        part = F.slice(lines, k + 1, size)
-        worded = F.exists(part, lambda line: line.rlike(r"[^ \t-\r]"))
-        return F.when(worded, F.struct(F.xxhash64(part).alias("a"), F.xxhash64(F.lit(1), part, F.size(part)).alias("b")))
+        run = F.slice(lines, k + 1, size)
+        worded = F.exists(run, lambda line: line != 0)
+        return F.when(worded, F.struct(F.xxhash64(run).alias("a"), F.xxhash64(F.lit(1), run, F.size(run)).alias("b")))
 
-    return F.transform(F.sequence(F.lit(0), last), name)
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(lines) - size, F.lit(0))), name)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3) -> DataFrame:
@@ -25,28 +32,31 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Runs overlap: one starts at every line.  The first occurrence, by id and then by place,
     stays; the lines that any later occurrence covers go.  A text of fewer lines is one
-    run, so a later copy of it loses all its lines.  Runs without any word are left alone.
+    run, so a later copy of it loses all its lines.  Lines without a word are alike, and
+    runs of nothing else are left alone.
 
     Returns the columns of ``docs`` with the new text, and n_removed_lines.  Null text stays
     null, an empty one stays empty.  Rows without id keep their text and set no example.  Repeats
     of a row (same id and text) count as that row, so they lose nothing to each other.
     """
-    lines = F.split(F.col(_TEXT), "\n", -1)
-    rows = docs.select(F.col(id_col).alias(_ID), F.col(text_col).alias(_TEXT)).where(f"{_ID} is not null and {_TEXT} <> ''")
-    runs = (rows.select(_ID, F.xxhash64(_TEXT).alias(_KEY), F.posexplode(_windows(lines, size)).alias("place", "run"))
-            .where("run is not null").select(_ID, _KEY, "place", F.col("run.a").alias("a"), F.col("run.b").alias("b")))
+    scratch = Scratch(docs.sparkSession, "lines")
+    rows = (docs.select(F.col(id_col).alias(_ID), F.col(text_col).alias(_TEXT)).where(f"{_ID} is not null and {_TEXT} <> ''")
+            .select(_ID, F.xxhash64(_TEXT).alias(_KEY), _hashed(F.col(_TEXT)).alias(_LINES)))
+    runs = scratch.save(rows.select(_ID, _KEY, F.posexplode(_windows(F.col(_LINES), size)).alias("place", "run"))
+                        .where("run is not null").select(_ID, _KEY, "place", F.col("run.a").alias("a"), F.col("run.b").alias("b")))
     place = F.struct(_ID, _KEY, "place")
     first = (runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
              .select("a", "b", "first"))
     later = (runs.join(first, ["a", "b"]).where(place != F.col("first"))
-             .groupBy(_ID, _KEY).agg(F.collect_set("place").alias(_GONE)))
+             .groupBy(_ID, F.col(_KEY).alias(_KEY + "2")).agg(F.collect_set("place").alias(_GONE)))
     covered = F.flatten(F.transform(_GONE, lambda k: F.sequence(k, k + size - 1)))
-    own_lines = F.split(F.col(text_col), "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(own_lines) - 1), covered)
+    changed = F.col(_GONE).isNotNull()
+    # Each step is a column of its own, so that a text is split once and not for every line.
     joined = (docs.withColumn(_KEY, F.xxhash64(text_col))
-              .join(later.withColumnRenamed(_KEY, _KEY + "2"), (F.col(id_col) == F.col(_ID)) & (F.col(_KEY) == F.col(_KEY + "2")), "left"))
-    text = F.when(F.col(_GONE).isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(kept, lambda k: F.get(own_lines, k)), "\n"))
-    removed = F.when(F.col(_GONE).isNull(), F.lit(0)).otherwise(F.size(own_lines) - F.size(kept))
+              .join(later, (F.col(id_col) == F.col(_ID)) & (F.col(_KEY) == F.col(_KEY + "2")), "left")
+              .withColumn(_LINES, F.when(changed, F.split(F.col(text_col), "\n", -1)))
+              .withColumn(_KEPT, F.when(changed, F.array_except(F.sequence(F.lit(0), F.size(_LINES) - 1), covered))))
+    text = F.when(changed, F.array_join(F.transform(_KEPT, lambda k: F.get(F.col(_LINES), k)), "\n")).otherwise(F.col(text_col))
+    removed = F.when(changed, F.size(_LINES) - F.size(_KEPT)).otherwise(0)
     return joined.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
                          removed.cast("bigint").alias("n_removed_lines"))
