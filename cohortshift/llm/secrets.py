@@ -31,12 +31,12 @@ _ID, _TEXT, _OWNER, _REPO, _KEY, _FOUND = "__id", "__text", "__owner", "__repo",
 def _matches(text: Column, number: int, kind: Kind) -> Column:
     """Every match in text order, with the text before it: (kind, k, gap, size, secret)."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    secrets = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group)) if kind.group else found
-    gaps = F.split(text, kind.pattern, -1)
-    match = F.transform(found, lambda x, k: F.struct(
-        F.lit(number).alias("kind"), k.alias("k"), F.length(F.get(gaps, k)).alias("gap"), F.length(x).alias("size"),
-        F.get(secrets, k).alias("secret")))
-    return F.when(text.rlike(kind.pattern), match)
+    secrets = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
+    # The text has one part more than matches; zipped, so that nothing is searched again for each match.
+    parts = F.filter(F.arrays_zip(F.split(text, kind.pattern, -1), found, secrets), lambda x: x["1"].isNotNull())
+    return F.when(text.rlike(kind.pattern), F.transform(parts, lambda x, k: F.struct(
+        F.lit(number).alias("kind"), k.alias("k"), F.length(x["0"]).alias("gap"), F.length(x["1"]).alias("size"),
+        x["2"].alias("secret"))))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
