@@ -147,8 +147,8 @@ def domain_cross_entropy(df: DataFrame, logit0: str = "l0", logit1: str = "l1",
                          weight: str | None = None, reduction: str = "mean", by: list[str] = ()) -> DataFrame:
     """Two-logit softmax loss, class 1 for the source, pooled over all rows.
 
-    ``reduction`` 'mean' (weighted: sum of weighted terms over sum of weights,
-    i.e. the row mean for unit weights) or 'sum'; anything else is an error.
+    ``reduction`` 'mean' (of the weighted terms over the rows) or 'sum';
+    anything else is an error.
     """
     if reduction not in ("mean", "sum"):
         raise ValueError(f"reduction must be 'mean' or 'sum', got {reduction!r}")
@@ -158,7 +158,7 @@ def domain_cross_entropy(df: DataFrame, logit0: str = "l0", logit1: str = "l1",
     own = F.when(F.col(domain) == "source", b).otherwise(a)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     term = w * (lse - own)
-    agg = (F.sum(term) / F.sum(w)) if reduction == "mean" else F.sum(term)
+    agg = F.avg(term) if reduction == "mean" else F.sum(term)
     return df.groupBy(*by).agg(agg.alias("loss")).select(*by, F.lit(reduction).alias("reduction"), "loss")
 
 

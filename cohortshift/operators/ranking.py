@@ -62,7 +62,11 @@ def running_sums(df: DataFrame, group_cols: list[str], bucket: str, order: list[
         *[F.sum(n).over(whole).alias(f"{n}_group") for n in values])
     within = Window.partitionBy(*group_cols, bucket).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = df.join(offsets, [*group_cols, bucket])
+    # groups may be null, which equality would drop
+    keys = [*group_cols, bucket]
+    renamed = offsets.withColumnsRenamed({c: f"_{c}_key" for c in keys})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}_key")) for c in keys]
+    out = df.join(renamed, same).drop(*[f"_{c}_key" for c in keys])
     for n, v in values.items():
         out = out.withColumn(n, F.col(f"_{n}_before") + F.sum(v).over(within)).drop(f"_{n}_before")
     return out

@@ -44,7 +44,7 @@ def approx_gene_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of every gene over the clean samples of both domains."""
     t = StudyTables(spark, tables_dir)
     samples = profiles.latest_valid(t.profiles, t.n_features, (SOURCE_PREFIX, TARGET_PREFIX))
-    return features.approx_gene_quantiles(samples)
+    return features.approx_gene_quantiles(samples, t.genes)
 
 
 def gene_domain_shift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Streaming and incremental jobs over the study tables.
 
-Streams read the table files of a folder with ``readStream`` (one file per
-micro-batch), keep their progress in a checkpoint folder and can be stopped
+Streams read a table, a file or a folder of part files, with ``readStream``, keep their progress in a checkpoint folder and can be stopped
 and restarted: a restart resumes after the last committed micro-batch.
 Nothing is dropped for lateness, so no watermark bounds the state; the state
 kept is per key (a line key, or the store's buckets), not per raw row.
@@ -11,14 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cohortshift.operators.profiles import feature_count
 from cohortshift.plans.tables import CLEAN_SAMPLES_CTE
-from cohortshift.session import remove_folder, work_path
+from cohortshift.session import work_path
 from cohortshift.sources.sinks import write_table
 from cohortshift.sources.tables import (
-    EXPRESSION_PROFILES_SCHEMA, TRAINING_LOG_SCHEMA, read_expression_profiles, read_genes,
+    EXPRESSION_PROFILES_SCHEMA, TRAINING_LOG_SCHEMA, read_genes,
 )
 from cohortshift.streaming.profile_store import current_table, merge_batch, with_domains
 
@@ -26,8 +24,7 @@ LINE_KEY = ["run_id", "fold", "phase", "epoch", "split"]
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(tables_dir))
+    return spark.readStream.schema(schema).parquet(f"{tables_dir}/{name}*.parquet")
 
 
 def training_monitor(log: DataFrame) -> DataFrame:
@@ -81,35 +78,15 @@ def stream_sample_profiles(spark: SparkSession, tables_dir: str, checkpoint: str
         "sample_id", "domain", "entity_id", "received_at", "features", "versions")
 
 
-def upsert_profiles(spark: SparkSession, profiles: DataFrame, n_features: int, store: str,
-                    batch_unit: str = "quarter") -> DataFrame:
-    """Apply received rows as upserts in arrival order, one batch per ``batch_unit`` of
-    ``received_at``.  Each applied batch is recorded in ``<store>/_applied``; a rerun skips
-    those and resumes with the next one."""
-    keyed = profiles.withColumn("_batch", F.date_format(F.date_trunc(batch_unit, "received_at"), "yyyyMMdd"))
-    batches = sorted(r["_batch"] for r in keyed.select("_batch").distinct().collect())
-    try:
-        done = {r["batch"] for r in spark.read.parquet(f"{store}/_applied").collect()}
-    except AnalysisException:
-        done = set()
-    pending = [b for b in batches if b not in done]
-    if pending:
-        # one pass files the input by batch; each batch then reads only its own folder
-        staging = work_path(spark, "upsert_batches")
-        write_table(keyed.where(F.col("_batch").isin(pending)), staging, partition_by=["_batch"])
-        for b in pending:
-            merge_batch(spark.read.parquet(f"{staging}/_batch={b}"), store, n_features, int(b))
-            spark.createDataFrame([(b,)], "batch string").write.mode("append").parquet(f"{store}/_applied")
-        remove_folder(spark, staging)
-    return current_table(store, spark)
-
-
 def upsert_sample_profiles(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """The sample table after merging every received profile (any id prefix)."""
+    """The sample table after merging every received profile (any id prefix).
+
+    What is new since the last run are files that ``<store>/_progress`` doesn't list, so a later
+    delivery counts whatever times its rows bear, and a stopped run resumes with the files it missed.
+    """
     store = store or f"{work_path(spark, 'sample_store')}"
-    cur = upsert_profiles(spark, read_expression_profiles(spark, tables_dir),
-                          feature_count(read_genes(spark, tables_dir)), store)
-    return cur.select("sample_id", "cohort", "platform", "received_at", "features")
+    run_profile_stream(spark, tables_dir, feature_count(read_genes(spark, tables_dir)), f"{store}/_progress", store)
+    return current_table(store, spark).select("sample_id", "cohort", "platform", "received_at", "features")
 
 
 # ---------------------------------------------------------------------------

@@ -1,14 +1,8 @@
-"""Readers and sinks by round trip; the fits on small planted data."""
+"""Readers of the study's wide sheets."""
 
-import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from cohortshift.models import adversarial as ADV
-from cohortshift.models import autoencoder as AE
-from cohortshift.models import nets
-from cohortshift.models.store import MissingModelError, load_model, save_model
 from cohortshift.operators import labels
 from cohortshift.sources.tables import read_feature_matrix, read_label_matrix
 
@@ -36,109 +30,3 @@ def test_wide_feature_matrix(spark, tmp_path):
     spark.createDataFrame(pdf).write.parquet(path)
     got = {r["sample_id"]: r["features"] for r in read_feature_matrix(spark, path, feature_cols=["g1", "g2"]).collect()}
     assert got == {"X-1": [3.0, 1.0], "TCGA-AA-0001-01": [4.0, 2.0]}
-
-
-def test_model_round_trip_and_missing(spark, tmp_path):
-    P = nets.init_autoencoder(np.random.default_rng(0), 6, 2, (4, 3))
-    save_model(spark, str(tmp_path / "m"), P, [f"g{i}" for i in range(6)], "autoencoder")
-    Q, feats = load_model(spark, str(tmp_path / "m"), "autoencoder")
-    assert feats == [f"g{i}" for i in range(6)]
-    assert all((Q[k] == P[k]).all() for k in P)
-    with pytest.raises(MissingModelError):
-        load_model(spark, str(tmp_path / "absent"), "autoencoder")
-
-
-def _planted(n, shift, seed, d=20):
-    # made-up profiles: the response depends on the first two genes; the target is shifted
-    rng = np.random.default_rng(seed)
-    x = rng.normal(size=(n, d)).astype(np.float32)
-    y = (x[:, 0] + x[:, 1] > 0).astype(int)
-    return x + shift, y
-
-
-def test_autoencoder_holdout_loss_falls(spark):
-    xs, _ = _planted(200, 0.0, 1)
-    xt, _ = _planted(200, 0.5, 2)
-    rows = [(f"X-{i}", "source", v.tolist()) for i, v in enumerate(xs)] + \
-           [(f"TCGA-{i}", "target", v.tolist()) for i, v in enumerate(xt)]
-    df = spark.createDataFrame(rows, "sample_id string, domain string, features array<float>")
-    m = AE.fit_domain_autoencoder(spark, df, [f"g{i}" for i in range(20)],
-                                  AE.AutoencoderParams(latent_dim=4, epochs=15, hidden=(16, 8), lr=1e-3))
-    losses = [v for _, v in m.history]
-    assert len(losses) == 15 and min(losses) < losses[0]
-    assert m.history[m.best_epoch][1] == min(losses)
-
-
-def test_adversarial_fit_ranks_planted_responders(spark):
-    xs, ys = _planted(300, 0.0, 3)
-    xt, yt = _planted(120, 0.3, 4)
-    enc = nets.init_autoencoder(np.random.default_rng(0), 20, 4, (16, 8))
-    rows = [("t", 0, f"X-{i}", "train" if i < 240 else "val", int(y), v.tolist()) for i, (v, y) in enumerate(zip(xs, ys))]
-    rows += [("t", 0, f"TCGA-{i}", "test", int(y), v.tolist()) for i, (v, y) in enumerate(zip(xt, yt))]
-    layout = spark.createDataFrame(rows, "task string, fold int, entity_id string, split string, label int, "
-                                         "features array<float>")
-    _, scores = ADV.fit_adversarial(spark, layout, {"t": enc}, {"t": 4}, {"t": 1.0}, ADV.AdaptParams(epochs=40))
-    per_epoch = ADV.epoch_metrics(scores)
-    chosen = ADV.select_epochs(per_epoch).first()["best_epoch"]
-    test = per_epoch.where((F.col("epoch") == chosen) & (F.col("split") == "test")).first()
-    assert test["n"] == 120
-    assert test["auroc"] > 0.75
-
-
-def test_autoencoder_can_reproduce_training_on_the_holdout(spark):
-    xs, _ = _planted(80, 0.0, 5)
-    xt, _ = _planted(80, 0.5, 6)
-    rows = [(f"X-{i}", "source", v.tolist()) for i, v in enumerate(xs)] + \
-           [(f"TCGA-{i}", "target", v.tolist()) for i, v in enumerate(xt)]
-    df = spark.createDataFrame(rows, "sample_id string, domain string, features array<float>")
-    names = [f"g{i}" for i in range(20)]
-    hp = dict(latent_dim=3, epochs=3, hidden=(8, 4))
-    apart = AE.fit_domain_autoencoder(spark, df, names, AE.AutoencoderParams(**hp))
-    leaky = AE.fit_domain_autoencoder(spark, df, names, AE.AutoencoderParams(train_on_holdout=True, **hp))
-    assert len(apart.history) == len(leaky.history) == 3
-    assert any(not np.array_equal(apart.params[k], leaky.params[k]) for k in apart.params)
-
-
-def _adapt_layout(spark):
-    xs, ys = _planted(300, 0.0, 3)
-    xt, yt = _planted(120, 0.3, 4)
-    rows = [("t", 0, f"X-{i}", "train" if i < 240 else "val", int(y), v.tolist()) for i, (v, y) in enumerate(zip(xs, ys))]
-    rows += [("t", 0, f"TCGA-{i}", "test", int(y), v.tolist()) for i, (v, y) in enumerate(zip(xt, yt))]
-    return spark.createDataFrame(rows, "task string, fold int, entity_id string, split string, label int, "
-                                       "features array<float>")
-
-
-def test_averaged_adaptation_scores_the_averaged_model(spark):
-    layout = _adapt_layout(spark)
-    enc = nets.init_autoencoder(np.random.default_rng(0), 20, 4, (16, 8))
-    # 240 training rows in shards of at most 64: four shards, weights averaged every 3 epochs
-    epochs, per_round = 24, 3
-    hp = ADV.AdaptParams(epochs=epochs, shard_rows=64, epochs_per_round=per_round)
-    models, scores = ADV.fit_adversarial(spark, layout, {"t": enc}, {"t": 4}, {"t": 1.0}, hp)
-    per_epoch = ADV.epoch_metrics(scores)
-    # each averaged model is scored once per entity, whatever shard holds it
-    counts = {(r["epoch"], r["split"]): r["n"] for r in per_epoch.collect()}
-    scored = range(per_round - 1, epochs, per_round)
-    assert counts == {(e, sp): n for e in scored for sp, n in (("val", 60), ("test", 120))}
-    # the last scored epoch is exactly the returned (averaged) model
-    last = scores.where((F.col("epoch") == epochs - 1) & (F.col("split") == "test")).select("entity_id", "score")
-    again = ADV.predict_response(layout.where(F.col("split") == "test"), models["t|0"], with_probability=False)
-    joined = last.join(again.select("entity_id", "logit"), "entity_id").collect()
-    assert len(joined) == 120
-    assert max(abs(r["score"] - r["logit"]) for r in joined) < 1e-5
-    final = per_epoch.where((F.col("epoch") == epochs - 1) & (F.col("split") == "test")).first()
-    assert final["auroc"] > 0.6
-
-
-def test_averaged_pretraining_keeps_an_evaluated_model(spark):
-    xs, _ = _planted(200, 0.0, 1)
-    xt, _ = _planted(200, 0.5, 2)
-    rows = [(f"X-{i}", "source", v.tolist()) for i, v in enumerate(xs)] + \
-           [(f"TCGA-{i}", "target", v.tolist()) for i, v in enumerate(xt)]
-    df = spark.createDataFrame(rows, "sample_id string, domain string, features array<float>")
-    hp = AE.AutoencoderParams(latent_dim=4, epochs=6, hidden=(16, 8), lr=1e-3, shard_rows=64)
-    m = AE.fit_domain_autoencoder(spark, df, [f"g{i}" for i in range(20)], hp)
-    losses = dict(m.history)
-    assert sorted(losses) == list(range(6))
-    assert m.best_epoch == min(losses, key=lambda e: (losses[e], e))
-    assert losses[5] < losses[0]

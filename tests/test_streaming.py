@@ -75,3 +75,15 @@ def test_upsert_final_state_and_replay(spark, data_root, folder, tmp_path):
     merge_batch(read_expression_profiles(spark, tables), store, 2358, 999)
     again = current_table(store, spark).select(*got.columns)
     assert_matches(again, duck(tables), J.UPSERTED_SAMPLES_SQL, ["sample_id"])
+
+
+def test_a_later_delivery_of_old_rows_is_merged(spark, sf001, tmp_path):
+    """A table that is a folder of part files, of which one comes after the first run."""
+    staged, live = tmp_path / "staged", tmp_path / "live"
+    staged.mkdir()
+    (live / "expression_profiles.parquet").mkdir(parents=True)
+    shutil.copy(f"{sf001}/genes.parquet", live)
+    for part in _split_copy(f"{sf001}/expression_profiles.parquet", str(staged), "part"):
+        shutil.copy(part, live / "expression_profiles.parquet")
+        got = J.upsert_sample_profiles(spark, str(live), str(tmp_path / "store"))
+    assert_matches(got, duck(sf001), J.UPSERTED_SAMPLES_SQL, ["sample_id"])
