@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortshift.llm.scratch import Scratch
+from cohortshift.llm.scratch import Scratch, small_broadcast
 
 #: Elements whose content is never text of the page.
 _SILENT = "script|style|noscript|template|textarea|iframe|svg|select|button|head|object|canvas"
@@ -120,6 +120,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     importance = 1 - F.col("same") / (F.col("all") * F.log("all"))
     dull = (nodes.where((F.col("all") >= least_pages) & (importance < least_importance))
             .groupBy("host").agg(F.collect_set("node").alias("dull")))
+    dull = small_broadcast(scratch.save(dull), F.size("dull"))
     has_main = F.exists("blocks", lambda b: b["role"] == 1)
     wanted = F.filter("blocks", lambda b: (b["role"] == 1) | (
         (b["role"] == 0) & ~has_main & ~F.coalesce(F.array_contains("dull", b["node"]), F.lit(False))))

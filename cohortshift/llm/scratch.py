@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortshift.session import remove_folder, work_path
 
@@ -33,3 +34,12 @@ class Scratch:
         for table in tables:
             if table is not None and id(table) in self.paths:
                 remove_folder(self.spark, self.paths.pop(id(table)))
+
+
+def small_broadcast(table: DataFrame, size: Column | None = None, most: int = 500_000) -> DataFrame:
+    """Mark a saved table for broadcasting if it has ``most`` rows, or items by ``size``, at the most.
+
+    A larger one is returned as it is, for a join that shuffles.
+    """
+    items = table.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
+    return F.broadcast(table) if items <= most else table
