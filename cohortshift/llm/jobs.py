@@ -20,7 +20,7 @@ from cohortshift.llm.packing import pack
 from cohortshift.llm.quality import judge_quality, signals
 from cohortshift.llm.scratch import Scratch
 from cohortshift.llm.secrets import find_secrets
-from cohortshift.llm.warc import read_records, write_archives
+from cohortshift.llm.warc import index_archives, read_records, write_archives
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -90,7 +90,8 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives, then read every record back through the index."""
     scratch = Scratch(spark, "archives")
-    index = scratch.save(write_archives(_table(spark, tables_dir, "pages"), f"{scratch.root}/warc"))
+    write_archives(_table(spark, tables_dir, "pages"), f"{scratch.root}/warc")
+    index = scratch.save(index_archives(spark, f"{scratch.root}/warc"))
     number = F.regexp_extract(F.col("record_id"), r"(-?\d+)$", 1).try_cast("bigint")
     return read_records(index).select(
         number.alias("page_id"), "payload_bytes", "payload_digest", "record_type",

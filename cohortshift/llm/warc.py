@@ -5,13 +5,17 @@ from __future__ import annotations
 import hashlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
+from io import BufferedReader
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortshift.llm.scratch import Scratch, small_broadcast
+
 _END = "\r\n\r\n"
+INDEX = "path string, offset bigint, length bigint, url string, payload_digest string, record_id string"
 RECORD = "record_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes bigint, payload binary"
 
 
@@ -23,50 +27,71 @@ def sha1_base32(data: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                   least_bytes: int = 0, file_bytes: int = 64 << 20, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
-    """Write a record for every page below ``path``, a new folder, and return the index.
+                   least_bytes: int = 0, date: str = "2024-01-01T00:00:00Z") -> None:
+    """Write a record for every page below ``path``, a new folder; each task writes a file.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the smallest id is written
     whole; the others are revisit records that name it.  Null html is an empty payload.
     Pages without id are only ever revisits of others, or whole records if no page with an id has their payload.
-
-    The index has a row per record, in any order: path, offset, length, url, payload_digest, record_id.
-    Records lie in files of about ``file_bytes``, in the order in which their lengths were added up.
     """
-    spark = pages.sparkSession
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("bigint").alias("id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "[\r\n]", "%0A").alias("url"),
                         html.alias("html")).withColumn("n", F.octet_length("html")).withColumn("digest", sha1_base32(F.col("html").cast("binary")))
-    files = max(1, -(-(rows.agg(F.sum(F.col("n") + 600)).first()[0] or 0) // file_bytes))
-    first = rows.where(F.col("n") >= least_bytes).groupBy("digest").agg(F.min("id").alias("first"))
-    revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first")) & (F.col("n") >= least_bytes)
+    repeated = (rows.where(F.col("n") >= least_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("pages"))
+                .where("pages > 1 and first is not null").select("digest", "first"))
+    repeated = small_broadcast(Scratch(pages.sparkSession, "payloads").save(repeated))
+    revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     body = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("n"), F.lit(_END))
     common = F.concat(F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">\r\nWARC-Date: " + date + "\r\nWARC-Target-URI: "),
                       F.col("url"), F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\nX-Payload-Length: "), F.col("n"),
                       F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "))
-    head = F.when(revisit, F.concat(
+    record = F.when(revisit, F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:"),
         F.col("first"), F.lit(">"), common, F.octet_length(body), F.lit(_END), body)).otherwise(F.concat(
-            F.lit("WARC/1.1\r\nWARC-Type: response"), common, F.octet_length(body) + F.col("n"), F.lit(_END), body))
-    order = ["file", "id", "digest", "url"]
-    records = (rows.join(first, "digest", "left")
-               .select("id", "url", "digest", F.pmod(F.xxhash64("id", "url"), F.lit(files)).alias("file"), head.alias("head"),
-                       F.when(revisit, "").otherwise(F.col("html")).alias("payload")))
-    (records.repartition("file").sortWithinPartitions(*order)
-     .select("file", F.concat("head", "payload").alias("value")).write.partitionBy("file").option("lineSep", _END).text(path))
-    size = F.octet_length("head") + F.octet_length("payload") + len(_END)
-    before = Window.partitionBy("file").orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, -1)
-    index = records.select("file", "id", "url", "digest", size.cast("bigint").alias("length")).withColumn(
-        "offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
-        "path", F.regexp_extract("path", r"/file=(\d+)/[^/]*$", 1).cast("bigint").alias("file"))
-    return index.join(F.broadcast(names), "file").select(
-        "path", "offset", "length", "url", F.col("digest").alias("payload_digest"), F.concat(F.lit("urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit(""))).alias("record_id"))
+            F.lit("WARC/1.1\r\nWARC-Type: response"), common, F.octet_length(body) + F.col("n"), F.lit(_END), body, F.col("html")))
+    rows.join(repeated, "digest", "left").select(record.alias("value")).write.option("lineSep", _END).text(path)
+
+
+def _open(path: str) -> pa.NativeFile:
+    """A file in any store that Arrow knows; Hadoop writes local paths with one slash."""
+    system, inner = fs.FileSystem.from_uri("file://" + path[5:] if path.startswith("file:/") and path[6:7] != "/" else path)
+    return system.open_input_file(inner)
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    return dict(line.split(": ", 1) for line in head.decode().strip().split("\r\n")[1:])
+
+
+def index_archives(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each record of the archives below ``path``: path, offset, length, url, payload_digest, record_id.
+
+    Each file is read once from front to end by one task.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0").select("path")
+             .repartition("path"))
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch.column(0).to_pylist()):
+            rows, offset = [], 0
+            with BufferedReader(_open(name), 1 << 20) as file:
+                while line := file.readline():
+                    head = [line]
+                    while (line := file.readline()) != b"\r\n":
+                        head.append(line)
+                    fields = _fields(b"".join(head))
+                    rest = int(fields["Content-Length"]) + len(_END)
+                    length = sum(map(len, head)) + 2 + rest
+                    file.seek(offset + length)
+                    rows.append((name, offset, length, fields["WARC-Target-URI"], fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Record-ID"].strip("<>")))
+                    offset += length
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=[c.split()[0] for c in INDEX.split(", ")])
+
+    return files.mapInArrow(scan, INDEX)
 
 
 def _parse(record: bytes) -> tuple:
     head, _, block = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    fields = _fields(head)
     payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     whole = fields["WARC-Type"] == "response"
@@ -99,8 +124,7 @@ def read_records(index: DataFrame, gap: int = 64 << 10, most_bytes: int = 8 << 2
                         wanted[last][1] + wanted[last][2] - begin <= most_bytes):
                     end, last = max(end, wanted[last][1] + wanted[last][2]), last + 1
                 if path != opened:
-                    system, inner = fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and path[6:7] != "/" else path)
-                    opened, file = path, system.open_input_file(inner)
+                    opened, file = path, _open(path)
                 file.seek(begin)
                 data = file.read(end - begin)
                 rows = [_parse(data[at - begin:at - begin + size]) for _, at, size in wanted[k:last]]
