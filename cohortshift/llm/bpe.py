@@ -25,7 +25,7 @@ _SPACE = re.compile(r"[\t-\r ]+")
 #: Python takes these for white space, the split pattern doesn't.
 _CONTROL = re.compile(r"[\x1c-\x1f]")
 #: Runs looked up, and encoded if new, at a time.
-_TOGETHER = 1_000_000
+_TOGETHER = 500_000
 #: Stands before special tokens among the pieces; white space is in no other piece.
 _MARK = " "
 #: The split pattern that ``_PIECES`` follows.
@@ -49,7 +49,7 @@ class PairIndexEncoder:
     the lists of their own ranks.
     """
 
-    def __init__(self, spec: str, most_known: int = 500_000) -> None:
+    def __init__(self, spec: str, most_known: int = 400_000) -> None:
         parts = json.loads(spec)
         model = parts["model"]
         if model.get("end_of_word_suffix") != _WORD_END or _SPLIT not in json.dumps(parts, ensure_ascii=False).replace("\\\\", "\\"):
@@ -270,6 +270,7 @@ class BpeTokenizer:
         @F.arrow_udf("string")
         def decode_ids(ids: pa.Array) -> pa.Array:
             decode = encoder(spec.value).decode
-            return pa.array([None if x is None else decode(x) for x in ids.to_pylist()], pa.string())
+            # one text's ids at a time become Python numbers
+            return pa.array((decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids), pa.string())
 
         return decode_ids(ids)
