@@ -6,7 +6,6 @@ Subpackages:
 - ``functions`` column expressions (no Python in the hot path)
 - ``operators`` DataFrame-in, DataFrame-out building blocks: cleaning, labels,
   cohorts, features, splits, metrics, losses and training-log reports
-- ``models``    NumPy networks fitted by data-parallel Spark jobs, and scoring
 - ``streaming`` Structured Streaming ingestion and monitoring
 - ``plans``     whole jobs over a folder of tables, one function per job
 """
