@@ -126,8 +126,8 @@ def _portions(words: list[bytes]) -> Iterator[slice]:
         yield slice(begin, len(words))
 
 
-def fit_scores(words: DataFrame, pieces: list[bytes], texts: int, turns: int = 2) -> tuple[np.ndarray, float]:
-    """Log probabilities of the pieces and of the end of a text, by expectation-maximisation.
+def fit_scores(words: DataFrame, pieces: list[bytes], turns: int = 2) -> np.ndarray:
+    """Log probabilities of the pieces, by expectation-maximisation.
 
     words: (word, n), all distinct words with their counts.  The first scores follow the vocabulary's
     order, in which frequent pieces come first.  Every turn sums the expected counts on the
@@ -136,7 +136,6 @@ def fit_scores(words: DataFrame, pieces: list[bytes], texts: int, turns: int = 2
     spark = words.sparkSession
     order = 1 / (np.arange(len(pieces)) + 100.0)
     scores = np.log(order / order.sum())
-    end = -10.0
     for _ in range(turns):
         given = spark.sparkContext.broadcast((pieces, scores))
 
@@ -152,9 +151,24 @@ def fit_scores(words: DataFrame, pieces: list[bytes], texts: int, turns: int = 2
         sums = words.mapInArrow(expect, "piece bigint, n double").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
         expected = np.full(len(pieces), 0.01)
         expected[sums["piece"].to_numpy()] += sums["n"].to_numpy()
-        all_ = expected.sum() + texts + 1
-        scores, end = np.log(expected / all_), float(np.log((texts + 1) / all_))
-    return scores, end
+        scores = np.log(expected / expected.sum())
+    return scores
+
+
+def with_whole_words(counts: np.ndarray, spelled: np.ndarray, words: int, kinds: int, once: int, twice: int) -> np.ndarray:
+    """Log probability of words when those seen in training are segments of their own.
+
+    counts, spelled: each word's count and the log probability of its segmentations into pieces;
+    words, kinds, once, twice: all training words, distinct ones, and those seen once and twice.
+    A share is taken off each count (absolute discounting) and given to the pieces, so the sum over
+    all words, seen or not, stays one.
+    """
+    if not words:
+        return spelled
+    discount = (once + 0.5) / (once + 2 * twice + 1)
+    with np.errstate(divide="ignore"):
+        seen = np.log(np.maximum(counts - discount, 0) / words)
+    return np.logaddexp(seen, np.log(discount * kinds / words) + spelled)
 
 
 def score_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 12 << 20) -> DataFrame:
@@ -164,7 +178,7 @@ def score_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_c
     Words are runs without ASCII white space, with A to Z in lower case; each text has one end after its last word.
 
     ``score`` sums, for every word, the probability of all its segmentations into the pieces of ``vocabulary`` (a
-    word-end BPE file), and the end.  ``base_score`` is a smoothed count model: the log10 of
+    word-end BPE file) and, if training texts have it, the word as a whole; then comes the end.  ``base_score`` is a smoothed count model: the log10 of
     (c + 0.1) / (N + 0.1 * (V + 1)) over words and end.  n_tokens and n_known count them; train_tokens is N.
     Null text counts as empty: an end alone.  Every row of ``docs`` has a row.
 
@@ -203,23 +217,27 @@ def score_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_c
     own = scratch.save(rows.select("block", "text", "held_out").repartition(blocks, "block").sortWithinPartitions("block")
                        .mapInArrow(count, "block bigint, word binary, n bigint"))
     words = scratch.save(own.groupBy("word").agg(F.sum("n").alias("n")))
-    n_words, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_words, distinct, once, twice = words.where("n > 0").agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     tokens, kinds = n_words + texts, distinct + (texts > 0)
     pieces = pieces_of(vocabulary)
-    scores, end = fit_scores(words.where("n > 0"), pieces, texts)
+    scores = fit_scores(words.where("n > 0"), pieces)
     given = spark.sparkContext.broadcast((pieces, scores))
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(*given.value)
         for batch in batches:
             own = batch.column(0).to_pylist()
-            p = [lattice.run(own[part])[0] for part in _portions(own)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(p or [np.zeros(0)]))], names=["word", "n", "p"])
+            p = np.concatenate([np.zeros(0), *(lattice.run(own[part])[0] for part in _portions(own))])
+            p = with_whole_words(batch.column(1).to_numpy(), p, n_words, distinct, once, twice)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], names=["word", "n", "p"])
 
     known = words.mapInArrow(weigh, "word binary, n bigint, p double")
     back = own.select("block", "word").join(known, "word")
     total = tokens + 0.1 * (kinds + 1)
     end_base = float(np.log10((texts + 0.1) / total)) if total else 0.0
+    # A token is a word or an end; neither is impossible.
+    end, word = np.log10((texts + 1) / (tokens + 2)), np.log10((n_words + 1) / (tokens + 2))
 
     def score(texts_of: pa.Table, words_of: pa.Table) -> pa.Table:
         place = dict(zip(words_of["word"].to_pylist(), range(words_of.num_rows), strict=True))
@@ -234,7 +252,7 @@ def score_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_c
         return pa.table({
             "id": texts_of["id"], "held_out": texts_of["held_out"], "n_tokens": size.astype(np.int64) + 1,
             "n_known": seen.astype(np.int64) + int(texts > 0), "train_tokens": np.full(len(size), tokens),
-            "base_score": base + end_base, "score": p + end / np.log(10)})
+            "base_score": base + end_base, "score": p + size * word + end})
 
     schema = ("id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     return (rows.repartition(blocks, "block").groupBy("block").cogroup(back.repartition(blocks, "block").groupBy("block"))

@@ -13,7 +13,7 @@ from cohortshift.llm.bpe import BpeTokenizer
 from cohortshift.llm.embeddings import linked_vectors
 from cohortshift.llm.html import main_text
 from cohortshift.llm.jobs import tokenizer_path
-from cohortshift.llm.likelihood import Lattice, score_texts
+from cohortshift.llm.likelihood import Lattice, score_texts, with_whole_words
 from cohortshift.llm.lines import remove_repeated_lines
 from cohortshift.llm.minhash import Similarity, near_duplicates
 from cohortshift.llm.packing import pack
@@ -196,6 +196,14 @@ def test_lattice_sums_all_segmentations():
     assert np.exp(lattice.run(words)[0]) == pytest.approx([total(w + b" ") for w in words])
 
 
+def test_words_seen_in_training_leave_room_for_others():
+    counts = np.array([7, 2, 1, 1, 0, 0])
+    spelled = np.log([0.1, 0.2, 0.05, 0.05, 0.2, 0.4])
+    p = np.exp(with_whole_words(counts, spelled, 11, 4, 2, 1))
+    assert p.sum() == pytest.approx(1) and p[0] > 0.5 and p.min() > 0
+    assert with_whole_words(counts * 0, spelled, 0, 0, 0, 0) == pytest.approx(spelled)
+
+
 def test_scores_of_held_out_texts(spark, docs, texts):
     got = score_texts(docs, tokenizer_path(), block_bytes=20_000).collect()
     assert len(got) == docs.count() and all(math.isfinite(r["score"]) and r["score"] < 0 for r in got)
