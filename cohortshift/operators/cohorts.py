@@ -1,10 +1,9 @@
 """Labeled cohorts: profiled entities joined to their labels.
 
 The source cohort is xenograft models (one sample each) with a label; the target
-cohort is patients, whose replicate samples are averaged, with a label.  Only
-labeled patients are collapsed: a semi-join on the (small) label table runs
-before the per-position averaging so the wide rows of unlabeled patients never
-reach that shuffle.
+cohort is patients, whose replicate samples are averaged, with a label.  A semi-join with
+the (small) label table comes before cleaning, so the wide rows of unlabeled
+entities never reach a shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from cohortshift.operators.profiles import clean_ids, clean_samples, collapse_re
 def source_cohort(profiles: DataFrame, sheet: DataFrame, n_features: int, task: str) -> DataFrame:
     """Models with a clean profile and a label for ``task``: entity_id, task, label, features."""
     labels = source_labels(sheet, [task])
-    samples = clean_samples(profiles, n_features, ("source",))
+    samples = clean_samples(profiles, n_features, ("source",), entities=labels)
     return (samples.join(labels, "entity_id")
             .select("entity_id", "task", F.col("label").cast("int").alias("label"), "features"))
 
@@ -31,9 +30,7 @@ def target_cohort(profiles: DataFrame, responses: DataFrame, n_features: int, ta
     """
     labels = (patient_labels(responses).where((F.col("task") == task.lower()) & F.col("label").isNotNull())
               .select("entity_id", "task", "label"))
-    samples = clean_samples(profiles, n_features, ("target",)).join(
-        labels.select("entity_id"), "entity_id", "left_semi")
-    collapsed = collapse_replicates(samples)
+    collapsed = collapse_replicates(clean_samples(profiles, n_features, ("target",), entities=labels))
     return (collapsed.join(labels, "entity_id")
             .select("entity_id", "task", "label", "n_samples", "features"))
 

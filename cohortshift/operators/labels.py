@@ -14,6 +14,8 @@ meets in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,12 @@ def treatment_columns(sheet: DataFrame) -> list[str]:
     return [c for c in sheet.columns if c != LABEL_SHEET_ID]
 
 
-def source_task_names(sheet: DataFrame) -> dict[str, str]:
+def source_task_names(sheet: DataFrame, task_of: Callable[[str], str] = canonical_source_task) -> dict[str, str]:
     """Task name of every treatment column of the sheet (header metadata, not data)."""
-    return {c: canonical_source_task(c) for c in treatment_columns(sheet)}
+    return {c: task_of(c) for c in treatment_columns(sheet)}
 
 
-def _columns_for(sheet: DataFrame, tasks: list[str] | None) -> list[str]:
-    names = source_task_names(sheet)
+def _columns_for(names: dict[str, str], tasks: list[str] | None) -> list[str]:
     if tasks is None:
         return list(names)
     wanted = [t.lower() for t in tasks]
@@ -49,10 +50,14 @@ def _columns_for(sheet: DataFrame, tasks: list[str] | None) -> list[str]:
     return [c for c, t in names.items() if t in wanted]
 
 
-def source_cells(sheet: DataFrame, tasks: list[str] | None = None) -> DataFrame:
-    """One row per (model, task) of the sheet; ``label`` NULL when missing or disagreeing."""
-    cols = _columns_for(sheet, tasks)
-    names = source_task_names(sheet)
+def source_cells(sheet: DataFrame, tasks: list[str] | None = None,
+                 task_of: Callable[[str], str] = canonical_source_task) -> DataFrame:
+    """One row per (model, task) of the sheet; ``label`` NULL when missing or disagreeing.
+
+    ``task_of`` turns a column's name into its task's.
+    """
+    names = source_task_names(sheet, task_of)
+    cols = _columns_for(names, tasks)
     long = (sheet.select(F.col(LABEL_SHEET_ID).alias("entity_id"),
                          *[F.col(_quoted(c)).cast("int").alias(names[c]) for c in cols])
             .unpivot(["entity_id"], [F.col(_quoted(names[c])) for c in cols], "task", "label"))

@@ -75,7 +75,7 @@ def features_fingerprint(features: str = "features") -> list[Column]:
 
 
 def latest_valid(profiles: DataFrame, n_features: int, prefixes: tuple[str, ...] | None = None,
-                 with_versions: bool = False, with_features: bool = True) -> DataFrame:
+                 with_features: bool = True, gene_pos: int | None = None) -> DataFrame:
     """The clean sample table: the latest valid version of every sample.
 
     One aggregation by ``sample_id``: ``max(struct(time, version))`` gives the
@@ -83,13 +83,12 @@ def latest_valid(profiles: DataFrame, n_features: int, prefixes: tuple[str, ...]
     version))`` the same time and the smallest version.  They agree exactly
     when the latest time holds a single distinct version, however many exact
     copies of it arrived.  Both are partial aggregates, so copies and hot
-    samples fold map-side before the single exchange.
+    samples fold map-side before the single exchange.  Vectors are compared by
+    ``features_fingerprint``, and only the maximum carries one along.
 
     ``prefixes`` keeps only ids starting with one of them (pushed to the scan).
-    With ``with_versions`` a column ``versions`` counts the distinct valid rows of
-    the sample.  Without ``with_features`` the result has no vector: rows are
-    compared by ``features_fingerprint``, so the exchange carries 16 bytes per
-    sample instead of the vector (for jobs that need only ids and cohorts).
+    Without ``with_features`` the result has no vector.  With ``gene_pos`` it has the
+    ``value`` of that gene instead, and the exchange carries one number per sample.
     """
     df = profiles.select(*PROFILE_COLUMNS)
     if prefixes:
@@ -98,30 +97,19 @@ def latest_valid(profiles: DataFrame, n_features: int, prefixes: tuple[str, ...]
             c = F.col("sample_id").startswith(p)
             cond = c if cond is None else (cond | c)
         df = df.where(cond)
-    df = valid_rows(df, n_features)
-    if with_features:
-        payload = ["features"]
-    else:
-        df = df.select("sample_id", "cohort", "platform", "received_at", *features_fingerprint())
-        payload = ["_h1", "_h2"]
+    version = ["cohort", "platform", "_h1", "_h2"]
+    carried = ["value"] if gene_pos is not None else ["features"] if with_features else []
+    df = valid_rows(df, n_features).select("*", *features_fingerprint())
+    if gene_pos is not None:
+        df = df.withColumn("value", F.get("features", F.lit(gene_pos)).cast("double"))
     t = F.col("received_at")
-    aggs = [F.max(F.struct(t.alias("t"), "cohort", "platform", *payload)).alias("_hi"),
-            F.min(F.struct((-F.unix_micros(t)).alias("t"), "cohort", "platform", *payload)).alias("_lo")]
-    if with_versions:
-        aggs.append(F.count_distinct(F.struct("cohort", "platform", "received_at", *payload)).alias("versions"))
-    g = df.groupBy("sample_id").agg(*aggs)
-    same = ((F.unix_micros(F.col("_hi.t")) == -F.col("_lo.t"))
-            & F.col("_hi.cohort").eqNullSafe(F.col("_lo.cohort"))
-            & F.col("_hi.platform").eqNullSafe(F.col("_lo.platform")))
-    for c in payload:
+    g = df.groupBy("sample_id").agg(F.max(F.struct(t.alias("t"), *version, *carried)).alias("_hi"),
+                                    F.min(F.struct((-F.unix_micros(t)).alias("t"), *version)).alias("_lo"))
+    same = F.unix_micros(F.col("_hi.t")) == -F.col("_lo.t")
+    for c in version:
         same = same & F.col(f"_hi.{c}").eqNullSafe(F.col(f"_lo.{c}"))
-    cols = ["sample_id", F.col("_hi.cohort").alias("cohort"), F.col("_hi.platform").alias("platform"),
-            F.col("_hi.t").alias("received_at")]
-    if with_features:
-        cols.append(F.col("_hi.features").alias("features"))
-    if with_versions:
-        cols.append("versions")
-    return g.where(same).select(*cols)
+    return g.where(same).select("sample_id", "_hi.cohort", "_hi.platform", F.col("_hi.t").alias("received_at"),
+                                *[f"_hi.{c}" for c in carried])
 
 
 def tag_domain(df: DataFrame, source_prefix: str = SOURCE_PREFIX,
@@ -136,10 +124,16 @@ def with_entity(df: DataFrame) -> DataFrame:
 
 
 def clean_samples(profiles: DataFrame, n_features: int, domains: tuple[str, ...] = ("source", "target"),
-                  with_versions: bool = False, with_features: bool = True) -> DataFrame:
-    """Clean samples of the requested domains with ``domain`` and ``entity_id``."""
+                  with_features: bool = True, gene_pos: int | None = None, entities: DataFrame | None = None) -> DataFrame:
+    """Clean samples of the requested domains with ``domain`` and ``entity_id``.
+
+    With ``entities`` only samples of these ``entity_id`` are cleaned: the entity follows from the
+    sample's id, so rows of others are dropped before the exchange.
+    """
     prefixes = tuple({"source": SOURCE_PREFIX, "target": TARGET_PREFIX}[d] for d in domains)
-    return with_entity(tag_domain(latest_valid(profiles, n_features, prefixes, with_versions, with_features)))
+    if entities is not None:
+        profiles = with_entity(tag_domain(profiles)).join(entities.select("entity_id"), "entity_id", "left_semi")
+    return with_entity(tag_domain(latest_valid(profiles, n_features, prefixes, with_features, gene_pos)))
 
 
 def clean_ids(profiles: DataFrame, n_features: int, domains: tuple[str, ...] = ("source", "target")) -> DataFrame:
@@ -158,18 +152,23 @@ def ingest_profiles(profiles: DataFrame, n_features: int) -> DataFrame:
 def collapse_replicates(samples: DataFrame, key: str = "entity_id") -> DataFrame:
     """Per-position mean of a patient's samples, missing values skipped.
 
-    Works on (entity, position) cells so that partial aggregation folds the
-    replicates of even a very large patient before the shuffle; the vector is
-    then reassembled from exactly one cell per position.
+    Patients with a single sample keep it as it is.  The others' vectors become
+    (entity, position) cells, so that partial aggregation folds the replicates of
+    even a very large patient before the shuffle; the vector is then reassembled
+    from exactly one cell per position.
     """
-    cells = (samples.select(key, F.posexplode("features").alias("pos", "value"))
+    several = samples.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    single = samples.join(several, key, "left_anti").select(
+        key, F.lit(1).cast("bigint").alias("n_samples"), F.col("features").cast("array<double>").alias("features"))
+    cells = (samples.join(several, key, "left_semi").select(key, F.posexplode("features").alias("pos", "value"))
              .groupBy(key, "pos")
              .agg(F.avg(F.col("value").cast("double")).alias("value"),
                   F.count(F.lit(1)).alias("n")))
-    return (cells.groupBy(key)
-            .agg(F.max("n").alias("n_samples"),
-                 F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("_cells"))
-            .select(key, "n_samples", F.transform("_cells", lambda c: c["value"]).alias("features")))
+    averaged = (cells.groupBy(key)
+                .agg(F.max("n").alias("n_samples"),
+                     F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("_cells"))
+                .select(key, "n_samples", F.transform("_cells", lambda c: c["value"]).alias("features")))
+    return single.unionByName(averaged)
 
 
 def cohort_census(samples: DataFrame) -> DataFrame:

@@ -25,8 +25,7 @@ def labeled_cells(t: StudyTables, tasks: list[str]) -> DataFrame:
            .unionByName(labels.patient_labels(t.responses)
                         .where(F.col("task").isin(*tasks) & F.col("label").isNotNull())
                         .select(F.lit("target").alias("domain"), "entity_id", "task", "label")))
-    entities = lab.select("domain", "entity_id").distinct()
-    samples = profiles.clean_samples(t.profiles, t.n_features).join(entities, ["domain", "entity_id"], "left_semi")
+    samples = profiles.clean_samples(t.profiles, t.n_features, entities=lab)
     c = cells(samples, "features", "domain", "entity_id")
     # a source entity is one sample: its cells need no averaging shuffle
     source = c.where(F.col("domain") == "source").select(
@@ -45,12 +44,34 @@ def gene_response_auroc(spark: SparkSession, tables_dir: str, tasks: list[str] |
     return a.select(*by, "auroc", (F.col("positives") + F.col("negatives")).alias("n"))
 
 
+def transferable_markers(spark: SparkSession, tables_dir: str, tasks: list[str] | None = None) -> DataFrame:
+    """Genes whose link to response in xenografts holds up in patients.
+
+    Each gene is tested alone in both domains.  Its joint p-value is the larger one, or 1 if the
+    domains disagree on the direction; q controls false discoveries over the genes of a task.
+    """
+    t = StudyTables(spark, tables_dir)
+    tasks = tasks or STUDY_TASKS
+    tests = metrics.rank_test(labeled_cells(t, tasks), ["domain", "task", "gene_pos"])
+    own = {d: F.col("domain") == d for d in ("source", "target")}
+    wide = tests.groupBy("task", "gene_pos").agg(
+        *[F.max(F.when(is_d, F.col(c))).alias(f"{d}_{c}") for d, is_d in own.items() for c in ("auroc", "p")])
+    every = t.genes.select("gene_pos", "gene_symbol", F.explode(F.array(*map(F.lit, tasks))).alias("task"))
+    agree = (F.col("source_auroc") - 0.5) * (F.col("target_auroc") - 0.5) > 0
+    both = F.when(F.col("source_p").isNotNull() & F.col("target_p").isNotNull(),
+                  F.when(agree, F.greatest("source_p", "target_p")).otherwise(1.0))
+    joint = every.join(wide, ["task", "gene_pos"], "left").withColumn("both_p", both)
+    return metrics.adjusted_p(joint, ["task"], "both_p").select(
+        "task", "gene_pos", "gene_symbol", "source_auroc", "source_p", "target_auroc", "target_p", "both_p",
+        F.col("q").alias("both_q"))
+
+
 def macro_auroc(spark: SparkSession, tables_dir: str, gene_pos: int = 0) -> DataFrame:
     """Mean AUROC over scorable tasks of one gene's value as the score, on the source cohorts."""
     t = StudyTables(spark, tables_dir)
-    src = (profiles.clean_samples(t.profiles, t.n_features, ("source",))
-           .join(labels.source_labels(t.sheet), "entity_id")
-           .select("task", "label", F.element_at("features", gene_pos + 1).cast("double").alias("score")))
+    lab = labels.source_labels(t.sheet)
+    src = (profiles.clean_samples(t.profiles, t.n_features, ("source",), gene_pos=gene_pos, entities=lab)
+           .join(lab, "entity_id").select("task", "label", F.col("value").alias("score")))
     per_task = metrics.auroc(src.where(F.col("score").isNotNull()), ["task"], "score", "label")
     return metrics.macro_auroc(per_task).select("macro_auroc", "tasks")
 

@@ -8,6 +8,8 @@ verbatim from the file and only the id column is required.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,6 +141,22 @@ def read_label_matrix(spark: SparkSession, path: str, id_col: str | None = None,
     return raw.select(*out)
 
 
+def read_feature_sheet(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Read a delimited sample-by-feature sheet: ``sample_id string, features array<float>`` in header order.
+
+    The first cell of a line is the id.  Cells that aren't numbers are missing.  Lines are split into
+    one array, so thousands of features never become columns.
+    """
+    lines = spark.read.text(path)
+    header = lines.first()
+    if header is None:
+        raise ValueError(f"no header in {path}")
+    cells = F.split("value", re.escape(sep), -1)
+    width = len(header["value"].split(sep)) - 1
+    return lines.where((F.col("value") != header["value"]) & (F.col("value") != "")).select(
+        cells[0].alias("sample_id"), F.transform(F.slice(cells, 2, width), lambda x: x.try_cast("float")).alias("features"))
+
+
 def read_feature_matrix(spark: SparkSession, path: str, id_col: str = "sample_id",
                         feature_cols: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a wide sample-by-feature table and pack the feature columns into one vector.
