@@ -5,7 +5,7 @@ else; ``mode='append'`` adds instead.
 Without clustering, every task writes one file per partition value it holds.
 That is right for partition columns of few values (domain, validation reason),
 where clustering would cost a shuffle of the whole output.  For many values
-(hash buckets, task and settings keys) ``cluster=True`` first clusters rows by
+(task and settings keys) ``cluster=True`` first clusters rows by
 the partition columns with the ``rebalance`` hint, so each value is written by
 few tasks; adaptive execution splits a value that holds a large share of the
 rows over several tasks and merges small ones."""

@@ -3,7 +3,7 @@
 Streams read a table, a file or a folder of part files, with ``readStream``, keep their progress in a checkpoint folder and can be stopped
 and restarted: a restart resumes after the last committed micro-batch.
 Nothing is dropped for lateness, so no watermark bounds the state; the state
-kept is per key (a line key, or the store's buckets), not per raw row.
+kept is per key (a line key, or a sample of the store), not per raw row.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from cohortshift.sources.sinks import write_table
 from cohortshift.sources.tables import (
     EXPRESSION_PROFILES_SCHEMA, TRAINING_LOG_SCHEMA, read_genes,
 )
-from cohortshift.streaming.profile_store import current_table, merge_batch, with_domains
+from cohortshift.streaming.profile_store import current_table, merge_batch, version_counts, with_domains
 
 LINE_KEY = ["run_id", "fold", "phase", "epoch", "split"]
 
@@ -74,18 +74,21 @@ def stream_sample_profiles(spark: SparkSession, tables_dir: str, checkpoint: str
     store = store or f"{base}/store"
     run_profile_stream(spark, tables_dir, feature_count(read_genes(spark, tables_dir)),
                        checkpoint or f"{base}/checkpoint", store)
-    return with_domains(current_table(store, spark)).select(
+    return with_domains(current_table(store, spark)).join(version_counts(store, spark), "sample_id").select(
         "sample_id", "domain", "entity_id", "received_at", "features", "versions")
 
 
-def upsert_sample_profiles(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def upsert_sample_profiles(spark: SparkSession, tables_dir: str, store: str | None = None,
+                           progress: str | None = None) -> DataFrame:
     """The sample table after merging every received profile (any id prefix).
 
-    What is new since the last run are files that ``<store>/_progress`` doesn't list, so a later
-    delivery counts whatever times its rows bear, and a stopped run resumes with the files it missed.
+    What is new since the last run are files that ``progress`` (default: ``<store>/_progress``) doesn't
+    list, so a later delivery counts whatever times its rows bear, and a stopped run resumes with the
+    files it missed.  A compacted store goes on with the progress folder of the old one.
     """
     store = store or f"{work_path(spark, 'sample_store')}"
-    run_profile_stream(spark, tables_dir, feature_count(read_genes(spark, tables_dir)), f"{store}/_progress", store)
+    run_profile_stream(spark, tables_dir, feature_count(read_genes(spark, tables_dir)),
+                       progress or f"{store}/_progress", store)
     return current_table(store, spark).select("sample_id", "cohort", "platform", "received_at", "features")
 
 

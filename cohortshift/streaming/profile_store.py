@@ -1,75 +1,74 @@
 """A persistent sample table that received profiles are merged into.
 
-The store keeps, partitioned by a hash bucket of ``sample_id``:
-
-- ``versions/``: one small row per distinct valid row ever received (its
-  time, cohort, platform and a 128-bit fingerprint of its vector), which
-  gives each sample's version count without keeping old vectors,
-- ``latest/``: per sample the distinct valid rows at its latest
-  ``received_at`` (one row unless the latest time holds two different rows),
-  with ``alone`` telling which samples are unambiguous and their ``versions``,
+Every batch appends to the store and changes none of its files:
+
+- ``versions/``: one small row per distinct valid row of the batch (its time,
+  cohort, platform and a 128-bit fingerprint of its vector), which gives each
+  sample's version count without keeping old vectors,
+- ``latest/``: per sample the valid row at the batch's latest ``received_at``,
+  with ``alone`` telling whether that time has no other version,
 - ``quarantine/``: invalid rows with their reason, filed by batch.
 
-The current table is the ``alone`` rows of ``latest/``.  Merging a batch
-rewrites only the buckets the batch touches (dynamic partition overwrite).
-Both parts are unions of sets followed by a recomputation, so applying a batch
-twice, or the same rows in any batch split or order, gives the same tables; a
-late row never replaces a version with a later ``received_at``.
+So a merge costs what its batch costs, however large the store is.  Readers
+reduce the batches' rows to one per sample.  Both parts are sets of which only
+distinct rows and maxima count, so applying a batch twice, or the same rows in
+any batch split or order, gives the same table; a late row never replaces a
+version with a later ``received_at``.  ``compact_store`` copies a store that
+many batches went into to a new folder, one row per sample.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cohortshift.functions.columns import domain_of, entity_of
 from cohortshift.operators.profiles import PROFILE_COLUMNS, features_fingerprint, quarantined, valid_rows
-from cohortshift.session import materialize
 from cohortshift.sources.sinks import write_table
 
-BUCKETS = 64
+VERSION = ["cohort", "platform", "_h1", "_h2"]
 
 
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64("sample_id"), F.lit(n_buckets)).cast("int")
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per sample the largest version at its latest time; ``alone`` if there is no other at that time."""
+    t = F.col("received_at")
+    ends = rows.where(t.isNotNull()).groupBy("sample_id").agg(
+        F.max(F.struct(t.alias("t"), *VERSION, "features")).alias("hi"),
+        F.min(F.struct((-F.unix_micros(t)).alias("t"), "alone", *VERSION)).alias("lo"))
+    alone = F.col("lo.alone")
+    for c in VERSION:
+        alone = alone & F.col(f"hi.{c}").eqNullSafe(F.col(f"lo.{c}"))
+    return ends.select("sample_id", F.col("hi.t").alias("received_at"), *[f"hi.{c}" for c in VERSION],
+                       "hi.features", alone.alias("alone"))
 
 
-def merge_batch(batch: DataFrame, store: str, n_features: int, batch_id: int, n_buckets: int = BUCKETS) -> None:
+def merge_batch(batch: DataFrame, store: str, n_features: int, batch_id: int) -> None:
     """Merge one batch of received rows into the store at ``store``."""
-    spark = batch.sparkSession
     write_table(quarantined(batch, n_features).withColumn("batch_id", F.lit(batch_id)),
                 f"{store}/quarantine", partition_by=["batch_id"])
-    fresh = (valid_rows(batch.select(*PROFILE_COLUMNS), n_features).dropDuplicates()
-             .withColumn("bucket", _bucket(n_buckets)))
-    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    fresh_versions = fresh.select("sample_id", "cohort", "platform", "received_at", *features_fingerprint(), "bucket")
-    candidates = fresh
-    try:
-        old_versions = spark.read.parquet(f"{store}/versions").where(F.col("bucket").isin(touched))
-        old_latest = spark.read.parquet(f"{store}/latest").where(F.col("bucket").isin(touched))
-        fresh_versions = old_versions.select(*fresh_versions.columns).unionByName(fresh_versions)
-        candidates = old_latest.select(*PROFILE_COLUMNS, "bucket").unionByName(fresh)
-    except AnalysisException:
-        pass
-    versions = materialize(fresh_versions.dropDuplicates())
-    counts = versions.groupBy("sample_id").agg(F.count(F.lit(1)).alias("versions"))
-    per_sample = Window.partitionBy("sample_id")
-    latest = (candidates.withColumn("_t", F.max("received_at").over(per_sample))
-              .where(F.col("received_at") == F.col("_t")).drop("_t").dropDuplicates()
-              .withColumn("alone", F.count(F.lit(1)).over(per_sample) == 1)
-              .join(counts, "sample_id"))
-    latest = materialize(latest)
-    write_table(versions, f"{store}/versions", partition_by=["bucket"], cluster=True)
-    write_table(latest, f"{store}/latest", partition_by=["bucket"], cluster=True)
-
-
-def current_table(store: str, spark) -> DataFrame:
+    fresh = valid_rows(batch.select(*PROFILE_COLUMNS), n_features).select("*", *features_fingerprint())
+    write_table(fresh.select("sample_id", "received_at", *VERSION).distinct(), f"{store}/versions", mode="append")
+    write_table(_latest(fresh.withColumn("alone", F.lit(True))), f"{store}/latest", mode="append")
+
+
+def current_table(store: str, spark: SparkSession) -> DataFrame:
     """Per sample the latest valid row, unless its latest time holds two different rows."""
-    return (spark.read.parquet(f"{store}/latest").where(F.col("alone"))
-            .select(*PROFILE_COLUMNS, "versions"))
+    return _latest(spark.read.parquet(f"{store}/latest")).where("alone").select(*PROFILE_COLUMNS)
+
+
+def version_counts(store: str, spark: SparkSession) -> DataFrame:
+    """How many distinct valid rows each sample ever had."""
+    return (spark.read.parquet(f"{store}/versions").distinct()
+            .groupBy("sample_id").agg(F.count(F.lit(1)).alias("versions")))
+
+
+def compact_store(spark: SparkSession, store: str, into: str) -> None:
+    """Copy the store's samples to the new folder ``into``, which later batches can go to.
+
+    The old store stays as it is, with its quarantine; its owner decides when to remove it.
+    """
+    write_table(spark.read.parquet(f"{store}/versions").distinct(), f"{into}/versions", mode="errorifexists")
+    write_table(_latest(spark.read.parquet(f"{store}/latest")), f"{into}/latest", mode="errorifexists")
 
 
 def with_domains(current: DataFrame) -> DataFrame:

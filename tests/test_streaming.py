@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortshift.streaming import jobs as J
-from cohortshift.streaming.profile_store import current_table, merge_batch
+from cohortshift.streaming.profile_store import compact_store, current_table, merge_batch
 from cohortshift.sources.tables import read_expression_profiles
 from tests.oracle import assert_matches, duck
 
@@ -87,3 +87,32 @@ def test_a_later_delivery_of_old_rows_is_merged(spark, sf001, tmp_path):
         shutil.copy(part, live / "expression_profiles.parquet")
         got = J.upsert_sample_profiles(spark, str(live), str(tmp_path / "store"))
     assert_matches(got, duck(sf001), J.UPSERTED_SAMPLES_SQL, ["sample_id"])
+
+
+def test_a_merge_leaves_the_files_of_earlier_ones(spark, sf001, tmp_path):
+    """Also after a compaction, from which the next delivery goes on."""
+    staged, live = tmp_path / "staged", tmp_path / "live"
+    staged.mkdir()
+    live.mkdir()
+    shutil.copy(f"{sf001}/genes.parquet", live)
+    parts = _split_copy(f"{sf001}/expression_profiles.parquet", str(staged), "expression_profiles", 3)
+    store, compacted = tmp_path / "store", tmp_path / "compacted"
+
+    def files():
+        return {p: p.stat().st_mtime_ns for part in ("versions", "latest") for p in (store / part).glob("*.parquet")}
+
+    shutil.copy(parts[0], live)
+    J.upsert_sample_profiles(spark, str(live), str(store))
+    before = files()
+    shutil.copy(parts[1], live)
+    J.upsert_sample_profiles(spark, str(live), str(store))
+    after = files()
+    assert before.items() < after.items()
+
+    compact_store(spark, str(store), str(compacted))
+    latest = spark.read.parquet(str(compacted / "latest"))
+    assert latest.count() == latest.select("sample_id").distinct().count()
+    shutil.copy(parts[2], live)
+    got = J.upsert_sample_profiles(spark, str(live), str(compacted), str(store / "_progress"))
+    assert_matches(got, duck(sf001), J.UPSERTED_SAMPLES_SQL, ["sample_id"])
+    assert files() == after
