@@ -24,26 +24,32 @@ def quantile_buckets(df: DataFrame, group_cols: list[str], key: str, n_buckets:
     """Add ``out``: a bucket number non-decreasing in ``key`` within each group.
 
     Groups of at most ``rows_per_bucket`` rows are one bucket.  Larger groups
-    are cut at ``n_buckets - 1`` approximate quantiles of ``key`` (the bucket is
-    the number of cut points below the row's key), so buckets hold about equal
-    row counts whatever the distribution of ``key``; only those groups pay for
-    the quantile sketch.
+    are cut at ``n_buckets - 1`` quantiles of some of their keys (the bucket is
+    the number of cut points below the row's key).  A hash picks about 16 keys for
+    each bucket, so a group's sample is small however large the group is, and a
+    repeated task finds the same cut points.  They only decide how rows are
+    divided; every row is in a bucket.
     """
     keys = list(group_cols) or ["_all"]
     if not group_cols:
         df = df.withColumn("_all", F.lit(0))
     k = F.col(key).cast("double")
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    big = sizes.where(F.col("_n") > rows_per_bucket).select(*keys)
+    big = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_bucket)
+    picked = F.pmod(F.xxhash64(k), F.lit(1 << 40)) < F.lit(16.0 * n_buckets * (1 << 40)) / F.col("_n")
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = (df.join(big, keys, "left_semi").groupBy(*keys)
-              .agg(F.percentile_approx(k, probs, 10 * n_buckets).alias("_bounds")))
-    out_df = (df.join(bounds, keys, "left")
+    bounds = _join_groups(df, big, keys).where(picked).groupBy(*keys).agg(F.percentile(k, probs).alias("_bounds"))
+    out_df = (_join_groups(df, bounds, keys, "left")
               .withColumn(out, F.coalesce(F.size(F.filter("_bounds", lambda b: b < k)), F.lit(0)))
               .drop("_bounds"))
     return out_df.drop("_all") if not group_cols else out_df
 
 
+def _join_groups(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on group columns that may be null, which equality would drop."""
+    renamed = other.withColumnsRenamed({c: f"_{c}_key" for c in keys})
+    return df.join(renamed, [F.col(c).eqNullSafe(F.col(f"_{c}_key")) for c in keys], how).drop(*[f"_{c}_key" for c in keys])
+
+
 def running_sums(df: DataFrame, group_cols: list[str], bucket: str, order: list[Column],
                  values: dict[str, Column], bucket_descending: bool = False) -> DataFrame:
     """Inclusive running sums of ``values`` along ``order`` within each group.
@@ -62,11 +68,7 @@ def running_sums(df: DataFrame, group_cols: list[str], bucket: str, order: list[
         *[F.sum(n).over(whole).alias(f"{n}_group") for n in values])
     within = Window.partitionBy(*group_cols, bucket).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    # groups may be null, which equality would drop
-    keys = [*group_cols, bucket]
-    renamed = offsets.withColumnsRenamed({c: f"_{c}_key" for c in keys})
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}_key")) for c in keys]
-    out = df.join(renamed, same).drop(*[f"_{c}_key" for c in keys])
+    out = _join_groups(df, offsets, [*group_cols, bucket])
     for n, v in values.items():
         out = out.withColumn(n, F.col(f"_{n}_before") + F.sum(v).over(within)).drop(f"_{n}_before")
     return out

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortshift.functions import columns as C
 from cohortshift.operators import losses, metrics, profiles, splits
-from cohortshift.operators.ranking import hash_bucket, row_numbers
+from cohortshift.operators.ranking import hash_bucket, quantile_buckets, row_numbers
 
 
 def _ids(spark, n, prefix="X-"):
@@ -238,3 +238,15 @@ def test_clean_ids_keep_the_same_samples_as_full_rows(spark):
     kept = {r["sample_id"] for r in ids.collect()}
     # NaN is cleaned to NULL, and -0.0 equals 0.0, so those rows are copies
     assert kept == {"X-copies", "X-negzero", "X-nan", "X-later", "TCGA-AB-0001-01"}
+
+
+def test_large_groups_are_cut_into_even_buckets(spark):
+    """Also a group whose key is null; buckets follow the order of the key."""
+    rows = spark.range(40_000).select(F.when(F.col("id") % 4 == 0, "small").alias("g"), (F.col("id") * F.col("id")).alias("x"))
+    got = (quantile_buckets(rows, ["g"], "x", n_buckets=32, rows_per_bucket=10_000).groupBy("g", "_bucket")
+           .agg(F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).orderBy("low").collect())
+    large = [r for r in got if r["g"] is None]
+    assert [r["n"] for r in got if r["g"] == "small"] == [10_000]
+    assert len(large) == 32 and sum(r["n"] for r in large) == 30_000 and max(r["n"] for r in large) < 3_000
+    assert [r["_bucket"] for r in large] == list(range(32))
+    assert all(a["high"] < b["low"] for a, b in zip(large, large[1:], strict=False))
