@@ -137,6 +137,15 @@ def test_repeated_lines(spark):
     assert len(got) == len(rows)
 
 
+def test_repeated_long_lines(spark):
+    long, first, second = (" ".join(f"{w}{k}" for k in range(n)) for w, n in (("a", 51), ("b", 26), ("c", 25)))
+    short = " ".join(f"d{k}" for k in range(50))
+    rows = [(1, f"one\n{long}\ntwo\n{first}\n{second}\nthree\n{short}\nfour"), (2, f"five\n{long}\nsix\n{short}\nseven"),
+            (3, f"eight\n{first}\n{second}\nnine"), (4, long), (5, f"ten\n{first}\neleven"), (6, f"{long}\n\n{long}\ntwelve")]
+    got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (f"five\nsix\n{short}\nseven", 1), 3: ("eight\nnine", 2), 4: ("", 1), 5: (rows[4][1], 0), 6: ("\ntwelve", 2)}
+
+
 def test_secrets_and_masks(spark):
     # all credentials here are made up for the test
     own, shared = "Zx9Kq2Lm8Vb4Nc7Ty1Ws5Rd3Q", "Ab3Cd5Ef7Gh9Ij1Kl3Mn5Op7Qr"
