@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortshift.llm.scratch import Scratch, small_broadcast
 
 #: Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|textarea|iframe|svg|select|button|head|object|canvas"
+_SILENT = "script|style|noscript|template|textarea|iframe|svg|select|button|title|object|canvas"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SILENT})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<!\[CDATA\[.*?\]\]>"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>""", re.S | re.I)
@@ -23,8 +23,10 @@ _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'
 _HOLDERS = set("html body main article section div nav header footer aside form ul ol dl table tbody thead tr td th "
                "blockquote figure details fieldset".split())
 #: Elements that begin a new block of text without holding others.
-_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr figcaption caption summary address option title legend".split())
+_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr figcaption caption summary address option legend".split())
 _MAIN = {"article", "main"}
+#: Elements whose names describe the page and not their place in it.
+_PAGE = {"html", "body"}
 #: Elements and names that sites give to what surrounds the text.
 _ASIDE = set("nav footer aside form fieldset dialog menu".split())
 _NAMES = set(
@@ -32,28 +34,38 @@ _NAMES = set(
     "consent contentinfo cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter "
     "notice notification paywall popup promo promoted recommended related replies reply search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words that make a name say what a page has or lacks, as in has-header and no-sidebar.
+_STATES = set("no not has with without".split())
+#: Names of what holds a whole page.
+_WRAPPERS = set("page site wrapper layout root app".split())
 _NAME = re.compile(r"[a-z0-9]+")
 
 BLOCKS = "array<struct<node:bigint,role:int,hash:bigint,text:string>>"
 
 
+def _is_aside(named: str) -> bool:
+    return any(not _NAMES.isdisjoint(words) and _STATES.isdisjoint(words) for words in map(_NAME.findall, named.split()))
+
+
 def blocks_of(html: str | None) -> Iterator[tuple[int, int, int, str]]:
     """Blocks of text in page order: style node, role, hash of the text, text.
 
     The style node is the path of elements, with their classes, that hold the block.
     The role is -1 below an element that is named for what surrounds the text, 1 below
-    the page's article, else 0.  Character references are decoded, and white space is one space.
+    the page's article, else 0.  Names of the whole page, and a form around it, say nothing.
+    A main element is the page's text wherever it is, and an article is below a form or
+    an element that is also named as the page's wrapper.  Character references are decoded, and white space is one space.
     """
     if not html:
         return
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, node, role
+    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, True)]  # element, node, role, an article below is the page's
     leaf, parts, at = "", [], 0
 
     def block() -> Iterator[tuple[int, int, int, str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, node, role = stack[-1]
+            _, node, role, _ = stack[-1]
             yield xxhash.xxh64_intdigest(leaf, node) >> 1, role, xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1, text
 
     for token in _TOKEN.finditer(html):
@@ -75,12 +87,17 @@ def blocks_of(html: str | None) -> Iterator[tuple[int, int, int, str]]:
                         break
                 continue
             named = " ".join((m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(token[4])) if token[4] else ""
-            _, node, role = stack[-1]
-            if name in _ASIDE or (name == "header" and role < 1) or not _NAMES.isdisjoint(_NAME.findall(named)):
+            above, node, role, open_ = stack[-1]
+            around = name in _PAGE or (name == "form" and above in {"", *_PAGE})
+            if name == "main":
+                role, open_ = 1, True
+            elif not around and (name in _ASIDE or (name == "header" and role < 1) or _is_aside(named)):
+                # Inside an article, what is set apart stays apart.
+                open_ = open_ and role < 1 and (name == "form" or (name in {"div", "section"} and not _WRAPPERS.isdisjoint(named.split())))
                 role = -1
-            elif name in _MAIN and role == 0:
+            elif name == "article" and open_:
                 role = 1
-            stack.append((name, xxhash.xxh64_intdigest(f"{name} {named}", node), role))
+            stack.append((name, xxhash.xxh64_intdigest(f"{name} {named}", node), role, open_))
     parts.append(html[at:])
     yield from block()
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from cohortshift.llm.bpe import BpeTokenizer
 from cohortshift.llm.embeddings import linked_vectors
-from cohortshift.llm.html import main_text
+from cohortshift.llm.html import blocks_of, main_text
 from cohortshift.llm.jobs import tokenizer_path
 from cohortshift.llm.likelihood import Lattice, score_texts, with_whole_words
 from cohortshift.llm.lines import remove_repeated_lines
@@ -193,6 +193,24 @@ def test_main_text(spark):
     assert got == {1: "Head & tail\nOne bold line.\nTwo é.", 2: "", 3: "", 4: "no markup < at all", **{k: f"Own text {k}" for k in range(10, 20)}}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'><article><p>Text</p></article></body>",
+    "<body class='sidebar'><div class='sidebar'>Side</div><p>Text</p></body>",
+    "<div id='page' class='has-header'><div class='site-header'>Name</div><p>Text</p></div>",
+    "<div id='page' class='header'><article>Text</article></div>",
+    "<body><form action='/'><nav>Menu</nav><p>Text</p></form></body>",
+    "<body><div><form><article>Text</article></form></div></body>",
+    "<div class='menu'><main>Text<div class='comments'><article>Nice!</article></div></main></div>",
+    "<html><head><title>Name</title><meta charset=utf-8><body><p>Text</p>",
+    "<head><title>Name</title><p>Text</p>",
+    "<article>Text<form>Your mail<article>Offer</article></form></article><div class='related'><article>Other</article></div>",
+])
+def test_text_below_wrappers(page):
+    blocks = list(blocks_of(page))
+    best = max(role for _, role, _, _ in blocks)
+    assert best >= 0 and [text for _, role, _, text in blocks if role == best] == ["Text"]
+
+
 def test_lattice_sums_all_segmentations():
     pieces = [b"a", b"b", b"ab", b"ba", b"a ", b"b ", b"ab ", b"bab "]
     p = np.arange(1, 9) / 40
