@@ -207,8 +207,18 @@ def test_main_text(spark):
 ])
 def test_text_below_wrappers(page):
     blocks = list(blocks_of(page))
-    best = max(role for _, role, _, _ in blocks)
-    assert best >= 0 and [text for _, role, _, text in blocks if role == best] == ["Text"]
+    best = max(role for _, role, *_ in blocks)
+    assert best >= 0 and [text for _, role, *_, text in blocks if role == best] == ["Text"]
+
+
+def test_style_tree_inside_articles(spark):
+    notice = "<div class=x7><p>Write to us</p><p>each day</p></div><p class=y>Read more</p>"
+    cells = ["".join(f"<td>{'yes' if (k + j) % 3 else 'no'}</td>" for j in range(k)) for k in range(2, 12)]
+    rows = [(k, "http://h/", f"<article id=post-{k}><p>Own text {k}</p>{notice}<table><tr>{c}</tr></table></article>") for k, c in enumerate(cells)]
+    # Copies of one article, with adverts that differ, are no template.
+    rows += [(k, "http://i/", f"<div class=ad>{k}</div><p>Side {k}</p><article><p>One article</p></article>") for k in range(20, 30)]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {k: "\n".join([f"Own text {k}", *re.findall("yes|no", c)]) for k, c in enumerate(cells)} | dict.fromkeys(range(20, 30), "One article")
 
 
 def test_lattice_sums_all_segmentations():
