@@ -37,9 +37,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates; those without id or text stay."""
-    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
+    """Keep one row of each group of near-duplicates, that of the smallest id; texts without words stay.
+
+    Rows count by themselves, so of those that share an id or have none, one of each group stays, too.
+    """
+    rows = Scratch(spark, "near-stage").save(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = Scratch(spark, "near-groups").save(near_duplicates(rows, "__row").select("__row", "component_id"))
+    first = (groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row"))["__row"].alias("__row")))
+    gone = groups.select("__row").join(first, "__row", "left_anti")
+    return rows.join(gone, "__row", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from cohortshift.llm.packing import pack
 from cohortshift.llm.quality import judge_quality, signals
 from cohortshift.llm.secrets import find_secrets, masked
 from cohortshift.llm.warc import index_archives, read_records, write_archives
+from corpus_pipeline import near_dedup
 from pyspark.sql import functions as F
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, bands string"
@@ -81,6 +82,15 @@ def test_near_duplicates(docs, texts, words, percent, rows):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got if r["doc_id"] is not None)
 
 
+def test_one_document_of_each_group_stays(spark):
+    words = [f"w{k}" for k in range(200)]
+    text, edited, other = " ".join(words), " ".join([*words[:-1], "end"]), " ".join(words[::-1])
+    rows = [(7, text), (7, text), (3, text), (3, edited), (None, text), (None, other), (None, other), (9, "alone"), (9, "apart"), (5, None), (6, "")]
+    left = near_dedup(spark, spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), "").collect()
+    by = Counter(r["doc_id"] for r in left)
+    assert by == {3: 1, None: 1, 9: 2, 5: 1, 6: 1} and {r["text"] for r in left if r["doc_id"] is None} == {other}
+
+
 @pytest.mark.parametrize("block", [1024, 7])
 def test_linked_vectors(spark, block):
     rng = np.random.default_rng(1)
