@@ -83,7 +83,8 @@ RULES = [
     Rule("capitals", "s.n_upper > 0.3 * s.word_chars", "false"),
     Rule("word length", "s.word_chars not between 3 * s.n_words and 9 * s.n_words", "false"),
     Rule("words", "s.n_letter_words < 0.7 * s.n_words", "false"),
-    Rule("variety", "s.n_words between 50 and 5000 and s.n_distinct_words < 0.2 * s.n_words", "false"),
+    # New words get rarer as a text goes on: from 5,000 words on, the least number grows with the square root.
+    Rule("variety", "s.n_words >= 50 and s.n_distinct_words < least(0.2 * s.n_words, sqrt(200 * s.n_words))", "false"),
     Rule("prose", "false", "s.n_symbols <= 0.05 * s.n_words and s.n_upper < 0.15 * s.word_chars"
          " and s.n_repeat_words <= 0.3 * s.n_words and s.n_letter_words > 0.85 * s.n_words"
          " and s.word_chars between 3.5 * s.n_words and 7.5 * s.n_words"),

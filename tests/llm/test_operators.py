@@ -17,7 +17,7 @@ from cohortshift.llm.likelihood import Lattice, score_texts, with_whole_words
 from cohortshift.llm.lines import remove_repeated_lines
 from cohortshift.llm.minhash import Similarity, near_duplicates
 from cohortshift.llm.packing import pack
-from cohortshift.llm.quality import judge_quality, signals
+from cohortshift.llm.quality import RULES, SIGNALS, judge_quality, signals, votes
 from cohortshift.llm.secrets import find_secrets, masked
 from cohortshift.llm.warc import index_archives, read_records, write_archives
 from corpus_pipeline import near_dedup
@@ -183,6 +183,15 @@ def test_quality_counts_and_verdicts(spark, docs, texts):
         assert (r["s"]["n_words"], r["s"]["word_chars"], r["s"]["n_repeat_words"]) == (len(w), sum(map(len, w)), len(covered))
 
 
+@pytest.mark.parametrize("n", [4999, 5001, 200_000])
+def test_few_different_words_are_bad_at_every_length(spark, n):
+    rule = [r.name for r in RULES].index("variety")
+    rows = [(n, 300), (n, int(n**0.5 * 15))]
+    counts = F.struct(*[(F.col(s) if s in ("n_words", "n_distinct_words") else F.lit(0)).alias(s) for s in SIGNALS])
+    got = spark.createDataFrame(rows, "n_words bigint, n_distinct_words bigint").withColumn("s", counts).select(votes("s")[rule]).collect()
+    assert [r[0] for r in got] == [-1, 0]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "http://a/1", "<p>é</p>\r\n\r\n"), (1, "http://a/2", "<p>é</p>\r\n\r\n"), (2, None, None), (4, "u\r\nX: y", ""), (None, "http://b", "<p>é</p>\r\n\r\n"), (5, "v", "z" * 100_000)]
     write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(2), f"file://{tmp_path}/warc")
