@@ -100,7 +100,7 @@ def sequential_batches(df: DataFrame, by: list[str], order: list[str], size: int
     first = order[0]
     key = F.col(first).cast("long") if dict(df.dtypes)[first] == "timestamp" else F.col(first)
     keyed = df.withColumn("_key", key)
-    b = quantile_buckets(keyed, by, "_key", out="_ob")
+    b = quantile_buckets(keyed, by, "_key", out="_ob", row_cols=order[1:])
     r = row_numbers(b, list(by), "_ob", [F.col(c) for c in order])
     return r.withColumn("batch_id", F.floor((F.col("rn") - 1) / size).cast("bigint")).drop(
         "rn", "rn_group", "_key", "_ob")

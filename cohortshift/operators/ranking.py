@@ -10,6 +10,8 @@ the exact row number or running sum of the plain window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +22,15 @@ def hash_bucket(hex_key: str, hex_digits: int = 3) -> Column:
 
 
 def quantile_buckets(df: DataFrame, group_cols: list[str], key: str, n_buckets: int = 1024,
-                     out: str = "_bucket", rows_per_bucket: int = 4096) -> DataFrame:
+                     out: str = "_bucket", rows_per_bucket: int = 4096, row_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: a bucket number non-decreasing in ``key`` within each group.
 
     Groups of at most ``rows_per_bucket`` rows are one bucket.  Larger groups
     are cut at ``n_buckets - 1`` quantiles of some of their keys (the bucket is
     the number of cut points below the row's key).  A hash picks about 16 keys for
     each bucket, so a group's sample is small however large the group is, and a
-    repeated task finds the same cut points.  They only decide how rows are
+    repeated task finds the same cut points.  Where many rows share a key, ``row_cols``
+    must tell them apart, so that rows are picked and not all or none of a key.  They only decide how rows are
     divided; every row is in a bucket.
     """
     keys = list(group_cols) or ["_all"]
@@ -35,7 +38,7 @@ def quantile_buckets(df: DataFrame, group_cols: list[str], key: str, n_buckets:
         df = df.withColumn("_all", F.lit(0))
     k = F.col(key).cast("double")
     big = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_bucket)
-    picked = F.pmod(F.xxhash64(k), F.lit(1 << 40)) < F.lit(16.0 * n_buckets * (1 << 40)) / F.col("_n")
+    picked = F.pmod(F.xxhash64(k, *row_cols), F.lit(1 << 40)) < F.lit(16.0 * n_buckets * (1 << 40)) / F.col("_n")
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = _join_groups(df, big, keys).where(picked).groupBy(*keys).agg(F.percentile(k, probs).alias("_bounds"))
     out_df = (_join_groups(df, bounds, keys, "left")

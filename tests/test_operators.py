@@ -250,3 +250,9 @@ def test_large_groups_are_cut_into_even_buckets(spark):
     assert len(large) == 32 and sum(r["n"] for r in large) == 30_000 and max(r["n"] for r in large) < 3_000
     assert [r["_bucket"] for r in large] == list(range(32))
     assert all(a["high"] < b["low"] for a, b in zip(large, large[1:], strict=False))
+
+
+def test_large_groups_with_few_keys_are_cut_at_each_key(spark):
+    rows = spark.range(40_000).select("id", (F.col("id") % 20).alias("x"))
+    got = quantile_buckets(rows, [], "x", n_buckets=64, rows_per_bucket=10_000, row_cols=["id"]).groupBy("_bucket").count().collect()
+    assert [r["count"] for r in got] == [2000] * 20
