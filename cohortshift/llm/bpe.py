@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,11 +23,6 @@ _LETTERS = "".join(c for c in map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x130),
                    if unicodedata.category(c)[0] == "L")
 _NOT_PLAIN = re.compile(rf"[^\t-\r -~{_LETTERS}]|<\|")
 _PIECES = re.compile(rf"[{_LETTERS}]+|[0-9]|'(?:[stmd]|re|ve|ll)|\n|[^\s0-9{_LETTERS}]+")
-_SPACE = re.compile(r"[\t-\r ]+")
-#: Python takes these for white space, the split pattern doesn't.
-_CONTROL = re.compile(r"[\x1c-\x1f]")
-#: Runs looked up, and encoded if new, at a time.
-_TOGETHER = 500_000
 #: Stands before special tokens among the pieces; white space is in no other piece.
 _MARK = " "
 #: The split pattern that ``_PIECES`` follows.
@@ -42,14 +39,15 @@ def byte_letters() -> dict[int, str]:
 class PairIndexEncoder:
     """Encodes as the tokenizers library does with a word-end BPE file in its format.
 
-    Text is taken apart at white space, and each distinct run is encoded once and
-    remembered.  The new runs of a batch are encoded together: they are split into
-    pieces as the file's pattern says, and an index maps every pair of neighbouring symbols to all positions where it stands.  The lowest rank with
-    positions is applied at all of them at once, and the pairs that this makes join
-    the lists of their own ranks.
+    Text is taken apart at white space.  What a run between spaces is encoded to is
+    remembered, and so is each piece that the file's pattern splits runs into, so a
+    word is known with any punctuation.  The new pieces of a batch are encoded
+    together: an index maps every pair of neighbouring symbols to all positions where
+    it stands.  The lowest rank with positions is applied at all of them at once, and
+    the pairs that this makes join the lists of their own ranks.
     """
 
-    def __init__(self, spec: str, most_known: int = 400_000) -> None:
+    def __init__(self, spec: str, most_known: int = 400_000, most_pieces: int = 1_000_000) -> None:
         parts = json.loads(spec)
         model = parts["model"]
         if model.get("end_of_word_suffix") != _WORD_END or _SPLIT not in json.dumps(parts, ensure_ascii=False).replace("\\\\", "\\"):
@@ -70,14 +68,8 @@ class PairIndexEncoder:
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.tokens = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
-        self.most_known = most_known
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = _Numbers()
-        self.lengths = np.zeros(0, np.int64)
-        self.starts = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
+        self.runs = _Known(most_known)
+        self.pieces = _Known(most_pieces)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, -1 for those that are never merged."""
@@ -159,8 +151,22 @@ class PairIndexEncoder:
                         for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
         return out
 
-    def _learn(self, runs: list[str]) -> None:
-        """Encode runs that weren't seen before and append them to what is known."""
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces that weren't seen before, and how many each has."""
+        special = np.array([p[0] == _MARK for p in pieces], bool)
+        plain = [p.encode("utf-8", "surrogatepass") for p, other in zip(pieces, special.tolist(), strict=True) if not other]
+        lengths = np.ones(len(pieces), np.int64)
+        ids = np.zeros(0, np.int32)
+        if plain:
+            ids, lengths[~special] = self.merge(plain)
+        of_special = np.repeat(special, lengths)
+        all_ids = np.zeros(len(of_special), np.int32)
+        all_ids[of_special] = [self.special[p[1:]] for p, other in zip(pieces, special.tolist(), strict=True) if other]
+        all_ids[~of_special] = ids
+        return all_ids, lengths
+
+    def _encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of runs that weren't seen before, and how many each has."""
         text = "\n".join(runs)
         if _NOT_PLAIN.search(text):
             parts = []
@@ -170,53 +176,27 @@ class PairIndexEncoder:
         else:
             parts = _PIECES.findall(text.lower())
             parts.append("\n")
-        numbers = _Numbers({"\n": 0})
-        index = np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts))
-        pieces = list(numbers)
-        special = np.array([p[0] == _MARK for p in pieces])
-        special[0] = True
-        plain = [p.encode("utf-8", "surrogatepass") for p, other in zip(pieces, special.tolist(), strict=True) if not other]
-        lengths = np.ones(len(pieces), np.int64)
-        ids = np.zeros(0, np.int32)
-        if plain:
-            ids, lengths[~special] = self.merge(plain)
-        of_special = np.repeat(special, lengths)
-        all_ids = np.zeros(len(of_special), np.int32)
-        all_ids[of_special] = [self.special.get(p[1:], 0) for p, other in zip(pieces, special.tolist(), strict=True) if other]
-        all_ids[~of_special] = ids
-        starts = np.cumsum(lengths) - lengths
-        lengths[0] = 0  # the line end only parts the runs
-        new_lengths = np.diff(np.r_[0, np.cumsum(lengths[index])[index == 0]])
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(new_lengths) - new_lengths))
-        self.lengths = np.concatenate((self.lengths, new_lengths))
-        self.ids = np.concatenate((self.ids, _gather(all_ids, starts[index], lengths[index])))
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        index = np.fromiter(map(self.pieces.numbers.__getitem__, parts), np.int64, len(parts))
+        self.pieces.learn(self._encode_pieces)
+        line_end = self.pieces.numbers["\n"]
+        ids, lengths = self.pieces.ids_of(index[index != line_end])
+        counts = np.zeros(len(index), np.int64)
+        counts[index != line_end] = lengths
+        return ids, np.diff(np.r_[0, np.cumsum(counts)[index == line_end]])
+
+    def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text begins and ends; null is encoded as empty."""
-        ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        runs: list[str] = []
-        bounds = [0]
-        for text in texts:
-            if text:
-                runs += _SPACE.split(text) if _CONTROL.search(text) else text.split()
-            bounds.append(len(runs))
-            if len(runs) > _TOGETHER:
-                self._encode_runs(runs, bounds, ids, counts)
-                runs, bounds = [], [0]
-        self._encode_runs(runs, bounds, ids, counts)
-        return np.concatenate(ids), np.cumsum(np.concatenate(counts))
-
-    def _encode_runs(self, runs: list[str], bounds: list[int], ids: list, counts: list) -> None:
-        """Append the runs' ids, and how many there are between each two bounds."""
-        if len(self.known) > self.most_known:
-            self._forget()
-        seen = len(self.known)
-        index = np.fromiter(map(self.known.__getitem__, runs), np.int32, len(runs))
-        if len(self.known) > seen:
-            self._learn(list(islice(self.known, seen, None)))
-        lengths = self.lengths[index]
-        ids.append(_gather(self.ids, self.starts[index], lengths))
-        counts.append(np.diff(np.r_[0, np.cumsum(lengths)][np.array(bounds)]))
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        bounds = np.asarray(split.offsets)
+        runs = split.flatten().dictionary_encode()
+        self.pieces.make_room()
+        self.runs.make_room()
+        distinct = runs.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.fromiter(map(self.runs.numbers.__getitem__, distinct), np.int64, len(distinct))
+        self.runs.learn(self._encode_runs)
+        ids, lengths = self.runs.ids_of(numbers[np.asarray(runs.indices)])
+        return ids, np.r_[0, np.cumsum(lengths)][bounds - bounds[0]]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens as the vocabulary writes them, with spaces between."""
@@ -231,6 +211,39 @@ class _Numbers(dict):
         return value
 
 
+class _Known:
+    """Remembers the ids of strings; when full, all are forgotten at once."""
+
+    def __init__(self, most: int) -> None:
+        self.most = most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = _Numbers()
+        self.starts = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def make_room(self) -> None:
+        """Forget everything if it is too much; numbers given before are void then."""
+        if len(self.numbers) > self.most:
+            self._forget()
+
+    def learn(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        """Add the ids of all strings that got a number since the last time."""
+        new = list(islice(self.numbers, len(self.starts), None))
+        if new:
+            ids, lengths = encode(new)
+            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
+            self.lengths = np.concatenate((self.lengths, lengths))
+            self.ids = np.concatenate((self.ids, ids))
+
+    def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered strings in a row, and how many each has."""
+        lengths = self.lengths[numbers]
+        return _gather(self.ids, self.starts[numbers], lengths), lengths
+
+
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """values[start:start + length] for each start, in a row."""
     ends = np.cumsum(lengths)
@@ -258,7 +271,7 @@ class BpeTokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            ids, bounds = encoder(spec.value).encode(texts.to_pylist())
+            ids, bounds = encoder(spec.value).encode(texts)
             return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
 
         return encode_texts(text)

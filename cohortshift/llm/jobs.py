@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortshift.llm.alignment import align_tokens
+from cohortshift.llm.bestfit import pack_whole
 from cohortshift.llm.bpe import BpeTokenizer
+from cohortshift.llm.divergence import source_divergence
 from cohortshift.llm.embeddings import linked_vectors
 from cohortshift.llm.html import main_text
 from cohortshift.llm.likelihood import score_texts
@@ -27,9 +30,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The word-end BPE file in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A file, by default the word-end BPE one, in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +109,21 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a subword model and a word model."""
     return score_texts(_table(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common the overlapping pairs are."""
+    aligned = align_tokens(spark, _table(spark, tables_dir, "documents"), tokenizer_path(name="byte_bpe_50k.json"),
+                           tokenizer_path(name="piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def whole_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in as few sequences of 2,048 tokens as possible, with a checksum of its ids."""
+    pieces = pack_whole(_table(spark, tables_dir, "documents"), BpeTokenizer(spark, tokenizer_path()))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the words that each favours."""
+    return source_divergence(_table(spark, tables_dir, "documents"))

@@ -25,7 +25,7 @@ def token_table(docs: DataFrame, tokenizer: BpeTokenizer, end_id: int, scratch:
         for batch in batches:
             code = encoder(spec.value)
             small = np.uint16 if len(code.tokens) <= 2**16 else np.uint32
-            ids, bounds = code.encode(batch.column(2).to_pylist())
+            ids, bounds = code.encode(batch.column(2))
             counts = np.diff(bounds) + 1
             ends = np.cumsum(counts)
             out = np.full(ends[-1] if len(ends) else 0, end_id, small)
