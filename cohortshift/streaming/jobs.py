@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortshift.operators.profiles import feature_count
+from cohortshift.functions.columns import TARGET_PREFIX, entity_key
+from cohortshift.operators.profiles import PROFILE_COLUMNS, feature_count, features_fingerprint, valid_rows
+from cohortshift.operators.response_models import score_all
+from cohortshift.plans.response_models import fit_response_models
 from cohortshift.plans.tables import CLEAN_SAMPLES_CTE
 from cohortshift.session import work_path
+from cohortshift.sources.models import load_models
 from cohortshift.sources.sinks import write_table
 from cohortshift.sources.tables import (
     EXPRESSION_PROFILES_SCHEMA, TRAINING_LOG_SCHEMA, read_genes,
 )
-from cohortshift.streaming.profile_store import current_table, merge_batch, version_counts, with_domains
+from cohortshift.streaming.profile_store import current_table, latest_versions, merge_batch, version_counts, with_domains
 
 LINE_KEY = ["run_id", "fold", "phase", "epoch", "split"]
 
@@ -92,6 +96,37 @@ def upsert_sample_profiles(spark: SparkSession, tables_dir: str, store: str | No
     return current_table(store, spark).select("sample_id", "cohort", "platform", "received_at", "features")
 
 
+def run_score_stream(spark: SparkSession, source_dir: str, genes: DataFrame, models: str, checkpoint: str, out: str,
+                     tasks: list[str] | None = None) -> DataFrame:
+    """Score every available patient sample with the models stored at ``models``, resuming from ``checkpoint``.
+
+    Each batch appends the scores of the latest version of its samples to ``out``, so a repeated batch changes nothing.
+    Returns the scores of each sample's latest version: task, sample_id, entity_id, received_at, score.
+    """
+    stored = load_models(spark, models, genes, tasks)
+    names = F.array(*map(F.lit, stored)).cast("array<string>")
+    n_features = feature_count(genes)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        fresh = valid_rows(batch.select(*PROFILE_COLUMNS).where(F.col("sample_id").startswith(TARGET_PREFIX)), n_features)
+        latest = latest_versions(fresh.select("*", *features_fingerprint()).withColumn("alone", F.lit(True)))
+        write_table(score_all(latest, list(stored.values())), out, mode="append")
+
+    stream = table_stream(spark, source_dir, "expression_profiles", EXPRESSION_PROFILES_SCHEMA)
+    q = (stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    current = latest_versions(spark.read.parquet(out), "scores").where("alone")
+    return (current.select("sample_id", "received_at", F.explode(F.arrays_zip(names.alias("task"), F.col("scores").alias("score"))).alias("x"))
+            .select("x.task", "sample_id", entity_key("sample_id").alias("entity_id"), "received_at", "x.score"))
+
+
+def stream_patient_scores(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Fit and store response models, then score all patient samples as a stream with the stored models alone."""
+    base = out or work_path(spark, "patient_scores")
+    fit_response_models(spark, tables_dir, base)
+    return run_score_stream(spark, tables_dir, read_genes(spark, tables_dir), f"{base}/models", f"{base}/checkpoint", f"{base}/scores")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, study tables as views under their names) for the final
 # state of each job once every file has been processed.

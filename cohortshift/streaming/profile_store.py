@@ -29,17 +29,20 @@ from cohortshift.sources.sinks import write_table
 VERSION = ["cohort", "platform", "_h1", "_h2"]
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """Per sample the largest version at its latest time; ``alone`` if there is no other at that time."""
+def latest_versions(rows: DataFrame, carried: str = "features") -> DataFrame:
+    """Per sample the largest version at its latest time; ``alone`` if there is no other at that time.
+
+    ``carried`` is a column that follows from the version.
+    """
     t = F.col("received_at")
     ends = rows.where(t.isNotNull()).groupBy("sample_id").agg(
-        F.max(F.struct(t.alias("t"), *VERSION, "features")).alias("hi"),
+        F.max(F.struct(t.alias("t"), *VERSION, carried)).alias("hi"),
         F.min(F.struct((-F.unix_micros(t)).alias("t"), "alone", *VERSION)).alias("lo"))
     alone = F.col("lo.alone")
     for c in VERSION:
         alone = alone & F.col(f"hi.{c}").eqNullSafe(F.col(f"lo.{c}"))
     return ends.select("sample_id", F.col("hi.t").alias("received_at"), *[f"hi.{c}" for c in VERSION],
-                       "hi.features", alone.alias("alone"))
+                       f"hi.{carried}", alone.alias("alone"))
 
 
 def merge_batch(batch: DataFrame, store: str, n_features: int, batch_id: int) -> None:
@@ -48,12 +51,12 @@ def merge_batch(batch: DataFrame, store: str, n_features: int, batch_id: int) ->
                 f"{store}/quarantine", partition_by=["batch_id"])
     fresh = valid_rows(batch.select(*PROFILE_COLUMNS), n_features).select("*", *features_fingerprint())
     write_table(fresh.select("sample_id", "received_at", *VERSION).distinct(), f"{store}/versions", mode="append")
-    write_table(_latest(fresh.withColumn("alone", F.lit(True))), f"{store}/latest", mode="append")
+    write_table(latest_versions(fresh.withColumn("alone", F.lit(True))), f"{store}/latest", mode="append")
 
 
 def current_table(store: str, spark: SparkSession) -> DataFrame:
     """Per sample the latest valid row, unless its latest time holds two different rows."""
-    return _latest(spark.read.parquet(f"{store}/latest")).where("alone").select(*PROFILE_COLUMNS)
+    return latest_versions(spark.read.parquet(f"{store}/latest")).where("alone").select(*PROFILE_COLUMNS)
 
 
 def version_counts(store: str, spark: SparkSession) -> DataFrame:
@@ -68,7 +71,7 @@ def compact_store(spark: SparkSession, store: str, into: str) -> None:
     The old store stays as it is, with its quarantine; its owner decides when to remove it.
     """
     write_table(spark.read.parquet(f"{store}/versions").distinct(), f"{into}/versions", mode="errorifexists")
-    write_table(_latest(spark.read.parquet(f"{store}/latest")), f"{into}/latest", mode="errorifexists")
+    write_table(latest_versions(spark.read.parquet(f"{store}/latest")), f"{into}/latest", mode="errorifexists")
 
 
 def with_domains(current: DataFrame) -> DataFrame:
