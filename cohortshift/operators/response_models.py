@@ -25,6 +25,14 @@ class ResponseModel:
     means: np.ndarray
 
 
+def solved(task: str, products: np.ndarray, means: np.ndarray, penalty: float) -> ResponseModel:
+    """The model of one cohort for a single penalty from its products (see ``cross_products``)."""
+    n, total, mean_label = products[-1, -1], products[:-2, -1], products[-2, -1] / products[-1, -1]
+    spread = products[:-2, :-2] - np.outer(total, total) / n + penalty * np.eye(len(total))
+    weights = np.linalg.solve(spread, products[:-2, -2] - total * mean_label)
+    return ResponseModel(task, penalty, round(n), mean_label - weights @ (means + total / n), weights, means)
+
+
 class PenaltyPath:
     """The models of one cohort for any penalty, from a single decomposition of its products."""
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortshift.functions.columns import normalize_cohort
-from cohortshift.operators import labels, metrics, profiles
+from cohortshift.operators import labels, metrics, profiles, splits
 from cohortshift.operators.moments import covariance, cross_products, gene_means, scores, value_counts
-from cohortshift.operators.response_models import PenaltyPath, fit_cohorts
+from cohortshift.operators.response_models import PenaltyPath, fit_cohorts, score_all, solved
 from cohortshift.plans.screening import STUDY_TASKS
 from cohortshift.plans.tables import StudyTables
 from cohortshift.session import work_path
-from cohortshift.sources.models import save_models
-from cohortshift.sources.sinks import write_table
+from cohortshift.sources.models import load_models, save_models
+from cohortshift.sources.sinks import publish_run, read_published, write_table
 
 PENALTIES = (10.0, 100.0, 1000.0, 10000.0, 100000.0)
 
@@ -111,6 +111,68 @@ def response_by_cancer_type(spark: SparkSession, tables_dir: str, tasks: list[st
         F.when(enough, F.sqrt(squared_error("P", "pos") + squared_error("N", "neg"))).alias("se"), "all_auroc")
 
 
+def write_predictions(spark: SparkSession, tables_dir: str, tasks: list[str] | None = None, k: int = 5, seed: int = 2025,
+                      penalty: float = 1000.0, out: str | None = None) -> DataFrame:
+    """Publish every patient's score from each fold's model: task, fold, entity_id, label, mask, score.
+
+    A fold's model learns from the other folds of the task's xenografts.  The products of each fold
+    are taken in one pass, and a model's are those of all folds less its own, so the
+    data are read as often for many folds as for few.  All patients are scored; mask tells who has a label.
+    Tasks of which no class has k xenografts and folds without both classes to learn from have no rows.
+    A rerun replaces the published predictions as a whole (``read_published``).
+    """
+    t = StudyTables(spark, tables_dir)
+    path = out or work_path(spark, "predictions")
+    tasks = tasks or STUDY_TASKS
+    work = work_path(spark, "folds")
+    cohorts = source_cohorts(t, tasks, f"{work}/cohorts")
+    own = splits.large_enough(cohorts.select("task", "entity_id", "label"), ["task"], k=k)
+    folds = splits.stratified_kfold(own, "entity_id", "label", k, seed, group_cols=["task"]).select("task", "entity_id", "fold")
+    dealt = cohorts.join(folds, ["task", "entity_id"]).withColumn("part", F.concat_ws("/", "task", "fold"))
+    means = gene_means(dealt, "task")
+    products = cross_products(dealt, "part", {f"{task}/{fold}": m for task, m in means.items() for fold in range(k)}, label="label")
+    weights, rows = {}, []
+    for task, mean in means.items():
+        own = {fold: products[f"{task}/{fold}"] for fold in range(k) if f"{task}/{fold}" in products}
+        total = sum(own.values())
+        models = []
+        for fold in range(k):
+            rest = total - own.get(fold, 0)
+            if 0.5 < rest[-2, -1] < rest[-1, -1] - 0.5:  # responders among all others
+                rows.append((task, len(models), fold))
+                models.append(solved(task, rest, mean, penalty))
+        if models:
+            weights[task] = np.array([m.intercept for m in models]), np.stack([m.weights for m in models]), mean
+    write_table(profiles.collapse_replicates(profiles.clean_samples(t.profiles, t.n_features, ("target",))).select("entity_id", "features"), f"{work}/patients")
+    patients = spark.read.parquet(f"{work}/patients").withColumn("task", F.explode(F.array(*map(F.lit, tasks))))
+    found = scores(patients, weights).select("task", "entity_id", F.posexplode("scores").alias("k", "score"))
+    known = labels.patient_labels(t.responses).select("task", "entity_id", "label")
+    published = (found.join(F.broadcast(spark.createDataFrame(rows, "task string, k int, fold int")), ["task", "k"])  # a row per fold
+                 .join(known, ["task", "entity_id"], "left")
+                 .select("task", "fold", "entity_id", "label", F.col("label").isNotNull().cast("int").alias("mask"), "score"))
+    publish_run(published, path)
+    return read_published(spark, path)
+
+
+def predict_response(spark: SparkSession, tables_dir: str, models: str | None = None, tasks: list[str] | None = None) -> DataFrame:
+    """Score every clean sample of both domains with stored models: task, sample_id, domain, score.
+
+    ``models`` is where ``tune_response_models`` or ``fit_response_models`` stored them; without it they are
+    fitted and stored first.  Missing models and other genes are errors.
+    """
+    t = StudyTables(spark, tables_dir)
+    if models is None:
+        path = work_path(spark, "response-models")
+        fit_response_models(spark, tables_dir, path, tasks)
+        models = f"{path}/models"
+    stored = load_models(spark, models, t.genes)
+    names = F.array(*map(F.lit, stored)).cast("array<string>")
+    samples = profiles.clean_samples(t.profiles, t.n_features).select("sample_id", "domain", "features")
+    scored = score_all(samples, list(stored.values())).select(
+        "sample_id", "domain", F.explode(F.arrays_zip(names.alias("task"), F.col("scores").alias("score"))).alias("x"))
+    return scored.select("x.task", "sample_id", "domain", "x.score")
+
+
 def _root(matrix: np.ndarray, power: float) -> np.ndarray:
     """The symmetric root of a positive definite matrix."""
     values, axes = np.linalg.eigh(matrix)

@@ -66,11 +66,16 @@ def expand_folds(spark: SparkSession, tables_dir: str, task: str = "cetuximab",
 
 def cohort_counts(spark: SparkSession, tables_dir: str, tasks: list[str] | None = None, k: int = 5,
                   seed: int = 2025) -> DataFrame:
-    """Train, validation and test sizes and positives per task and fold, all tasks in one plan."""
+    """Train, validation and test sizes and positives per task and fold, all tasks in one plan.
+
+    Tasks of which no class has k xenografts are left out.
+    """
     t = StudyTables(spark, tables_dir)
     tasks = tasks or STUDY_TASKS
-    folds = splits.stratified_kfold(source_models(t, tasks), "entity_id", "label", k, seed, group_cols=["task"])
-    layout = splits.expand_folds(folds, target_patients(t, tasks), k, group_cols=["task"])
+    models = splits.large_enough(source_models(t, tasks), ["task"], k=k)
+    folds = splits.stratified_kfold(models, "entity_id", "label", k, seed, group_cols=["task"])
+    patients = target_patients(t, tasks).join(folds.select("task").distinct(), "task", "left_semi")
+    layout = splits.expand_folds(folds, patients, k, group_cols=["task"])
     return (layout.groupBy("task", "fold", "split")
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives")))
 

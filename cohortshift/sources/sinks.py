@@ -12,7 +12,10 @@ rows over several tasks and merges small ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -30,3 +33,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return path
+
+
+def publish_run(df: DataFrame, path: str) -> str:
+    """Write a run's whole result to a folder of its own below ``path``, then name that run the current one.
+
+    Readers see the result before or the one after, never a mixture: a stopped run is not named, and
+    a run with fewer partitions leaves none of the last one's to be read.  Earlier runs stay.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}/runs/{run}")
+    named = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("published_at"))
+    named.write.mode("append").parquet(f"{path}/published")
+    return run
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The result of the run that was published last."""
+    last = spark.read.parquet(f"{path}/published").agg(F.max_by("run", F.struct("published_at", "run"))).first()[0]
+    return spark.read.parquet(f"{path}/runs/{last}")
