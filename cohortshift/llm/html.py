@@ -40,11 +40,12 @@ _STATES = set("no not has with without".split())
 _WRAPPERS = set("page site wrapper layout root app".split())
 _NAME = re.compile(r"[a-z0-9]+")
 _NUMBER = re.compile(r"[0-9]+")
+_LAST_NUMBER = re.compile(r"[-_]?[0-9]+$")
 
 #: Share of a node's importance that is left to its content for each block it has on a page.
 _CONTENT_SHARE = 0.9
 
-BLOCKS = "array<struct<node:bigint,role:int,hash:bigint,layout:int,text:string>>"
+BLOCKS = "array<struct<node:bigint,role:int,hash:bigint,layout:bigint,text:string>>"
 
 
 def _named(attributes: str | None) -> str:
@@ -52,7 +53,10 @@ def _named(attributes: str | None) -> str:
     return " ".join((m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)) if attributes else ""
 
 
-def _is_aside(named: str) -> bool:
+def _is_aside(named: str, whole: bool = False) -> bool:
+    """Whether a name, or with ``whole`` a name without its number, says that this surrounds the text."""
+    if whole:
+        return not _NAMES.isdisjoint(_LAST_NUMBER.sub("", name) for name in named.split())
     return any(not _NAMES.isdisjoint(words) and _STATES.isdisjoint(words) for words in map(_NAME.findall, named.split()))
 
 
@@ -64,7 +68,8 @@ def blocks_of(html: str | None) -> Iterator[tuple[int, int, int, str, str]]:
     The role is -1 below an element that is named for what surrounds the text, 1 below
     the page's article, else 0.  Names of the whole page, and a form around it, say nothing.
     A main element is the page's text wherever it is, and an article is below a form or
-    an element that is also named as the page's wrapper.  Character references are decoded, and white space is one space.
+    an element that is also named as the page's wrapper.  An article's names count only as a whole, as parts of them
+    are often its categories.  Character references are decoded, and white space is one space.
     """
     if not html:
         return
@@ -103,7 +108,7 @@ def blocks_of(html: str | None) -> Iterator[tuple[int, int, int, str, str]]:
             around = name in _PAGE or (name == "form" and above in {"", *_PAGE})
             if name == "main":
                 role, open_ = 1, True
-            elif not around and (name in _ASIDE or (name == "header" and role < 1) or _is_aside(named)):
+            elif not around and (name in _ASIDE or (name == "header" and role < 1) or _is_aside(named, name == "article")):
                 # Inside an article, what is set apart stays apart.
                 open_ = open_ and role < 1 and (name == "form" or (name in {"div", "section"} and not _WRAPPERS.isdisjoint(named.split())))
                 role = -1
@@ -118,19 +123,19 @@ def blocks_of(html: str | None) -> Iterator[tuple[int, int, int, str, str]]:
 
 
 def _blocks(html: Column) -> Column:
-    """The page's blocks; ``layout`` is a hash of what all blocks of a node look like on the page, with their number in its last byte."""
+    """The page's blocks; ``layout`` is a hash of what all blocks of a node look like on the page, with their number in its last 32 bits."""
 
     def rows(page: str | None) -> list[dict]:
         blocks = list(blocks_of(page))
         layouts: dict[int, list[str]] = {}
         for node, _, _, layout, _ in blocks:
             layouts.setdefault(node, []).append(layout)
-        hashes = {node: xxhash.xxh32_intdigest("\n".join(x)) >> 9 << 8 | min(len(x), 255) for node, x in layouts.items()}
+        hashes = {node: xxhash.xxh32_intdigest("\n".join(x)) >> 1 << 32 | len(x) for node, x in layouts.items()}
         return [{"node": node, "role": role, "hash": hash_, "layout": hashes[node], "text": text} for node, role, hash_, _, text in blocks]
 
     @F.arrow_udf(BLOCKS)
     def parse(pages: pa.Array) -> pa.Array:
-        type_ = pa.list_(pa.struct([("node", pa.int64()), ("role", pa.int32()), ("hash", pa.int64()), ("layout", pa.int32()), ("text", pa.string())]))
+        type_ = pa.list_(pa.struct([("node", pa.int64()), ("role", pa.int32()), ("hash", pa.int64()), ("layout", pa.int64()), ("text", pa.string())]))
         return pa.array([rows(page.as_py()) for page in pages], type_)
 
     return parse(html)
@@ -144,14 +149,14 @@ def _dull_nodes(parsed: DataFrame, least_importance: float, least_pages: int) ->
     pages = (parsed.select("host", own.alias("own")).where(F.size("own") > 0)
              .select("host", F.xxhash64(F.col("own.hash")).alias("page"), F.array_distinct(F.concat(
                  F.transform("own", lambda b: F.struct(b["node"].alias("node"), F.lit(True).alias("is_text"), b["hash"].alias("value"))),
-                 F.transform("own", lambda b: F.struct(b["node"].alias("node"), F.lit(False).alias("is_text"), b["layout"].cast("bigint").alias("value")))
+                 F.transform("own", lambda b: F.struct(b["node"].alias("node"), F.lit(False).alias("is_text"), b["layout"].alias("value")))
              )).alias("seen")).dropDuplicates(["host", "page"]))
     counts = pages.select("host", F.inline("seen")).groupBy("host", "node", "is_text", "value").agg(F.count("*").alias("n"))
     total = lambda what, x: F.sum(F.when(what, x).otherwise(0))
     text, same = F.col("is_text"), F.col("n") * F.log("n")
     nodes = counts.groupBy("host", "node").agg(
         total(~text, F.col("n")).alias("pages"), total(~text, same).alias("same_layout"),
-        total(~text, F.col("n") * F.col("value").bitwiseAND(255)).alias("blocks"),
+        total(~text, F.col("n") * F.col("value").bitwiseAND(F.lit(2**32 - 1))).alias("blocks"),
         total(text, F.col("n")).alias("texts"), total(text, same).alias("same_text")).where(F.col("pages") >= max(least_pages, 2))
     layout = 1 - F.col("same_layout") / (F.col("pages") * F.log("pages"))
     content = 1 - F.col("same_text") / (F.col("texts") * F.log("pages"))

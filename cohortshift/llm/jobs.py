@@ -38,8 +38,8 @@ def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document and whether to keep it."""
     docs = _table(spark, tables_dir, "documents")
-    measured = Scratch(spark, "quality").save(docs.select("doc_id", signals("text").alias("signals")))
-    return judge_quality(measured).select(
+    measured = Scratch(spark, "quality").save(docs.select("doc_id", "lang", signals("text").alias("signals")))
+    return judge_quality(measured, lang_col="lang").select(
         "doc_id", *[f"signals.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         "base_failed", "kept", "p_good")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortshift.llm.scratch import Scratch
 
-_ID, _TEXT, _KEY, _GONE, _LINES, _KEPT = "__id", "__text", "__key", "__gone", "__lines", "__kept"
+_ID, _TEXT, _KEY, _GONE, _OWN, _LINES, _KEPT = "__id", "__text", "__key", "__gone", "__own", "__lines", "__kept"
 _BLANK = " \t\n\x0b\x0c\r"
 
 
@@ -53,7 +53,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Drop lines that lie in a run of ``size`` lines, or of over ``most_words`` words, seen earlier in the corpus.
 
     Runs are of whole lines and overlap: one starts at every line.  The first occurrence, by id and then by place,
-    stays; the lines that any later occurrence covers go.  A text of fewer lines is one
+    stays; the lines that any later occurrence covers go.  Where a text repeats a run of its own, the first
+    one stays whole, even if later ones overlap it: of four equal lines three stay.  A text of fewer lines is one
     run, so a later copy of it loses all its lines.  Lines without a word are alike, and
     runs of nothing else are left alone.
 
@@ -67,12 +68,18 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines = F.col(_LINES)
     named = F.concat(_windows(lines, size), *[_long_runs(lines, n, most_words) for n in range(1, size)])
     runs = scratch.save(rows.select(_ID, _KEY, F.inline(F.filter(named, lambda run: run.isNotNull()))))
-    place = F.struct(_ID, _KEY, "place")
+    place = F.struct(_ID, _KEY, "place", "upto")
     first = (runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
              .select("a", "b", "first"))
+    own = (F.col(f"first.{_ID}") == F.col(_ID)) & (F.col(f"first.{_KEY}") == F.col(_KEY))
     later = (runs.join(first, ["a", "b"]).where(place != F.col("first"))
-             .groupBy(_ID, F.col(_KEY).alias(_KEY + "2")).agg(F.collect_set(F.struct("place", "upto")).alias(_GONE)))
-    covered = F.flatten(F.transform(_GONE, lambda run: F.sequence(run["place"], run["upto"])))
+             .groupBy(_ID, F.col(_KEY).alias(_KEY + "2")).agg(F.collect_set(F.struct("place", "upto")).alias(_GONE),
+                                                                   F.collect_set(F.when(own, F.struct("first.place", "first.upto"))).alias(_OWN)))
+
+    def lines_of(runs: str) -> Column:
+        return F.flatten(F.transform(runs, lambda run: F.sequence(run["place"], run["upto"])))
+
+    covered = F.array_except(lines_of(_GONE), lines_of(_OWN))
     changed = F.col(_GONE).isNotNull()
     # Each step is a column of its own, so that a text is split once and not for every line.
     joined = (docs.withColumn(_KEY, F.xxhash64(text_col))

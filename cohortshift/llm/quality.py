@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortshift.llm.scratch import Scratch, small_broadcast
 from cohortshift.llm.words import WordHashes, window_hashes, words_of
 
 _SYMBOLS = b"#*$%&|<>"
@@ -74,29 +75,36 @@ class Rule(NamedTuple):
     good: str
 
 
-#: Conditions on the counts of one text, named s.  Most rules know one kind of junk and say nothing
+#: Conditions on the counts of one text, named s, and the length of words that is typical of its language.  Most rules know one kind of junk and say nothing
 #: about texts without it; only ``prose`` looks at everything and can speak for a text.
 RULES = [
     Rule("symbols", "s.n_symbols > 0.1 * s.n_words", "false"),
     Rule("repeats", "s.n_repeat_words >= 40 and s.n_repeat_words > 0.2 * s.n_words", "false"),
     Rule("lines", "s.n_dup_lines >= 3 and 20 * s.n_dup_lines > s.n_words", "false"),
     Rule("capitals", "s.n_upper > 0.3 * s.word_chars", "false"),
-    Rule("word length", "s.word_chars not between 3 * s.n_words and 9 * s.n_words", "false"),
+    Rule("word length", "s.word_chars not between 0.55 * typical * s.n_words and 1.75 * typical * s.n_words", "false"),
     Rule("words", "s.n_letter_words < 0.7 * s.n_words", "false"),
     # New words get rarer as a text goes on: from 5,000 words on, the least number grows with the square root.
     Rule("variety", "s.n_words >= 50 and s.n_distinct_words < least(0.2 * s.n_words, sqrt(200 * s.n_words))", "false"),
     Rule("prose", "false", "s.n_symbols <= 0.05 * s.n_words and s.n_upper < 0.15 * s.word_chars"
          " and s.n_repeat_words <= 0.3 * s.n_words and s.n_letter_words > 0.85 * s.n_words"
-         " and s.word_chars between 3.5 * s.n_words and 7.5 * s.n_words"),
+         " and s.word_chars between 0.65 * typical * s.n_words and 1.45 * typical * s.n_words"),
 ]
 
 
-def votes(counts: Column | str, rules: Sequence[Rule] = RULES) -> Column:
-    """The rules' votes on a struct of ``SIGNALS``, as array<tinyint> in their order."""
+#: Characters in a word of English prose, on average.
+_TYPICAL = "5.2D"
+
+
+def votes(counts: Column | str, rules: Sequence[Rule] = RULES, typical: str = _TYPICAL) -> Column:
+    """The rules' votes on a struct of ``SIGNALS``, as array<tinyint> in their order.
+
+    ``typical`` is an SQL expression of how long a word is in the text's language.
+    """
     name = counts if isinstance(counts, str) else "s"
 
     def vote(rule: Rule) -> Column:
-        bad, good = (F.expr(x.replace("s.n_", f"{name}.n_").replace("s.word_", f"{name}.word_")) for x in (rule.bad, rule.good))
+        bad, good = (F.expr(x.replace("s.n_", f"{name}.n_").replace("s.word_", f"{name}.word_").replace("typical", typical)) for x in (rule.bad, rule.good))
         return F.when(bad, -1).when(good, 1).otherwise(0).cast("tinyint")
 
     return F.array(*map(vote, rules))
@@ -136,22 +144,32 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, prior: float = 0.85, accu
 
 
 def judge_quality(measured: DataFrame, counts_col: str = "signals", rules: Sequence[Rule] = RULES,
-                  least: float = 0.5) -> DataFrame:
+                  least: float = 0.5, lang_col: str | None = None) -> DataFrame:
     """Add p_good, base_failed and kept to rows that have a struct of ``signals``.
 
     The corpus's votes are counted by pattern, of which there are at most three to the power of
     the number of rules; the estimate runs on these counts.  base_failed: under 20 words, or over
     30 % of the words in repeated runs of eight.  kept: p_good of ``least`` or more, and not base_failed.
+    With ``lang_col`` the length of words is judged by the median of the texts in the same language (null is one, too),
+    as words are short in some languages and long in others; without it, by English.
+    The three new columns must not be there yet.
     """
     spark = measured.sparkSession
-    voted = measured.withColumn("votes", votes(counts_col, rules))
-    patterns = voted.where(f"{counts_col}.n_words >= 20").groupBy("votes").count().collect()
-    patterns.sort(key=lambda r: tuple(r["votes"]))
-    cast = np.array([list(r["votes"]) for r in patterns], np.int64).reshape(-1, len(rules))
+    typical, columns = _TYPICAL, measured.columns
+    if lang_col:
+        lengths = (measured.where(f"{counts_col}.n_words >= 20").groupBy(F.col(f"`{lang_col}`").alias("__lang"))
+                   .agg(F.expr(f"percentile_approx({counts_col}.word_chars / {counts_col}.n_words, 0.5)").alias("__typical")))
+        lengths = small_broadcast(Scratch(spark, "word-lengths").save(lengths))
+        measured = measured.join(lengths, F.col(f"`{lang_col}`").eqNullSafe(F.col("__lang")), "left")
+        typical = f"coalesce(__typical, {_TYPICAL})"
+    voted = measured.withColumn("__votes", votes(counts_col, rules, typical)).select(*[f"`{c}`" for c in columns], "__votes")
+    patterns = voted.where(f"{counts_col}.n_words >= 20").groupBy("__votes").count().collect()
+    patterns.sort(key=lambda r: tuple(r["__votes"]))
+    cast = np.array([list(r["__votes"]) for r in patterns], np.int64).reshape(-1, len(rules))
     posterior, _ = estimate(cast, np.array([r["count"] for r in patterns], float))
-    table = spark.createDataFrame([(list(r["votes"]), float(p)) for r, p in zip(patterns, posterior, strict=True)],
-                                  "votes array<tinyint>, p_good double")
+    table = spark.createDataFrame([(list(r["__votes"]), float(p)) for r, p in zip(patterns, posterior, strict=True)],
+                                  "__votes array<tinyint>, p_good double")
     failed = F.expr(f"{counts_col}.n_words < 20 or 100 * {counts_col}.n_repeat_words > 30 * {counts_col}.n_words")
-    return (voted.join(F.broadcast(table), "votes", "left").drop("votes")
+    return (voted.join(F.broadcast(table), "__votes", "left").drop("__votes")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("p_good", F.lit(0.0)) >= least)))

@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortshift.llm.scratch import Scratch
+
 
 class Kind(NamedTuple):
     """A pattern for Java's regular expressions; ``group`` is the secret itself, of ``least`` characters or more."""
@@ -24,6 +26,10 @@ KINDS = [
 ]
 #: Random-looking strings: only a secret if few owners have them.
 OPAQUE = Kind("opaque", r"(?<![A-Za-z0-9_-])(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{24,}", 0, 24)
+#: Words and numbers; a random string falls into many of them, a name made of words into few.
+_PARTS = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+#: The least number of such parts in ten characters of a random string.
+_RANDOM = 3
 _KINDS = [*KINDS, OPAQUE]
 _ID, _TEXT, _OWNER, _REPO, _KEY, _FOUND = "__id", "__text", "__owner", "__repo", "__key", "__found"
 
@@ -47,8 +53,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     exclusive.  Over the whole corpus, the hash of each candidate is counted by distinct owners and
     their repositories (by default each document is one).  One that ``example_owners`` or more
     have is an example copied from documentation; one that few have looks live.  The patterns in
-    ``KINDS`` are reported either way; opaque strings only if they look live and no
-    other item covers a part of them.
+    ``KINDS`` are reported either way; opaque strings only if they look live, change between words and
+    numbers as often as random ones do, and no other item covers a part of them.
 
     Null text has no secrets.  A null owner counts as one owner, and repeats of a row count once.
     Columns of ``docs`` stay, so one named ``secrets`` must not be there.
@@ -63,15 +69,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .select(_ID, _KEY, _OWNER, _REPO, F.inline(_FOUND)))
     upto = Window.partitionBy(_ID, _KEY, "kind").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     least = F.element_at(F.array(*[F.lit(k.least) for k in _KINDS]), F.col("kind") + 1)
+    opaque = F.col("kind") == len(KINDS)
+    random = 10 * F.size(F.regexp_extract_all("secret", F.lit(_PARTS), F.lit(0))) >= _RANDOM * F.length("secret")
     spans = (found.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto))
-             .where(F.length("secret") >= least)
+             .where((F.length("secret") >= least) & (~opaque | random))
              .select(_ID, _KEY, _OWNER, _REPO, "kind", (F.col("end") - F.col("size")).alias("start"), "end",
                      F.sha2("secret", 256).alias("hash")))
+    spans = Scratch(docs.sparkSession, "secrets").save(spans)  # read for the counts and again for the result
     counts = (spans.groupBy("hash", _OWNER, _REPO).agg(F.lit(1).alias("one")).groupBy("hash", _OWNER).agg(F.count("*").alias("repos"))
               .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repos").alias("repos")))
     spans = spans.join(counts, "hash").withColumn("example", F.col("owners") >= example_owners)
     # An opaque string goes if it is an example or touches an item of another kind.
-    opaque = F.col("kind") == len(KINDS)
     here = Window.partitionBy(_ID, _KEY)
     before = F.max(F.when(~opaque, F.col("end"))).over(here.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
     after = F.min(F.when(~opaque, F.col("start"))).over(here.orderBy("start").rangeBetween(0, Window.unboundedFollowing))
