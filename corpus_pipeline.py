@@ -19,21 +19,30 @@ from cohortshift.llm.scratch import Scratch
 from cohortshift.llm.secrets import find_secrets, masked
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with n_chars brought up to date if it is one of them."""
-    return docs.select(*[F.length("text").cast("bigint").alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in columns])
+#: Columns that the operators read; they see all others under names that clash with nothing they add.
+READ = ("doc_id", "text", "lang", "source")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    return docs.withColumnsRenamed({c: f"__column_{c}" for c in docs.columns if c not in READ})
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of a table set ``_apart``, with n_chars brought up to date if it is one of them."""
+    return docs.select(*[F.length("text").cast("bigint").alias(c) if c == "n_chars" else
+                         F.col(c) if c in READ else F.col(f"`__column_{c}`").alias(c) for c in columns])
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject; null and empty texts are among them."""
-    measured = Scratch(spark, "quality-stage").save(docs.withColumn("__signals", signals("text")))
-    return judge_quality(measured, "__signals").where("kept").select(*[f"`{c}`" for c in docs.columns])
+    measured = Scratch(spark, "quality-stage").save(_apart(docs).withColumn("__signals", signals("text")))
+    return _restored(judge_quality(measured, "__signals", lang_col="lang").where("kept"), docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop repeated passages of lines, and documents of which nothing is left."""
-    left = remove_repeated_lines(docs).where("n_removed_lines = 0 or text rlike '[^ \\\\t-\\\\r]'")
-    return _with_text(left, docs.columns)
+    left = remove_repeated_lines(_apart(docs)).where("n_removed_lines = 0 or text rlike '[^ \\\\t-\\\\r]'")
+    return _restored(left, docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,18 +50,18 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
     Rows count by themselves, so of those that share an id or have none, one of each group stays, too.
     """
-    rows = Scratch(spark, "near-stage").save(docs.withColumn("__row", F.monotonically_increasing_id()))
+    rows = Scratch(spark, "near-stage").save(_apart(docs).withColumn("__row", F.monotonically_increasing_id()))
     groups = Scratch(spark, "near-groups").save(near_duplicates(rows, "__row").select("__row", "component_id"))
     first = (groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id")
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row"))["__row"].alias("__row")))
     gone = groups.select("__row").join(first, "__row", "left_anti")
-    return rows.join(gone, "__row", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    return _restored(rows.join(gone, "__row", "left_anti"), docs.columns)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mask credentials; every document stays."""
-    found = find_secrets(docs)
-    return _with_text(found.withColumn("text", masked(F.col("text"), F.col("secrets"))), docs.columns)
+    found = find_secrets(_apart(docs))
+    return _restored(found.withColumn("text", masked(F.col("text"), F.col("secrets"))), docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
