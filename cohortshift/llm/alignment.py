@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortshift.llm.batches import text_slices
 from cohortshift.llm.bpe import byte_letters
 from cohortshift.llm.scratch import Scratch
 
@@ -24,6 +25,8 @@ _SPACE = "▁"
 _WIDE_SPACES = [int.from_bytes(c.encode()) for c in "     　" + "".join(map(chr, range(0x2000, 0x200B)))]
 _LATIN_SPACES = [int.from_bytes(c.encode()) for c in "\x85\xa0"]
 _ASCII_SPACE = np.array([b in b"\t\n\v\f\r " for b in range(256)])
+#: Bytes of text whose words are numbered together.
+_BLOCK = 6_000_000
 #: A row for each text, with its words as numbers of the batch's own list; and one for each batch, with that list.
 ROWS = ("doc_id bigint, block bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, words array<int>, "
         "pairs array<bigint>, times array<bigint>, links array<int>, word_links array<int>")
@@ -76,7 +79,7 @@ class WordAligner:
     split into, and which tokens overlap, is the same in every text.
     """
 
-    def __init__(self, byte_spec: str, piece_model: bytes, most_known: int = 300_000) -> None:
+    def __init__(self, byte_spec: str, piece_model: bytes, most_known: int = 150_000) -> None:
         self.a = Tokenizer.from_str(byte_spec)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
@@ -105,8 +108,8 @@ class WordAligner:
         for word in words:
             self.numbers.setdefault(word, len(self.numbers))
         new = list(islice(self.numbers, seen, None))
-        if new:
-            self._learn(new)
+        for low in range(0, len(new), 32_768):
+            self._learn(new[low:low + 32_768])
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
     def _learn(self, words: list[str]) -> None:
@@ -198,9 +201,8 @@ def align_tokens(spark: SparkSession, docs: DataFrame, byte_bpe: str, piece_bpe:
         known = _aligner(*files.value)
         names = [c.split()[0] for c in ROWS.split(", ")]
         types = [pa.int64()] * 6 + [pa.string(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
-        for turn, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
+        parts = (batch.slice(*part) for batch in batches for part in text_slices(batch.column(1), _BLOCK))
+        for turn, batch in enumerate(parts):
             block = TaskContext.get().partitionId() << 32 | turn
             texts = pc.fill_null(batch.column(1), "")
             words, ends = split_words(texts)
@@ -213,10 +215,10 @@ def align_tokens(spark: SparkSession, docs: DataFrame, byte_bpe: str, piece_bpe:
             ends = np.r_[0, np.cumsum(np.where(void, 0, np.diff(ends)))]
             totals = [_sums(counts[index, k], ends) for k in range(4)]
             strings = [known.groups[k] for k in number.tolist()]
-            listed = index.tolist()
-            groups = [";".join([strings[k] for k in listed[a:b]]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-            if digest:
-                groups = [sha256(g.encode()).hexdigest() if g else "" for g in groups]
+            groups = []
+            for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+                listed = ";".join([strings[k] for k in index[a:b].tolist()])
+                groups.append(sha256(listed.encode()).hexdigest() if digest and listed else listed)
             n = batch.num_rows
             texts_rows = [batch.column(0), pa.array(np.full(n, block)), *map(pa.array, totals), pa.array(groups, pa.string()),
                           pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(index, pa.int32()))]

@@ -6,6 +6,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def text_slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut texts into runs of about ``most_bytes``, or of a single longer text: first text and how many."""
+    upto = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
+    first = 0
+    while first < len(texts):
+        end = max(first + 1, int(np.searchsorted(upto, (upto[first - 1] if first else 0) + most_bytes, "right")))
+        yield first, end - first
+        first = end
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -17,12 +17,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortshift.llm.batches import text_slices
+
 _WORD_END = "</w>"
 #: Letters whose class and lower case need no Unicode tables of the library's own version.
 _LETTERS = "".join(c for c in map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x130), *range(0x131, 0x17F)])
                    if unicodedata.category(c)[0] == "L")
 _NOT_PLAIN = re.compile(rf"[^\t-\r -~{_LETTERS}]|<\|")
 _PIECES = re.compile(rf"[{_LETTERS}]+|[0-9]|'(?:[stmd]|re|ve|ll)|\n|[^\s0-9{_LETTERS}]+")
+#: Bytes of text whose words are looked up, and encoded if new, at a time.
+_TOGETHER = 6_000_000
 #: Stands before special tokens among the pieces; white space is in no other piece.
 _MARK = " "
 #: The split pattern that ``_PIECES`` follows.
@@ -47,7 +51,7 @@ class PairIndexEncoder:
     the pairs that this makes join the lists of their own ranks.
     """
 
-    def __init__(self, spec: str, most_known: int = 400_000, most_pieces: int = 1_000_000) -> None:
+    def __init__(self, spec: str, most_known: int = 100_000, most_pieces: int = 250_000) -> None:
         parts = json.loads(spec)
         model = parts["model"]
         if model.get("end_of_word_suffix") != _WORD_END or _SPLIT not in json.dumps(parts, ensure_ascii=False).replace("\\\\", "\\"):
@@ -187,6 +191,15 @@ class PairIndexEncoder:
     def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text begins and ends; null is encoded as empty."""
         texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for first, n in text_slices(texts, _TOGETHER):
+            own, lengths = self._encode_texts(texts.slice(first, n))
+            ids.append(own)
+            counts.append(lengths)
+        return np.concatenate(ids), np.cumsum(np.concatenate(counts))
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some texts in a row, and how many each has."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         bounds = np.asarray(split.offsets)
         runs = split.flatten().dictionary_encode()
@@ -196,7 +209,7 @@ class PairIndexEncoder:
         numbers = np.fromiter(map(self.runs.numbers.__getitem__, distinct), np.int64, len(distinct))
         self.runs.learn(self._encode_runs)
         ids, lengths = self.runs.ids_of(numbers[np.asarray(runs.indices)])
-        return ids, np.r_[0, np.cumsum(lengths)][bounds - bounds[0]]
+        return ids, np.diff(np.r_[0, np.cumsum(lengths)][bounds - bounds[0]])
 
     def decode(self, ids: list[int]) -> str:
         """The tokens as the vocabulary writes them, with spaces between."""
