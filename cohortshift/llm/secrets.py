@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortshift.llm.scratch import Scratch
+from cohortshift.llm.scratch import Scratch, small_broadcast
 
 
 class Kind(NamedTuple):
@@ -75,7 +75,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .where((F.length("secret") >= least) & (~opaque | random))
              .select(_ID, _KEY, _OWNER, _REPO, "kind", (F.col("end") - F.col("size")).alias("start"), "end",
                      F.sha2("secret", 256).alias("hash")))
-    spans = Scratch(docs.sparkSession, "secrets").save(spans)  # read for the counts and again for the result
+    scratch = Scratch(docs.sparkSession, "secrets")
+    spans = scratch.save(spans)  # read for the counts and again for the result
     counts = (spans.groupBy("hash", _OWNER, _REPO).agg(F.lit(1).alias("one")).groupBy("hash", _OWNER).agg(F.count("*").alias("repos"))
               .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repos").alias("repos")))
     spans = spans.join(counts, "hash").withColumn("example", F.col("owners") >= example_owners)
@@ -89,6 +90,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     name = F.element_at(F.array(*[F.lit(k.name) for k in _KINDS]), F.col("kind") + 1)
     item = F.struct("start", "kind", "end", name.alias("name"), "owners", "repos", "example")
     items = spans.groupBy(F.col(_ID).alias(_ID + "2"), F.col(_KEY).alias(_KEY + "2")).agg(F.sort_array(F.collect_list(item)).alias("secrets"))
+    items = small_broadcast(scratch.save(items), F.size("secrets"))  # few texts have any, so the others needn't be shuffled
     return (docs.withColumn(_KEY, F.xxhash64(text_col))
             .join(items, F.col(id_col).eqNullSafe(F.col(_ID + "2")) & (F.col(_KEY) == F.col(_KEY + "2")), "left")
             .select(*[F.col(f"`{c}`") for c in docs.columns],
