@@ -19,21 +19,22 @@ def labeled_cells(t: StudyTables, tasks: list[str]) -> DataFrame:
     entity, gene) partial aggregates folding a heavily sampled patient
     map-side, so no vector is rebuilt only to be exploded again.  A source
     entity is one sample, whose cells are used as they are.  Cells whose value
-    is missing are left out.
+    is missing are left out.  Labels join whole vectors, not cells.
     """
     lab = (labels.source_labels(t.sheet, tasks).select(F.lit("source").alias("domain"), "entity_id", "task", "label")
            .unionByName(labels.patient_labels(t.responses)
                         .where(F.col("task").isin(*tasks) & F.col("label").isNotNull())
                         .select(F.lit("target").alias("domain"), "entity_id", "task", "label")))
-    samples = profiles.clean_samples(t.profiles, t.n_features, entities=lab)
-    c = cells(samples, "features", "domain", "entity_id")
+    own = lab.groupBy("domain", "entity_id").agg(F.sort_array(F.collect_list(F.struct("task", "label"))).alias("labels"))
+    samples = profiles.clean_samples(t.profiles, t.n_features, entities=lab).join(own, ["domain", "entity_id"])
+    c = cells(samples, "features", "domain", "entity_id", "labels")
     # a source entity is one sample: its cells need no averaging shuffle
     source = c.where(F.col("domain") == "source").select(
-        "domain", "entity_id", "gene_pos", F.col("value").cast("double").alias("score"))
-    target = (c.where(F.col("domain") == "target").groupBy("domain", "entity_id", "gene_pos")
-              .agg(F.avg(F.col("value").cast("double")).alias("score")))
+        "domain", "labels", "gene_pos", F.col("value").cast("double").alias("score"))
+    target = (c.where(F.col("domain") == "target").groupBy("domain", "entity_id", "labels", "gene_pos")
+              .agg(F.avg(F.col("value").cast("double")).alias("score")).drop("entity_id"))
     means = source.unionByName(target).where(F.col("score").isNotNull())
-    return means.join(lab, ["domain", "entity_id"]).select("domain", "task", "gene_pos", "label", "score")
+    return means.select("domain", "gene_pos", "score", F.inline("labels")).select("domain", "task", "gene_pos", "label", "score")
 
 
 def gene_response_auroc(spark: SparkSession, tables_dir: str, tasks: list[str] | None = None) -> DataFrame:

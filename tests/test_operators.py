@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortshift.functions import columns as C
-from cohortshift.operators import losses, metrics, profiles, splits
+from cohortshift.operators import features, losses, metrics, profiles, splits
 from cohortshift.operators.ranking import hash_bucket, quantile_buckets, row_numbers
 
 
@@ -90,6 +90,15 @@ def test_sample_rows(spark):
     assert a == b and len(a) == 10
 
 
+def test_assembled_vectors_have_gaps_and_one_value_for_each_gene(spark):
+    genes = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "gene_pos int, gene_symbol string")
+    rows = [("whole", "c", 3.0), ("whole", "a", 1.0), ("whole", "b", None), ("gap", "c", 3.0), ("gap", "unknown", 9.0),
+            ("twice", "b", 2.0), ("twice", "b", 5.0), ("twice", "b", None), ("twice", "a", None)]
+    long = spark.createDataFrame(rows, "sample_id string, gene_symbol string, value double")
+    got = {r["sample_id"]: r["features"] for r in features.assemble_features(long, genes).collect()}
+    assert got == {"whole": [1.0, None, 3.0], "gap": [None, None, 3.0], "twice": [None, 5.0, None]}
+
+
 def test_bucketed_row_numbers_equal_a_plain_window(spark):
     df = spark.range(5000).select(F.col("id").cast("string").alias("id"), (F.col("id") % 3).alias("g"))
     h = df.withColumn("h", C.seeded_key(9, "id")).withColumn("b", hash_bucket("h", 1))
