@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortshift.session import remove_folder, work_path
 
 
+_started: ContextVar[list[Scratch] | None] = ContextVar("started", default=None)
+
+
+@contextmanager
+def removed_after() -> Iterator[None]:
+    """Remove the tables of every Scratch that starts within this block once the block ends.
+
+    For steps whose result is saved elsewhere before the block ends.  Blocks don't nest.
+    """
+    token = _started.set([])
+    try:
+        yield
+    finally:
+        for scratch in _started.get():
+            remove_folder(scratch.spark, scratch.root)
+        _started.reset(token)
+
+
 class Scratch:
     """Writes DataFrames as Parquet tables of one run and reads them back.
 
@@ -21,6 +43,8 @@ class Scratch:
         self.root = work_path(spark, name)
         self.count = 0
         self.paths: dict[int, str] = {}
+        if (started := _started.get()) is not None:
+            started.append(self)
 
     def save(self, df: DataFrame) -> DataFrame:
         self.count += 1

@@ -15,7 +15,7 @@ from cohortshift.llm.lines import remove_repeated_lines
 from cohortshift.llm.minhash import near_duplicates
 from cohortshift.llm.packing import pack
 from cohortshift.llm.quality import judge_quality, signals
-from cohortshift.llm.scratch import Scratch
+from cohortshift.llm.scratch import Scratch, removed_after
 from cohortshift.llm.secrets import find_secrets, masked
 
 
@@ -79,11 +79,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; what each stage keeps is written in the shared folder."""
+    """Apply all stages to the documents table; what each stage keeps is written in the shared folder.
+
+    The tables that a stage works with are removed when its result is written, and so is that result
+    once the next stage has read it.
+    """
     scratch = Scratch(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
     for _, stage in STAGES:
-        result = scratch.save(stage(spark, docs, tables_dir))
+        with removed_after():
+            result = scratch.save(stage(spark, docs, tables_dir))
         scratch.drop(docs)
         docs = result
     return docs

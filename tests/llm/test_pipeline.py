@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cohortshift.llm.html import main_text
 from cohortshift.llm.lines import remove_repeated_lines
 from cohortshift.llm.quality import judge_quality, signals
 from cohortshift.llm.secrets import find_secrets
+from cohortshift.session import checkpoint_dir
 
 CLASHING = ["votes", "p_good", "kept", "base_failed", "n_removed_lines", "secrets", "component_id", "signals", "n_chars"]
 
@@ -38,6 +40,18 @@ def test_clashing_columns_pass_through_every_stage(spark):
     assert P.packing(spark, docs, "").agg(F.count_distinct("doc_id")).first()[0] == 30
 
 
+def test_run_leaves_only_its_result(spark, tmp_path):
+    # made-up documents, two of them equal
+    texts = [prose(k, ["ri", "ver", "sto", "ne", "la"], 2) for k in range(20)]
+    docs = spark.createDataFrame([(k, t, "en", "s") for k, t in enumerate([*texts, texts[0]])], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    work = Path(checkpoint_dir(spark).removeprefix("file:")) / "cohortshift"
+    before = set(work.glob("*/*"))
+    packed = P.run(spark, str(tmp_path))
+    assert {r[0] for r in packed.select("doc_id").distinct().collect()} == set(range(20))
+    assert len(set(work.glob("*/*")) - before) == 1
+
+
 def test_prose_of_every_language_stays_and_its_junk_goes(spark):
     # made-up syllables of languages with short and with long words
     languages = {"ko": (["강", "물", "이", "흐", "른", "다", "집"], 2), "fi": (["tal", "vi", "kau", "pun", "ki", "ssa"], 5), "en": (["ri", "ver", "sto", "ne", "la"], 2)}
