@@ -19,7 +19,7 @@ _started: ContextVar[list[Scratch] | None] = ContextVar("started", default=None)
 def removed_after() -> Iterator[None]:
     """Remove the tables of every Scratch that starts within this block once the block ends.
 
-    For steps whose result is saved elsewhere before the block ends.  Blocks don't nest.
+    For steps whose result is saved before the block ends, by a Scratch that started outside of it.
     """
     token = _started.set([])
     try:

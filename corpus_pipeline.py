@@ -50,8 +50,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
     Rows count by themselves, so of those that share an id or have none, one of each group stays, too.
     """
-    rows = Scratch(spark, "near-stage").save(_apart(docs).withColumn("__row", F.monotonically_increasing_id()))
-    groups = Scratch(spark, "near-groups").save(near_duplicates(rows, "__row").select("__row", "component_id"))
+    scratch = Scratch(spark, "near-stage")
+    rows = scratch.save(_apart(docs).withColumn("__row", F.monotonically_increasing_id()))
+    with removed_after():  # signatures and links aren't read again
+        groups = scratch.save(near_duplicates(rows, "__row").select("__row", "component_id"))
     first = (groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id")
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row"))["__row"].alias("__row")))
     gone = groups.select("__row").join(first, "__row", "left_anti")
