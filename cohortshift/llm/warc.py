@@ -32,6 +32,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the smallest id is written
     whole; the others are revisit records that name it.  Null html is an empty payload.
+    Rows that share both id and payload with that page are written whole, too.  An empty table gives no records.
     Pages without id are only ever revisits of others, or whole records if no page with an id has their payload.
     """
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
@@ -52,9 +53,17 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     rows.join(repeated, "digest", "left").select(record.alias("value")).write.option("lineSep", _END).text(path)
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark lists it, in Arrow's spelling: three slashes before local files, and s3 for Hadoop's s3a and s3n."""
+    scheme, colon, rest = path.partition(":")
+    if scheme == "file" and not rest.startswith("//"):
+        return f"file://{rest}"
+    return f"s3:{rest}" if colon and scheme in ("s3a", "s3n") else path
+
+
 def _open(path: str) -> pa.NativeFile:
-    """A file in any store that Arrow knows; Hadoop writes local paths with one slash."""
-    system, inner = fs.FileSystem.from_uri("file://" + path[5:] if path.startswith("file:/") and path[6:7] != "/" else path)
+    """A file in any store that Arrow knows."""
+    system, inner = fs.FileSystem.from_uri(arrow_uri(path))
     return system.open_input_file(inner)
 
 
@@ -124,12 +133,16 @@ def read_records(index: DataFrame, gap: int = 64 << 10, most_bytes: int = 8 << 2
                         wanted[last][1] + wanted[last][2] - begin <= most_bytes):
                     end, last = max(end, wanted[last][1] + wanted[last][2]), last + 1
                 if path != opened:
+                    if file is not None:
+                        file.close()
                     opened, file = path, _open(path)
                 file.seek(begin)
                 data = file.read(end - begin)
                 rows = [_parse(data[at - begin:at - begin + size]) for _, at, size in wanted[k:last]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
                 k = last
+        if file is not None:
+            file.close()
 
     return (index.select("path", "offset", "length").repartition("path").sortWithinPartitions("path", "offset")
             .mapInArrow(read, RECORD))

@@ -19,7 +19,7 @@ from cohortshift.llm.minhash import Similarity, near_duplicates
 from cohortshift.llm.packing import pack
 from cohortshift.llm.quality import RULES, SIGNALS, judge_quality, signals, votes
 from cohortshift.llm.secrets import find_secrets, masked
-from cohortshift.llm.warc import index_archives, read_records, write_archives
+from cohortshift.llm.warc import arrow_uri, index_archives, read_records, write_archives
 from corpus_pipeline import near_dedup
 from pyspark.sql import functions as F
 
@@ -192,6 +192,19 @@ def test_few_different_words_are_bad_at_every_length(spark, n):
     assert [r[0] for r in got] == [-1, 0]
 
 
+def test_archive_paths_in_spelling_of_arrow():
+    spelled = {"s3a://bucket/a:b": "s3://bucket/a:b", "s3n://bucket/a": "s3://bucket/a", "file:/a/b": "file:///a/b"}
+    unchanged = ["file:///a/b", "s3://bucket/a", "hdfs://name:8020/a", "/a/b"]
+    assert {p: arrow_uri(p) for p in [*spelled, *unchanged]} == spelled | {p: p for p in unchanged}
+
+
+def test_archives_of_no_pages_and_of_repeated_rows(spark, tmp_path):
+    pages = "page_id bigint, url string, html string"
+    for name, rows, types in [("none", [], []), ("repeated", [(1, "u", "x"), (1, "u", "x"), (2, "u", "x")], ["response", "response", "revisit"])]:
+        write_archives(spark.createDataFrame(rows, pages), f"file://{tmp_path}/{name}")
+        assert sorted(r["record_type"] for r in read_records(index_archives(spark, f"file://{tmp_path}/{name}")).collect()) == types
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "http://a/1", "<p>é</p>\r\n\r\n"), (1, "http://a/2", "<p>é</p>\r\n\r\n"), (2, None, None), (4, "u\r\nX: y", ""), (None, "http://b", "<p>é</p>\r\n\r\n"), (5, "v", "z" * 100_000)]
     write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(2), f"file://{tmp_path}/warc")
