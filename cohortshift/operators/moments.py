@@ -18,6 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Samples whose vectors are held as numbers at a time; a batch that Spark hands over has up to 10,000.
+SLICE = 1024
+
+
+def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """Cut batches to at most ``rows`` rows, so that work on their vectors needs the same memory for any input."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of equal length as rows of doubles; missing elements are NaN."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -42,11 +53,14 @@ def matrix_sums(df: DataFrame, key: str, of: Callable[[pa.Table], np.ndarray]) -
 
     def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in slices(batches):
             table = pa.Table.from_batches([batch])
             for k in pc.unique(table[key]).to_pylist():
                 found = of(table.filter(pc.equal(table[key], k)))
-                totals[k] = totals[k] + found if k in totals else found
+                if k in totals:
+                    totals[k] += found
+                else:
+                    totals[k] = found
         for k, total in totals.items():
             for low in range(0, len(total), 256):
                 rows = total[low:low + 256]
@@ -111,7 +125,7 @@ def scores(df: DataFrame, weights: dict[str, tuple[np.ndarray, np.ndarray, np.nd
     shared = df.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             table = pa.Table.from_batches([batch])
             for k in pc.unique(table[key]).to_pylist():
                 if k in shared.value:

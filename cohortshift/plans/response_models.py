@@ -130,7 +130,10 @@ def write_predictions(spark: SparkSession, tables_dir: str, tasks: list[str] | N
     folds = splits.stratified_kfold(own, "entity_id", "label", k, seed, group_cols=["task"]).select("task", "entity_id", "fold")
     dealt = cohorts.join(folds, ["task", "entity_id"]).withColumn("part", F.concat_ws("/", "task", "fold"))
     means = gene_means(dealt, "task")
-    products = cross_products(dealt, "part", {f"{task}/{fold}": m for task, m in means.items() for fold in range(k)}, label="label")
+    # samples of a fold meet before they are multiplied: otherwise every task would hand on a matrix for each fold
+    blocks = -(-dealt.count() // (8192 * k * max(len(means), 1)))
+    together = dealt.repartition("part", F.pmod(F.xxhash64("entity_id"), F.lit(max(blocks, 1))))
+    products = cross_products(together, "part", {f"{task}/{fold}": m for task, m in means.items() for fold in range(k)}, label="label")
     weights, rows = {}, []
     for task, mean in means.items():
         own = {fold: products[f"{task}/{fold}"] for fold in range(k) if f"{task}/{fold}" in products}
