@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortshift.functions.columns import normalize_cohort
 from cohortshift.operators import labels, profiles
-from cohortshift.operators.moments import centered, gene_means, matrix_of, matrix_sums, vectors
+from cohortshift.operators.moments import centered, gene_means, matrix_of, matrix_sums, slices, vectors
 from cohortshift.plans.tables import StudyTables
 from cohortshift.session import work_path
 from cohortshift.sources.sinks import write_table
@@ -115,13 +115,12 @@ def correct_platform_effects(spark: SparkSession, tables_dir: str, out: str | No
     effects = spark.sparkContext.broadcast(dict(zip(platforms, platform_effects(*table), strict=True)) if cells else {})
 
     def correct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = matrix_of(batch.column(3)) - np.stack([effects.value[p] for p in batch.column(2).to_pylist()])
-                rows = vectors(x)
-                values = pc.if_else(pc.is_nan(rows.values), pa.scalar(None, pa.float64()), rows.values)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.ListArray.from_arrays(rows.offsets, values)],
-                                                 names=["sample_id", "domain", "platform", "features"])
+        for batch in slices(batches):
+            x = matrix_of(batch.column(3)) - np.stack([effects.value[p] for p in batch.column(2).to_pylist()])
+            rows = vectors(x)
+            values = pc.if_else(pc.is_nan(rows.values), pa.scalar(None, pa.float64()), rows.values)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.ListArray.from_arrays(rows.offsets, values)],
+                                             names=["sample_id", "domain", "platform", "features"])
 
     schema = "sample_id string, domain string, platform string, features array<double>"
     write_table(samples.select("sample_id", "domain", "platform", "features").mapInArrow(correct, schema), f"{path}/profiles")
