@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortshift.operators import metrics, profiles
-from cohortshift.operators.moments import centered, covariance, cross_products, gene_means, matrix_of, vectors
+from cohortshift.operators.moments import centered, covariance, cross_products, gene_means, matrix_of, slices, vectors
 from cohortshift.plans.response_models import target_cohorts
 from cohortshift.plans.screening import STUDY_TASKS
 from cohortshift.plans.tables import StudyTables
@@ -128,12 +128,11 @@ def encode_shared(samples: DataFrame, layers: list[np.ndarray]) -> DataFrame:
     others = [c for c in samples.columns if c != "features"]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = np.nan_to_num(matrix_of(batch.column("features")))
-                for k, layer in enumerate(weights.value):
-                    x = x @ layer if k == len(weights.value) - 1 else _selu(x @ layer)
-                yield pa.RecordBatch.from_arrays([batch.column(c) for c in others] + [vectors(x)], names=[*others, "code"])
+        for batch in slices(batches):
+            x = np.nan_to_num(matrix_of(batch.column("features")))
+            for k, layer in enumerate(weights.value):
+                x = x @ layer if k == len(weights.value) - 1 else _selu(x @ layer)
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in others] + [vectors(x)], names=[*others, "code"])
 
     return samples.mapInArrow(encode, samples.drop("features").withColumn("code", F.array(F.lit(0.0))).schema)
 
