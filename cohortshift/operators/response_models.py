@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortshift.operators.moments import centered, cross_products, gene_means, matrix_of, vectors
+from cohortshift.operators.moments import centered, cross_products, gene_means, matrix_of, slices, vectors
 
 
 @dataclass
@@ -65,8 +65,8 @@ class PenaltyPath:
         def errors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             axes, values, along, center, means, mean_label, n = shared.value
             total = np.zeros(len(penalties))
-            for batch in batches:
-                x = centered(matrix_of(batch.column(0)), means) if batch.num_rows else np.zeros((0, len(means)))
+            for batch in slices(batches):
+                x = centered(matrix_of(batch.column(0)), means)
                 x = (x + (means - center)) @ axes
                 for k, penalty in enumerate(penalties):
                     scale = values + penalty
@@ -98,13 +98,12 @@ def score_all(samples: DataFrame, models: list[ResponseModel]) -> DataFrame:
     others = [c for c in samples.columns if c != "features"]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = matrix_of(batch.column("features"))
-                found = np.zeros((len(x), len(shared.value)))
-                for k, m in enumerate(shared.value):
-                    # row by row, so that a sample's score doesn't depend on the batch it is in
-                    found[:, k] = (np.where(np.isnan(x), m.means, x) * m.weights).sum(1) + m.intercept
-                yield pa.RecordBatch.from_arrays([batch.column(c) for c in others] + [vectors(found)], names=[*others, "scores"])
+        for batch in slices(batches):
+            x = matrix_of(batch.column("features"))
+            found = np.zeros((len(x), len(shared.value)))
+            for k, m in enumerate(shared.value):
+                # row by row, so that a sample's score doesn't depend on the batch it is in
+                found[:, k] = (np.where(np.isnan(x), m.means, x) * m.weights).sum(1) + m.intercept
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in others] + [vectors(found)], names=[*others, "scores"])
 
     return samples.mapInArrow(score, samples.drop("features").withColumn("scores", F.array(F.lit(0.0))).schema)
