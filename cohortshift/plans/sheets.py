@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortshift.operators import labels, profiles
+from cohortshift.operators.broadcasts import broadcast_if_small
 from cohortshift.plans.screening import STUDY_TASKS
 from cohortshift.sources.tables import read_feature_sheet, read_label_matrix
 
@@ -23,7 +24,10 @@ def cohorts_from_sheets(spark: SparkSession, features: str, source_labels: str,
     target = labels.source_cells(read_label_matrix(spark, target_labels), tasks, str.lower)
     observed = (source.withColumn("domain", F.lit("source")).unionByName(target.withColumn("domain", F.lit("target")))
                 .where(F.col("label").isNotNull()))
-    samples = profiles.with_entity(profiles.tag_domain(read_feature_sheet(spark, features)))
-    labeled = samples.join(observed, ["domain", "entity_id"], "left_semi")
-    return (profiles.collapse_replicates(labeled).withColumn("domain", profiles.domain_of("entity_id"))
+    entities = broadcast_if_small(observed.select("domain", "entity_id").distinct())
+
+    def labeled(lines: DataFrame) -> DataFrame:
+        return profiles.with_entity(profiles.tag_domain(lines)).join(entities, ["domain", "entity_id"], "left_semi")
+
+    return (profiles.collapse_replicates(read_feature_sheet(spark, features, keep=labeled)).withColumn("domain", profiles.domain_of("entity_id"))
             .join(observed, ["domain", "entity_id"]).select("task", "entity_id", "domain", "label", "features"))
